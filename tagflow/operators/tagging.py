@@ -25,19 +25,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.functions.numbers import parse_int
+from tagflow.functions.numbers import parse_int, parse_range_bounds
 from tagflow.functions.text import java_trim
 from tagflow.operators.dictionary import BAND_PARENT, EXACT_AGE_PARENT
 from tagflow.sources.config import SpecLine, parse_range_values
 
 MATCH_TYPE = "array<struct<id:bigint,tag_code:bigint,parent_tag_code:bigint>>"
 
-# Largest number of tags of one parent that is broadcast; a stored
+# Largest dictionary that is read to the driver and broadcast.  A stored
 # dictionary holds at most one block of 999 codes per parent, so this only
-# trips on a corrupt dictionary, which then takes the shuffle join instead.
+# trips on a corrupt or foreign dictionary, which then takes the
+# distributed (shuffle) join instead.
 MAX_BROADCAST_TAGS = 100_000
-# Largest number of range bands inlined into the plan.
+# Largest number of range bands inlined into the plan; up to
+# MAX_UNROLLED_BANDS they become one CASE arm each (generated code), past
+# that a per-row filter over the band array.
 MAX_BANDS = 10_000
+MAX_UNROLLED_BANDS = 64
+# Largest number of distinct values of one parent looked up in an inline map
+# (a short generated scan); larger parents use a broadcast hash join.
+MAX_INLINE_KEYS = 64
 
 
 @dataclass(frozen=True)
@@ -90,7 +97,7 @@ def _cell_key(col: Column, mode: str) -> Column:
 
 
 def _lookup(dictionary: DataFrame, rule: TagRule, key_name: str, matches_name: str) -> DataFrame:
-    """One row per comparable tag value of the rule's parent, with all its matches."""
+    """One row per comparable tag value of the rule's parent, with all its matches (Spark side)."""
     tags = dictionary.filter(F.col("parent_tag_code") == F.lit(rule.parent_code))
     key = parse_int(F.col("tag_value")) if rule.mode == "integer" else F.col("tag_value")
     return (
@@ -101,13 +108,68 @@ def _lookup(dictionary: DataFrame, rule: TagRule, key_name: str, matches_name: s
     )
 
 
+@dataclass(frozen=True)
+class DictionaryRows:
+    """A dictionary read once: its rows with integer and range readings of each value."""
+
+    rows: list
+
+    @classmethod
+    def read(cls, dictionary: DataFrame, limit: int = MAX_BROADCAST_TAGS) -> "DictionaryRows | None":
+        """Collect at most ``limit`` rows in one job; ``None`` when the dictionary is larger."""
+        lo, hi = parse_range_bounds(F.col("tag_value"))
+        rows = (
+            dictionary.select(
+                "id", "tag_code", "parent_tag_code", "tag_value", parse_int(F.col("tag_value")).alias("int_value"), lo.alias("lo"), hi.alias("hi")
+            )
+            .limit(limit + 1)
+            .collect()
+        )
+        return None if len(rows) > limit else cls(rows)
+
+    def lookup(self, spark, rule: TagRule, key_name: str, matches_name: str) -> DataFrame:
+        """The rule's lookup table as a small local relation (broadcast without a build job)."""
+        key_of = (lambda r: r.int_value) if rule.mode == "integer" else (lambda r: r.tag_value)
+        groups: dict = {}
+        for r in self.rows:
+            if r.parent_tag_code == rule.parent_code and key_of(r) is not None:
+                groups.setdefault(key_of(r), []).append((r.id, r.tag_code, r.parent_tag_code))
+        key_type = "int" if rule.mode == "integer" else "string"
+        schema = f"{key_name} {key_type}, {matches_name} {MATCH_TYPE}"
+        return spark.createDataFrame([(k, sorted(v, key=lambda m: (m[0] is None, m[0]))) for k, v in groups.items()], schema)
+
+    def lookup_map(self, rule: TagRule) -> Column | None:
+        """The rule's lookup as a literal map, or ``None`` past ``MAX_INLINE_KEYS`` keys."""
+        key_of = (lambda r: r.int_value) if rule.mode == "integer" else (lambda r: r.tag_value)
+        groups: dict = {}
+        for r in self.rows:
+            if r.parent_tag_code == rule.parent_code and key_of(r) is not None:
+                groups.setdefault(key_of(r), []).append(r)
+        if len(groups) > MAX_INLINE_KEYS:
+            return None
+        if not groups:
+            return None
+        key_type = "int" if rule.mode == "integer" else "string"
+        entries = []
+        for k, rs in groups.items():
+            matches = [
+                F.struct(F.lit(r.id).cast("bigint").alias("id"), F.lit(r.tag_code).cast("bigint").alias("tag_code"), F.lit(r.parent_tag_code).cast("bigint").alias("parent_tag_code"))
+                for r in sorted(rs, key=lambda r: (r.id is None, r.id))
+            ]
+            entries += [F.lit(k).cast(key_type), F.array(*matches)]
+        return F.create_map(*entries)
+
+    def bands(self, parent: int) -> list:
+        picked = [r for r in self.rows if r.parent_tag_code == parent and r.lo is not None and r.hi is not None]
+        return sorted(picked, key=lambda r: (r.id is None, r.id))
+
+
 def _parent_sizes(dictionary: DataFrame) -> dict[int, int]:
     return {r.parent_tag_code: r.n for r in dictionary.groupBy("parent_tag_code").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _band_literal(dictionary: DataFrame, parent: int) -> Column:
-    """The parent's well-formed bands as a literal array (id order)."""
-    bands = (
+def _band_rows(dictionary: DataFrame, parent: int) -> list:
+    return (
         parse_range_values(dictionary.filter(F.col("parent_tag_code") == F.lit(parent)))
         .filter(F.col("lo").isNotNull())
         .select("id", "tag_code", "parent_tag_code", "lo", "hi")
@@ -115,6 +177,10 @@ def _band_literal(dictionary: DataFrame, parent: int) -> Column:
         .limit(MAX_BANDS + 1)
         .collect()
     )
+
+
+def _band_literal(bands: list, parent: int) -> Column:
+    """Well-formed bands as a literal array (id order)."""
     if len(bands) > MAX_BANDS:
         raise ValueError(f"parent {parent} has more than {MAX_BANDS} range bands")
     if not bands:
@@ -133,6 +199,19 @@ def _band_literal(dictionary: DataFrame, parent: int) -> Column:
     )
 
 
+def unrolled_band_matches(value: Column, bands: list) -> Column:
+    """Bands ``[lo, hi)`` containing ``value``, one CASE arm per band, in id order."""
+    empty = F.array().cast(MATCH_TYPE)
+    arms = [
+        F.when(
+            (F.lit(b.lo) <= value) & (value < F.lit(b.hi)),
+            F.array(F.struct(F.lit(b.id).cast("bigint").alias("id"), F.lit(b.tag_code).cast("bigint").alias("tag_code"), F.lit(b.parent_tag_code).cast("bigint").alias("parent_tag_code"))),
+        ).otherwise(empty)
+        for b in bands
+    ]
+    return F.flatten(F.array(*arms)) if arms else empty
+
+
 def band_matches(value: Column, bands: Column) -> Column:
     """Bands ``[lo, hi)`` containing ``value``, as match structs; none for a null value."""
     hits = F.filter(bands, lambda b: (b["lo"] <= value) & (value < b["hi"]))
@@ -154,21 +233,39 @@ def with_tag_matches(
     ``columns`` optionally maps a rule's column name to an expression (used
     when fields come from positions of a split line rather than named
     columns).  Match arrays are never null: no match gives an empty array.
+
+    The dictionary is read once, in one small job that stops after
+    ``MAX_BROADCAST_TAGS`` rows.  Within that bound every lookup is a local
+    relation broadcast to the tasks; past it the lookups stay distributed
+    and Spark joins them without a broadcast.
     """
     columns = columns or {}
-    sizes = _parent_sizes(dictionary)
+    local = DictionaryRows.read(dictionary)
+    spark = df.sparkSession
     out = df
     names = []
     for i, rule in enumerate(rules):
         name = f"{prefix}{i}"
         cell = columns.get(rule.column, F.col(rule.column))
         if rule.mode == "range":
-            out = out.withColumn(name, band_matches(parse_int(cell), _band_literal(dictionary, rule.parent_code)))
+            bands = local.bands(rule.parent_code) if local is not None else _band_rows(dictionary, rule.parent_code)
+            age = parse_int(cell)
+            if len(bands) <= MAX_UNROLLED_BANDS:
+                out = out.withColumn(name, unrolled_band_matches(age, bands))
+            else:
+                out = out.withColumn(name, band_matches(age, _band_literal(bands, rule.parent_code)))
         else:
             key_name = f"{name}_key"
-            lookup = _lookup(dictionary, rule, key_name, f"{name}_raw")
-            if sizes.get(rule.parent_code, 0) <= MAX_BROADCAST_TAGS:
-                lookup = F.broadcast(lookup)
+            inline = local.lookup_map(rule) if local is not None else None
+            if inline is not None:
+                hit = F.try_element_at(inline, _cell_key(cell, rule.mode))
+                out = out.withColumn(name, F.coalesce(hit, F.array().cast(MATCH_TYPE)))
+                names.append(name)
+                continue
+            if local is not None:
+                lookup = F.broadcast(local.lookup(spark, rule, key_name, f"{name}_raw"))
+            else:
+                lookup = _lookup(dictionary, rule, key_name, f"{name}_raw")
             probe = f"{name}_probe"
             out = (
                 out.withColumn(probe, _cell_key(cell, rule.mode))
@@ -181,18 +278,22 @@ def with_tag_matches(
 
 
 def all_matches(match_cols: Sequence[str]) -> Column:
-    """Every rule's matches in one array, sorted by dictionary id."""
-    return F.array_sort(F.concat(*[F.col(c) for c in match_cols]))
+    """Every rule's matches in one array, sorted by dictionary id.
+
+    ``sort_array`` orders the structs by their first field (``id``) with
+    generated code; no per-element lambda is evaluated.
+    """
+    return F.sort_array(F.concat(*[F.col(c) for c in match_cols]))
 
 
 def match_codes(match_cols: Sequence[str]) -> Column:
     """Matched tag codes (bigint) in dictionary id order."""
-    return F.transform(all_matches(match_cols), lambda m: m["tag_code"])
+    return all_matches(match_cols).getField("tag_code")
 
 
 def tag_string(match_cols: Sequence[str], sep: str = "_") -> Column:
     """Matched codes joined with '_' in id order; '' when nothing matches."""
-    return F.array_join(F.transform(match_codes(match_cols), lambda c: c.cast("string")), sep)
+    return F.array_join(match_codes(match_cols).cast("array<string>"), sep)
 
 
 def slot_code(match_col: str) -> Column:

@@ -77,11 +77,25 @@ def test_tagging_keeps_row_count_and_adds_no_shuffle(spark):
     out = tagging.tag_records(df, dictionary(spark), SPEC, keep=["id"])
     assert out.count() == 5
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_lookup_strategies_agree(spark, monkeypatch):
+    def tags():
+        return sorted(tuple(r) for r in tagging.tag_records(attempts(spark), dictionary(spark), SPEC, keep=["id"]).collect())
+
+    inline = tags()
+    monkeypatch.setattr(tagging, "MAX_INLINE_KEYS", 0)
+    monkeypatch.setattr(tagging, "MAX_UNROLLED_BANDS", 0)
+    broadcast = tags()
+    plan = tagging.tag_records(attempts(spark), dictionary(spark), SPEC, keep=["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    monkeypatch.setattr(tagging, "MAX_BROADCAST_TAGS", 1)
+    distributed = tags()
+    assert inline == broadcast == distributed
+
+
 def test_profile_rules(spark):
     lines = [
         "ID,TAG_CODE",

@@ -16,13 +16,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.labels import flag_equals, int_flag
 from tagflow.functions.text import java_trim
 
+# Widest one-hot block: a column with more distinct values is not a category.
+MAX_CATEGORIES = 100_000
+
 # Insurance types in the order of their one-hot positions.
 INSURANCE_TYPES = ("health", "motor", "travel", "accident", "household")
 
@@ -90,24 +93,24 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
       0) are left out.
     * otherwise: width k.  Null and unseen values encode as zeros.
 
-    One pass over ``df`` counts every column's values (multi-column
-    ``StringIndexer``); only the vocabularies reach the driver.  The index
-    is then rebuilt from those labels with ``handleInvalid='keep'``, so the
-    dropped / unseen category is the extra last index, which the encoder
-    drops; the encoder reads its sizes from the index metadata and needs no
-    further pass.
+    One aggregation over ``df`` counts every column's values (the
+    :func:`string_index` table, partial-aggregated per partition); only the
+    vocabularies reach the driver.  Each column's index is built from its
+    labels with ``handleInvalid='keep'``, so the dropped / unseen category is
+    the extra last index, which the encoder drops; the encoder reads its
+    sizes from the index metadata and needs no further pass.
     """
     if not columns:
         return [], []
-    counted = StringIndexer(
-        inputCols=list(columns),
-        outputCols=[f"{c}__idx0" for c in columns],
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep",
-    ).fit(df)
+    vocab: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
+    for r in string_index(df, columns).filter(F.col("idx") <= MAX_CATEGORIES).collect():
+        vocab[r.column_name].append((r.idx, r.value))
+    too_wide = [c for c in columns if len(vocab[c]) > MAX_CATEGORIES]
+    if too_wide:
+        raise ValueError(f"more than {MAX_CATEGORIES} categories to one-hot encode in {too_wide}")
     kept, labels = [], []
-    for c, labs in zip(columns, counted.labelsArray):
-        labs = list(labs)
+    for c in columns:
+        labs = [v for _, v in sorted(vocab[c])]
         if drop_last:
             if len(labs) < 2:
                 continue

@@ -19,6 +19,8 @@ by dictionary id; a row's tags are all rules' matches in id order.
 
 from __future__ import annotations
 
+import json
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -139,25 +141,20 @@ class DictionaryRows:
         return spark.createDataFrame([(k, sorted(v, key=lambda m: (m[0] is None, m[0]))) for k, v in groups.items()], schema)
 
     def lookup_map(self, rule: TagRule) -> Column | None:
-        """The rule's lookup as a literal map, or ``None`` past ``MAX_INLINE_KEYS`` keys."""
+        """The rule's lookup as a constant map, or ``None`` past ``MAX_INLINE_KEYS`` keys.
+
+        The map is written as one JSON literal read by ``from_json``, which
+        the optimizer folds into a constant; integer keys are their decimal
+        text (see :func:`_map_probe`).
+        """
         key_of = (lambda r: r.int_value) if rule.mode == "integer" else (lambda r: r.tag_value)
         groups: dict = {}
-        for r in self.rows:
+        for r in sorted(self.rows, key=lambda r: (r.id is None, r.id)):
             if r.parent_tag_code == rule.parent_code and key_of(r) is not None:
-                groups.setdefault(key_of(r), []).append(r)
-        if len(groups) > MAX_INLINE_KEYS:
-            return None
-        if not groups:
+                groups.setdefault(str(key_of(r)), []).append({"id": r.id, "tag_code": r.tag_code, "parent_tag_code": r.parent_tag_code})
+        if not groups or len(groups) > MAX_INLINE_KEYS:
             return None
-        key_type = "int" if rule.mode == "integer" else "string"
-        entries = []
-        for k, rs in groups.items():
-            matches = [
-                F.struct(F.lit(r.id).cast("bigint").alias("id"), F.lit(r.tag_code).cast("bigint").alias("tag_code"), F.lit(r.parent_tag_code).cast("bigint").alias("parent_tag_code"))
-                for r in sorted(rs, key=lambda r: (r.id is None, r.id))
-            ]
-            entries += [F.lit(k).cast(key_type), F.array(*matches)]
-        return F.create_map(*entries)
+        return F.from_json(F.lit(json.dumps(groups)), f"map<string,{MATCH_TYPE}>")
 
     def bands(self, parent: int) -> list:
         picked = [r for r in self.rows if r.parent_tag_code == parent and r.lo is not None and r.hi is not None]
@@ -199,17 +196,22 @@ def _band_literal(bands: list, parent: int) -> Column:
     )
 
 
-def unrolled_band_matches(value: Column, bands: list) -> Column:
-    """Bands ``[lo, hi)`` containing ``value``, one CASE arm per band, in id order."""
-    empty = F.array().cast(MATCH_TYPE)
+def unrolled_band_matches(age_col: str, bands: list) -> Column:
+    """Bands ``[lo, hi)`` containing the integer column ``age_col``, in id order.
+
+    One CASE arm per band, written as a single SQL expression of integer
+    constants, so the whole test is generated code with no per-element lambda.
+    """
+    if not bands:
+        return F.array().cast(MATCH_TYPE)
+    empty = f"CAST(array() AS {MATCH_TYPE})"
     arms = [
-        F.when(
-            (F.lit(b.lo) <= value) & (value < F.lit(b.hi)),
-            F.array(F.struct(F.lit(b.id).cast("bigint").alias("id"), F.lit(b.tag_code).cast("bigint").alias("tag_code"), F.lit(b.parent_tag_code).cast("bigint").alias("parent_tag_code"))),
-        ).otherwise(empty)
+        f"CASE WHEN {int(b.lo)} <= `{age_col}` AND `{age_col}` < {int(b.hi)} "
+        f"THEN array(named_struct('id', CAST({int(b.id)} AS BIGINT), 'tag_code', CAST({int(b.tag_code)} AS BIGINT), "
+        f"'parent_tag_code', CAST({int(b.parent_tag_code)} AS BIGINT))) ELSE {empty} END"
         for b in bands
     ]
-    return F.flatten(F.array(*arms)) if arms else empty
+    return F.expr(f"flatten(array({', '.join(arms)}))")
 
 
 def band_matches(value: Column, bands: Column) -> Column:
@@ -251,14 +253,15 @@ def with_tag_matches(
             bands = local.bands(rule.parent_code) if local is not None else _band_rows(dictionary, rule.parent_code)
             age = parse_int(cell)
             if len(bands) <= MAX_UNROLLED_BANDS:
-                out = out.withColumn(name, unrolled_band_matches(age, bands))
+                age_col = f"{name}_age"
+                out = out.withColumn(age_col, age).withColumn(name, unrolled_band_matches(age_col, bands)).drop(age_col)
             else:
                 out = out.withColumn(name, band_matches(age, _band_literal(bands, rule.parent_code)))
         else:
             key_name = f"{name}_key"
             inline = local.lookup_map(rule) if local is not None else None
             if inline is not None:
-                hit = F.try_element_at(inline, _cell_key(cell, rule.mode))
+                hit = F.try_element_at(inline, _cell_key(cell, rule.mode).cast("string"))
                 out = out.withColumn(name, F.coalesce(hit, F.array().cast(MATCH_TYPE)))
                 names.append(name)
                 continue

@@ -31,6 +31,22 @@ def read_input(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and every
+    narrow step after the scan (parsing, tagging, scoring) then runs on one
+    core.  Such an input is dealt round-robin over ``min_partitions`` (the
+    default parallelism) partitions.  An input that already has enough
+    splits, as any large table does, is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def drop_header_rows(df: DataFrame, column: str = "mios_trans_code", marker: str = HEADER_MARKER) -> DataFrame:
     """Remove rows whose first column holds the header marker."""
     return df.filter(~F.col(column).eqNullSafe(marker))

@@ -19,9 +19,14 @@ def card_key(col: str):
 
 
 def latest_profile_per_card(profiles: DataFrame, columns: Sequence[str] = ("id", "marital")) -> DataFrame:
-    """One row per identity number: the profile with the largest id (partial aggregation)."""
+    """One row per identity number: the profile with the largest id (partial aggregation).
+
+    ``columns`` must start with ``id``.  Rows sharing the largest id are
+    resolved by the greatest remaining values, so the pick is the same on
+    every run.
+    """
     keyed = profiles.filter(F.col("card_no").isNotNull()).withColumn("card_key", card_key("card_no"))
-    picked = keyed.groupBy("card_key").agg(F.max_by(F.struct(*columns), F.col("id")).alias("p"))
+    picked = keyed.groupBy("card_key").agg(F.max(F.struct(*columns)).alias("p"))
     return picked.select("card_key", *[F.col(f"p.{c}").alias(c) for c in columns])
 
 

@@ -107,7 +107,7 @@ def replace_missing_token(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the jobs above compute.
 
 BINARY_LABEL_SQL = f"""
-SELECT mios_trans_code, CASE WHEN {_sql.as_double('trans_stat')} = 1 THEN 1.0 ELSE 0.0 END AS label
+SELECT mios_trans_code, CAST(CASE WHEN {_sql.as_double('trans_stat')} = 1 THEN 1 ELSE 0 END AS DOUBLE) AS label
 FROM {_sql.ATTEMPTS}
 """
 

@@ -14,7 +14,7 @@ from tagflow.functions.labels import int_flag
 from tagflow.operators import cluster, encoding
 from tagflow.operators.sampling import train_test_split as _split
 from tagflow.operators.tagging import slot_columns
-from tagflow.plans import inputs, recipes, tag_model
+from tagflow.plans import _sql, inputs, recipes, tag_model
 from tagflow.sources.sinks import shared_folder
 
 KEYS = ["trans_code", "trans_bat_no"]
@@ -139,3 +139,39 @@ def segment_records(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def slots_of(spark: SparkSession, folder: str) -> list[str]:
     return slot_columns(inputs.spec(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above compute.
+
+_VALUE_COUNTS = f"""(
+  SELECT column_name, value, count(*) AS rows
+  FROM (SELECT {', '.join(CATEGORY_COLUMNS)} FROM {_sql.ATTEMPTS})
+       UNPIVOT (value FOR column_name IN ({', '.join(CATEGORY_COLUMNS)}))
+  GROUP BY ALL)"""
+_INDEXED = f"""(
+  SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value COLLATE "C") - 1 AS INTEGER) AS idx,
+         CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS k
+  FROM {_VALUE_COUNTS})"""
+
+STRING_INDEX_SQL = f"""
+SELECT column_name, value, rows, idx FROM {_INDEXED}
+"""
+
+ONE_HOT_DROP_LAST_SQL = f"""
+SELECT column_name, value, k - 1 AS width, CASE WHEN idx < k - 1 THEN idx END AS pos FROM {_INDEXED} WHERE k > 1
+"""
+
+ONE_HOT_FULL_SQL = f"""
+SELECT column_name, value, k AS width, idx AS pos FROM {_INDEXED}
+"""
+
+_INSURANCE = ", ".join(
+    f"CASE WHEN {_sql.trim('insurance_type')} = '{v}' THEN 1.0 ELSE 0.0 END" for v in encoding.INSURANCE_TYPES
+)
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT mios_trans_code,
+       CAST([CASE WHEN trans_class IS NOT DISTINCT FROM 'F' THEN 0.0 ELSE 1.0 END,
+        CASE WHEN {_sql.as_int('user_sex')} = 1 THEN 1.0 ELSE 0.0 END, {_INSURANCE}] AS DOUBLE[]) AS features
+FROM {_sql.ATTEMPTS}
+"""

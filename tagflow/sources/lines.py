@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions._col import as_col
@@ -67,12 +67,15 @@ def name_fields(df: DataFrame, names: Sequence[str], fields_col: str = "fields")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A small text file as ``(line_no, line)`` in file order (1-based).
+    """A small text file, or a folder of part files, as ``(line_no, line)`` in file order (1-based).
 
     Meant for configuration files (spec, fixed tags, dictionaries, schema),
-    which are read whole so that line numbers are exact.
+    which are read whole so that line numbers are exact; part files are taken
+    in name order.  A final empty line (after the last newline) is dropped.
     """
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")).select(
-        (F.col("pos") + 1).cast("int").alias("line_no"), F.col("line")
-    )
+    whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), F.col("value"))
+    lines = whole.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"), F.size(F.split(F.col("value"), "\n", -1)).alias("n"))
+    kept = lines.filter(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
+    # A configuration file is a few dozen lines, so one ordering window is fine.
+    order = Window.orderBy("file", "pos")
+    return kept.select(F.row_number().over(order).cast("int").alias("line_no"), F.col("line"))

@@ -21,7 +21,7 @@ def test_dictionary_tag_train_score_evaluate(spark, sf001, capsys):
     lines = [r.value for r in spark.read.text(f"{out}/dict").collect()]
     assert lines and all(x.startswith("[") and x.endswith("]") for x in lines)
     run(capsys, "tag", "--data", t("debit_attempts"), "--spec", t("feature_spec"), "--dictionary", f"{out}/dict", "--out", f"{out}/tagged")
-    tagged = spark.read.text(f"{out}/tagged").collect()
+    tagged = spark.read.option("lineSep", "\n").text(f"{out}/tagged").collect()
     data_rows = spark.read.parquet(t("debit_attempts")).filter("mios_trans_code <> 'MIOS_TRANS_CODE'").count()
     assert len(tagged) == data_rows
     # Cells may hold tabs themselves (dirty education values), so lines have at least 54 fields.

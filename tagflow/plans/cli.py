@@ -15,6 +15,10 @@ writes its outputs, replacing earlier ones::
     python -m tagflow.plans.cli dedupe --data A --out P
     python -m tagflow.plans.cli audit --lines L --out P --quarantine Q
     python -m tagflow.plans.cli stream-tags --inbox I --spec S --dictionary D --out O --checkpoint K
+    python -m tagflow.plans.cli stream-scores --inbox I --spec S --dictionary D --model M --out O --checkpoint K
+    python -m tagflow.plans.cli recipe --name profile_nb --data A --model M --result R [--spec S --dictionary D]
+    python -m tagflow.plans.cli segment --data A --out P [--k 3]
+    python -m tagflow.plans.cli cluster-clicks --lines C --out P [--k 10]
 
 Attempt data (``--data``) is a Parquet table of named columns, or
 tab-separated delivery text, named with ``--schema`` (column names,
@@ -35,15 +39,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators import dictionary as dic
-from tagflow.operators import quality
+from tagflow.operators import cluster, quality
 from tagflow.operators.tagging import tag_records
-from tagflow.plans import tag_model
+from tagflow.plans import model_jobs, recipes, tag_model
 from tagflow.session import get_session
+from tagflow.sources.clicks import click_examples
 from tagflow.sources.config import load_column_names, load_feature_spec, parse_fixed_tags, parse_tag_dictionary
 from tagflow.sources.lines import data_lines, name_fields, read_text_lines
 from tagflow.sources.sinks import tagged_lines, write_parquet, write_table, write_tag_dictionary
 from tagflow.sources.tables import drop_header_rows, spread
-from tagflow.streaming.delivery import run_until_caught_up, start_tag_stream
+from tagflow.streaming.delivery import run_until_caught_up, start_score_stream, start_tag_stream
 
 
 def config_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -172,6 +177,53 @@ def cmd_stream_tags(spark, a):
     report(job="stream-tags", output=a.out)
 
 
+def cmd_recipe(spark, a):
+    data = attempt_table(spark, a.data, a.schema)
+    needs_tags = recipes.recipe(a.name, [] if a.spec is None else load_feature_spec(config_lines(spark, a.spec))).needs_tags
+    spec = load_feature_spec(config_lines(spark, a.spec)) if needs_tags else None
+    dictionary = parse_tag_dictionary(config_lines(spark, a.dictionary)) if needs_tags else None
+    result = recipes.run_attempt_recipe(a.name, data, dictionary, spec)
+    result.model.write().overwrite().save(a.model)
+    write_table(result.predictions, a.result, "csv")
+    report(job="recipe", name=a.name, model=a.model, result=a.result, **result.metrics())
+
+
+def cmd_segment(spark, a):
+    data = drop_header_rows(attempt_table(spark, a.data, a.schema))
+    prepared, stages = model_jobs.segment_features(data)
+    encoded = PipelineModel(stages).transform(prepared)
+    model = cluster.fit_bisecting_kmeans(encoded, a.k)
+    assigned = cluster.assign_clusters(model, encoded)
+    summary = cluster.cluster_summary(assigned).orderBy("cluster").collect()
+    write_parquet(assigned.select("mios_trans_code", "cluster"), a.out, source_paths=[a.data])
+    report(
+        job="segment",
+        centres={r.cluster: r.centre for r in summary},
+        cost=sum(r.cost for r in summary),
+        single_cluster_cost=cluster.single_cluster_cost(encoded),
+    )
+
+
+def cmd_cluster_clicks(spark, a):
+    examples = click_examples(spread(spark.read.parquet(a.lines)))
+    model = cluster.fit_bisecting_kmeans(examples, a.k)
+    assigned = cluster.assign_clusters(model, examples)
+    summary = cluster.cluster_summary(assigned).orderBy("cluster").collect()
+    write_parquet(assigned.select("line_no", "cluster"), a.out, source_paths=[a.lines])
+    report(job="cluster-clicks", centres={r.cluster: r.centre for r in summary}, cost=sum(r.cost for r in summary))
+
+
+def cmd_stream_scores(spark, a):
+    spec = load_feature_spec(config_lines(spark, a.spec))
+    model = PipelineModel.load(a.model)
+    query = start_score_stream(
+        spark, a.inbox, parse_tag_dictionary(config_lines(spark, a.dictionary)), spec, model, a.out, a.checkpoint,
+        available_now=not a.continuous,
+    )
+    run_until_caught_up(query)
+    report(job="stream-scores", output=a.out)
+
+
 COMMANDS = {
     "build-dictionary": (cmd_build_dictionary, ["data", "spec", "fixed", "out"]),
     "update-dictionary": (cmd_update_dictionary, ["data", "spec", "dictionary", "out"]),
@@ -185,6 +237,10 @@ COMMANDS = {
     "dedupe": (cmd_dedupe, ["data", "out"]),
     "audit": (cmd_audit, ["lines", "out", "quarantine"]),
     "stream-tags": (cmd_stream_tags, ["inbox", "spec", "dictionary", "out", "checkpoint"]),
+    "stream-scores": (cmd_stream_scores, ["inbox", "spec", "dictionary", "model", "out", "checkpoint"]),
+    "recipe": (cmd_recipe, ["name", "data", "model", "result"]),
+    "segment": (cmd_segment, ["data", "out"]),
+    "cluster-clicks": (cmd_cluster_clicks, ["lines", "out"]),
 }
 
 
@@ -201,8 +257,13 @@ def parser() -> argparse.ArgumentParser:
         if name == "train":
             s.add_argument("--algorithm", choices=["naive_bayes", "logistic"], default="naive_bayes")
             s.add_argument("--test-share", type=float, default=0.2)
-        if name == "stream-tags":
+        if name.startswith("stream-"):
             s.add_argument("--continuous", action="store_true")
+        if name == "recipe":
+            s.add_argument("--spec", default=None)
+            s.add_argument("--dictionary", default=None)
+        if name in ("segment", "cluster-clicks"):
+            s.add_argument("--k", type=int, default=3 if name == "segment" else 10)
     return p
 
 

@@ -44,3 +44,17 @@ def test_convert_refuses_overlap(spark, sf001, capsys):
     except ValueError:
         raised = True
     assert raised
+
+
+def test_recipe_segment_and_click_clusters(spark, sf001, capsys):
+    def t(name):
+        return os.path.join(sf001, f"{name}.parquet")
+
+    out = tempfile.mkdtemp(prefix="cli-test-")
+    rep = run(capsys, "recipe", "--name", "raw_tags_nb", "--data", t("debit_attempts"), "--spec", t("feature_spec"),
+              "--dictionary", t("tag_dictionary_prev"), "--model", f"{out}/m", "--result", f"{out}/r")
+    assert rep["test_rows"] > 0
+    seg = run(capsys, "segment", "--data", t("debit_attempts"), "--out", f"{out}/seg")
+    assert len(seg["centres"]) <= 3 and seg["cost"] <= seg["single_cluster_cost"] + 1e-9
+    clk = run(capsys, "cluster-clicks", "--lines", t("web_click_lines"), "--out", f"{out}/clk")
+    assert 1 <= len(clk["centres"]) <= 10

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,11 +72,18 @@ def spec_values(df: DataFrame, spec: Sequence[SpecLine]) -> DataFrame:
 
 
 def dictionary_capacity_check(
-    df: DataFrame, spec: Sequence[SpecLine], capacities: Mapping[int, int] | None = None
+    df: DataFrame,
+    spec: Sequence[SpecLine],
+    capacities: Mapping[int, int] | None = None,
+    values: DataFrame | None = None,
 ) -> DataFrame:
-    """``(parent_tag_code, column_name, value_count, fits)`` per spec line."""
+    """``(parent_tag_code, column_name, value_count, fits)`` per spec line.
+
+    ``values`` may pass :func:`spec_values` already computed for ``df``.
+    """
     spark = df.sparkSession
-    counts = spec_values(df, spec).groupBy("seq").agg(F.count(F.lit(1)).alias("value_count"))
+    values = spec_values(df, spec) if values is None else values
+    counts = values.groupBy("seq").agg(F.count(F.lit(1)).alias("value_count"))
     lines = spec_frame(spark, spec, capacities)
     return (
         lines.join(counts, "seq", "left")
@@ -110,10 +118,14 @@ def assign_tag_codes(
     block is verified first (one small aggregate), so the per-parent
     numbering window never sees more than ``capacity`` rows.
     """
+    distinct = spec_values(df, spec)
     if check:
-        require_capacity(dictionary_capacity_check(df, spec, capacities))
+        # The distinct values are needed twice (capacity check, then codes);
+        # they are kept so the attempts are scanned once.
+        distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+        require_capacity(dictionary_capacity_check(df, spec, capacities, values=distinct))
     lines = F.broadcast(spec_frame(df.sparkSession, spec, capacities))
-    values = spec_values(df, spec).join(lines, "seq")
+    values = distinct.join(lines, "seq")
     rank = F.row_number().over(Window.partitionBy("seq").orderBy("value"))
     return values.select(
         "seq",

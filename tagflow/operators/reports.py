@@ -193,12 +193,17 @@ def feature_label_counts(attempts: DataFrame, dictionary: DataFrame, spec: Seque
 
 
 def approx_value_cardinality(attempts: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct values per column, one scan for all columns."""
+    """HyperLogLog++ estimates of distinct values per column, one scan for all columns.
+
+    The columns are unpivoted and one estimator runs per column group: a
+    single aggregate with one register set, instead of one wide aggregation
+    buffer holding every column's registers.
+    """
     rows = drop_header_rows(attempts)
-    est = rows.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
-    return est.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("estimate")) for c in columns])).alias("e")
-    ).select("e.column_name", "e.estimate")
+    cells = rows.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("cell")
+    ).select("cell.column_name", "cell.value")
+    return cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double").alias("estimate"))
 
 
 def approx_amount_quantiles(attempts: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

@@ -22,16 +22,27 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def parse_double(col) -> Column:
-    """Trimmed text read as a double; null when blank or not a plain decimal."""
+def _strict(value: Column, text: Column, kind: str) -> Column:
+    """Fail the query on non-blank text that does not read as ``kind``."""
+    bad = value.isNull() & text.isNotNull() & (text != "")
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"not a valid {kind}: "), text))).otherwise(value)
+
+
+def parse_double(col, strict: bool = False) -> Column:
+    """Trimmed text read as a double; null when blank or not a plain decimal.
+
+    With ``strict`` a non-blank value that does not read fails the query.
+    """
     t = java_trim(col)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return _strict(value, t, "number") if strict else value
 
 
-def parse_int(col) -> Column:
+def parse_int(col, strict: bool = False) -> Column:
     """Trimmed text read as an int (' 34' and '034' give 34; '34.0' gives null)."""
     t = java_trim(col)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    value = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    return _strict(value, t, "integer") if strict else value
 
 
 def parse_long(col) -> Column:

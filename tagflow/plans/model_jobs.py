@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.labels import int_flag
-from tagflow.operators import cluster, encoding
+from tagflow.operators import cluster, encoding, selection
 from tagflow.operators.sampling import train_test_split as _split
 from tagflow.operators.tagging import slot_columns
 from tagflow.plans import _sql, inputs, recipes, tag_model
@@ -67,9 +67,9 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Attempt rows left-joined to the hold-out predictions on the two-column key."""
-    preds = train_tag_classifier(spark, folder).select(*KEYS, F.col("prediction").alias("predict_label"))
+    preds = train_tag_classifier(spark, folder)
     rows = inputs.attempt_rows(spark, folder).select("mios_trans_code", *KEYS)
-    return rows.join(preds, KEYS, "left").select("mios_trans_code", *KEYS, "predict_label")
+    return selection.attach_predictions(rows, preds, KEYS).select("mios_trans_code", *KEYS, "predict_label")
 
 
 def _recipe(name: str):

@@ -79,3 +79,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     # A configuration file is a few dozen lines, so one ordering window is fine.
     order = Window.orderBy("file", "pos")
     return kept.select(F.row_number().over(order).cast("int").alias("line_no"), F.col("line"))
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = FIELD_SEPARATOR) -> DataFrame:
+    """Text lines as ``(line, fields)``: one final CR removed, split on ``sep``, empty fields kept."""
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return lines.select("line", split_fields(F.col("line"), sep).alias("fields"))
+
+
+def read_named(spark: SparkSession, path: str, names: Sequence[str], sep: str = FIELD_SEPARATOR, marker: str = HEADER_MARKER) -> DataFrame:
+    """Delimited text as nullable string columns named by position.
+
+    Header lines (containing ``marker``) and blank lines are dropped; a short
+    line gives null for missing positions, extra fields are ignored, and
+    ``field_count`` keeps the real width so wrong widths can be flagged.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    kept = lines.filter(~is_header_line(F.col("line"), marker) & ~is_blank_line(F.col("line")))
+    parsed = kept.select(split_fields(F.col("line"), sep).alias("fields"))
+    return parsed.select(F.size("fields").cast("int").alias("field_count"), *name_fields(parsed, names))

@@ -241,9 +241,21 @@ def update_tag_dictionary(
     lines = F.broadcast(spec_frame(spark, spec, capacities))
     keep = existing.select(*[F.col(c) for c in ("id", "tag_code", "tag_value", "tag_name", "parent_tag_code", "parent_tag_name", "tag_desc")])
     present = keep.select("parent_tag_code", F.col("tag_value").alias("value")).distinct()
-    candidates = spec_values(df, spec).join(lines, "seq")
+    candidates = spec_values(df, spec).persist(StorageLevel.MEMORY_AND_DISK).join(lines, "seq")
     new = candidates.join(F.broadcast(present), ["parent_tag_code", "value"], "left_anti")
     base = keep.groupBy("parent_tag_code").agg(F.max("tag_code").alias("base"))
+    # Check every block before numbering, so the numbering windows below
+    # only ever see at most one block of new values per parent.
+    room = (
+        new.groupBy("parent_tag_code", "capacity")
+        .agg(F.count(F.lit(1)).alias("added"))
+        .join(base, "parent_tag_code", "left")
+        .filter(F.coalesce("base", "parent_tag_code") + F.col("added") > F.col("parent_tag_code") + F.col("capacity"))
+        .collect()
+    )
+    if room:
+        detail = ", ".join(f"{r.parent_tag_code}: {r.added} new" for r in room)
+        raise ValueError(f"tag code block overflow: {detail}")
     rank = F.row_number().over(Window.partitionBy("parent_tag_code").orderBy("value"))
     coded = (
         new.join(F.broadcast(base), "parent_tag_code", "left")

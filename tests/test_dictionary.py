@@ -83,3 +83,10 @@ def test_parse_feature_spec_rejects_bad_line(spark):
 def test_distinct_values_exact(spark):
     got = {(r.column_name, r.value): r.rows for r in dic.distinct_values(rows(spark), ["city"]).collect()}
     assert got[("city", "b")] == 1 and got[("city", " b\t")] == 1 and got[("city", None)] == 1
+
+
+def test_update_fails_past_block(spark):
+    existing = parse_tag_dictionary(spark.createDataFrame([(1, "[1,113998,z,z,113000,home city,z]")], "line_no int, line string"))
+    many = spark.createDataFrame([("1", "a"), ("1", "b")], "user_age string, city string")
+    with pytest.raises(ValueError):
+        dic.update_tag_dictionary(existing, many, SPEC).collect()

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.functions.labels import binary_label
 from tagflow.functions.numbers import parse_double, parse_int, parse_long
 from tagflow.operators.tagging import all_matches, slot_columns, spec_rules, with_tag_matches, PROFILE_RULES
 from tagflow.sources.config import SpecLine
@@ -125,12 +126,15 @@ def monthly_success_rate_by_branch(attempts: DataFrame) -> DataFrame:
 
 
 def tag_success_rates(attempts: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine]) -> DataFrame:
-    """Per matched tag: rows carrying it, successes and success rate (repeats count each time)."""
+    """Per matched tag: rows carrying it, successes and success rate (repeats count each time).
+
+    A success is a status that reads as the number 1 ('1', ' 1', '01', '1.0').
+    """
     rows = drop_header_rows(attempts).select("trans_stat", "user_age", *[s.column for s in spec])
     tagged, names = with_tag_matches(rows, dictionary, spec_rules(spec))
     exploded = tagged.select(
         F.explode(F.array_distinct(F.transform(all_matches(names), lambda m: m["tag_code"]))).alias("tag_code"),
-        F.when(status() == 1, F.lit(1)).otherwise(F.lit(0)).alias("ok"),
+        binary_label("trans_stat").cast("int").alias("ok"),
     )
     counts = exploded.groupBy("tag_code").agg(F.count(F.lit(1)).alias("rows"), F.sum("ok").cast("bigint").alias("successes"))
     tags = dictionary.groupBy("tag_code").agg(

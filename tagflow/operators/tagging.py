@@ -33,6 +33,9 @@ from tagflow.operators.dictionary import BAND_PARENT, EXACT_AGE_PARENT
 from tagflow.sources.config import SpecLine, parse_range_values
 
 MATCH_TYPE = "array<struct<id:bigint,tag_code:bigint,parent_tag_code:bigint>>"
+# Column holding the age matched against the age bands when the spec has no
+# exact-age line.
+DEFAULT_AGE_COLUMN = "user_age"
 
 # Largest dictionary that is read to the driver and broadcast.  A stored
 # dictionary holds at most one block of 999 codes per parent, so this only
@@ -69,9 +72,8 @@ def spec_rules(
     rules = [TagRule(s.parent_code, s.column, "trimmed") for s in spec if s.parent_code not in (exact_age_parent, band_parent)]
     if age_column is None:
         ages = [s.column for s in spec if s.parent_code == exact_age_parent]
-        age_column = ages[0] if ages else None
-    if age_column is not None:
-        rules.append(TagRule(band_parent, age_column, "range"))
+        age_column = ages[0] if ages else DEFAULT_AGE_COLUMN
+    rules.append(TagRule(band_parent, age_column, "range"))
     return rules
 
 

@@ -169,7 +169,7 @@ carried AS (SELECT DISTINCT rid, tag_code FROM m),
 tags AS (SELECT tag_code, arg_min(parent_tag_code, id) AS parent_tag_code, arg_min(tag_value, id) AS tag_value FROM {_DIC} GROUP BY tag_code),
 c AS (
   SELECT carried.tag_code, count(*) AS rows,
-         count(*) FILTER (WHERE {_sql.as_int('da.trans_stat')} = 1) AS successes
+         count(*) FILTER (WHERE {_sql.as_double('da.trans_stat')} = 1) AS successes
   FROM carried JOIN da USING (rid) GROUP BY carried.tag_code)
 SELECT c.tag_code, tags.parent_tag_code, tags.tag_value, c.rows, c.successes, c.successes / c.rows AS success_rate
 FROM c JOIN tags USING (tag_code)

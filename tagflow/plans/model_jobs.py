@@ -23,35 +23,40 @@ CATEGORY_COLUMNS = ("user_address", "education", "insurance_type")
 _saved_models: dict[tuple[str, str], str] = {}
 
 
+def train_and_save(spark: SparkSession, folder: str, algorithm: str = "naive_bayes") -> tag_model.TrainResult:
+    """Train the tag-slot model on the folder's attempts and save it with its encoders.
+
+    The model goes to a fresh folder under the cluster's checkpoint
+    directory; later scoring in the same process loads it from there.
+    """
+    result = tag_model.train_tag_model(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), algorithm)
+    path = shared_folder(spark, "models", algorithm)
+    result.model.write().overwrite().save(path)
+    _saved_models[(os.path.abspath(folder), algorithm)] = path
+    return result
+
+
 def saved_tag_model(spark: SparkSession, folder: str, algorithm: str = "naive_bayes") -> PipelineModel:
-    """The tag-slot model trained on the folder's attempts, saved with its encoders.
+    """The saved tag-slot model for the folder, trained and saved first if needed.
 
-    Within one process the model is trained once per folder and algorithm;
-    every caller loads it back from storage, so scoring always goes through
-    a save and a load.
+    Scoring always goes through a save and a load, so the encoders used are
+    exactly those stored with the classifier.
     """
-    key = (os.path.abspath(folder), algorithm)
-    path = _saved_models.get(key)
+    path = _saved_models.get((os.path.abspath(folder), algorithm))
     if path is None:
-        result = tag_model.train_tag_model(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), algorithm)
-        path = shared_folder(spark, "models", algorithm)
-        result.model.write().overwrite().save(path)
-        _saved_models[key] = path
+        train_and_save(spark, folder, algorithm)
+        path = _saved_models[(os.path.abspath(folder), algorithm)]
     return PipelineModel.load(path)
 
 
 def train_tag_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out predictions of the Naive Bayes tag-slot model."""
-    result = tag_model.train_tag_model(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder))
-    return result.predictions
+    """Hold-out predictions of the Naive Bayes tag-slot model (which is saved)."""
+    return train_and_save(spark, folder, "naive_bayes").predictions
 
 
 def train_tag_lr(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out predictions of the logistic tag-slot model."""
-    result = tag_model.train_tag_model(
-        inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), "logistic"
-    )
-    return result.predictions
+    """Hold-out predictions of the logistic tag-slot model (which is saved)."""
+    return train_and_save(spark, folder, "logistic").predictions
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ and empty stays distinct from null.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,14 +92,29 @@ def write_parquet(df: DataFrame, path: str, source_paths: list[str] | tuple[str,
     df.write.mode("overwrite").parquet(path)
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none and runs on a local master (one machine,
+    whose disk every task sees) a fresh temporary folder is registered as the
+    checkpoint directory.  On a cluster a missing setting is an error: a
+    machine-local folder would not be visible to the executors.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if base:
+        return base
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagflow-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+
+
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's checkpoint directory.
 
-    Intermediate tables and stream state belong in storage every executor
-    sees; the cluster names it in ``spark.checkpoint.dir``.  Each call gets a
-    new unique sub-folder so runs never collide.
+    Intermediate tables, saved models and stream state belong in storage
+    every executor sees.  Each call gets a new unique sub-folder so runs
+    never collide.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return os.path.join(base, *parts, uuid.uuid4().hex)
+    return os.path.join(checkpoint_base(spark), *parts, uuid.uuid4().hex)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.labels import binary_label
 from tagflow.functions.numbers import parse_double, parse_int, parse_long
+from tagflow.functions.text import java_trim
 from tagflow.operators.tagging import all_matches, slot_columns, spec_rules, with_tag_matches, PROFILE_RULES
 from tagflow.sources.config import SpecLine
 from tagflow.sources.tables import drop_header_rows
@@ -231,3 +232,31 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Bank reply code expected for each debit outcome: 0 awaiting reply, 1 success,
+# 2 insufficient funds, 3 holder name mismatch, 4 bad account state; a failed
+# last attempt (5) carries no reply code.
+EXPECTED_REPLY = {0: "9999", 1: "0000", 2: "3008", 3: "3031", 4: "3057", 5: None}
+
+
+def reply_code_consistency(attempts: DataFrame) -> DataFrame:
+    """Rows per (status, bank reply code) and whether the pair is the expected one.
+
+    ``status`` is the trimmed integer status; ``bank_trans_stat`` is the
+    trimmed reply code.  ``consistent`` is null for a status with no
+    expected reply (unreadable or unknown).  Exact re-deliveries count once.
+    """
+    rows = unique_attempts(attempts).select(status().alias("status"), java_trim(F.col("bank_trans_stat")).alias("bank_trans_stat"))
+    counts = rows.groupBy("status", "bank_trans_stat").agg(F.count(F.lit(1)).alias("rows"))
+    known = F.col("status").isin(*EXPECTED_REPLY)
+    expected = F.try_element_at(
+        F.create_map(*[x for k, v in EXPECTED_REPLY.items() if v is not None for x in (F.lit(k), F.lit(v))]), F.col("status")
+    )
+    return counts.select(
+        "status",
+        "bank_trans_stat",
+        "rows",
+        F.when(known, expected).alias("expected_reply"),
+        F.when(known, F.col("bank_trans_stat").eqNullSafe(expected)).alias("consistent"),
+    )

@@ -58,6 +58,11 @@ def count_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reply_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome statuses against the bank reply codes they should carry."""
+    return reports.reply_code_consistency(inputs.attempts(spark, folder))
+
+
 def validate_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows with the first rule they break."""
     _, quarantined = quality.validate_attempts(inputs.attempts(spark, folder))
@@ -218,3 +223,15 @@ SELECT right(card_no, 2) AS suffix, id,
        count(*) OVER (PARTITION BY right(card_no, 2)) AS group_size
 FROM customer_profiles WHERE card_no IS NOT NULL AND length(card_no) >= 2
 """
+
+_EXPECTED = " ".join(f"WHEN {k} THEN {'NULL' if v is None else repr(v)}" for k, v in reports.EXPECTED_REPLY.items())
+
+REPLY_CODE_CONSISTENCY_SQL = f"""
+WITH c AS (
+  SELECT {_STATUS} AS status, {_sql.trim('bank_trans_stat')} AS bank_trans_stat, count(*) AS rows
+  FROM {_sql.UNIQUE_ATTEMPTS} GROUP BY 1, 2)
+SELECT status, bank_trans_stat, rows, CAST(CASE status {_EXPECTED} END AS VARCHAR) AS expected_reply,
+       CASE WHEN status IN ({', '.join(str(k) for k in reports.EXPECTED_REPLY)})
+            THEN bank_trans_stat IS NOT DISTINCT FROM (CASE status {_EXPECTED} END) END AS consistent
+FROM c
+"""

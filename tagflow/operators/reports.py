@@ -3,9 +3,10 @@
 All reports are single-pass aggregations with map-side partial aggregation,
 so a key that holds a large share of the rows (the group contract, the main
 batch number, the main branch) is combined inside each task before the
-shuffle.  Reports that count *attempts* first drop exact re-deliveries:
-re-delivered rows repeat the row counter ``mios_trans_code``, so the
-de-duplication shuffles on that one near-unique column rather than on all 53.
+shuffle.  Reports that count *attempts* first drop exact re-deliveries: re-delivered
+rows are exact copies repeating the row counter ``mios_trans_code``, so a
+distinct over the counter and the few columns a report needs removes them
+with a hash aggregation.
 """
 
 from __future__ import annotations
@@ -41,9 +42,15 @@ def debit_month(col: str = "trans_code"):
     return F.substring(F.col(col), 1, 6)
 
 
-def unique_attempts(attempts: DataFrame) -> DataFrame:
-    """Header rows dropped and exact re-deliveries collapsed (they share the row counter)."""
-    return drop_header_rows(attempts).dropDuplicates([ROW_ID])
+def unique_attempts(attempts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Header rows dropped and exact re-deliveries collapsed, keeping ``columns``.
+
+    Re-delivered rows are exact copies that repeat the row counter, so
+    distinct (row counter, needed columns) collapses them; it runs as a hash
+    aggregation with map-side combining, and the near-unique counter spreads
+    the shuffle evenly.
+    """
+    return drop_header_rows(attempts).select(ROW_ID, *[c for c in columns if c != ROW_ID]).distinct()
 
 
 def status_mix_by_branch(attempts: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def status_mix_by_branch(attempts: DataFrame) -> DataFrame:
     The share's denominator is a window over the aggregated counts (a few
     rows per branch and bank), not over the attempts.
     """
-    rows = unique_attempts(attempts).select("mgr_branch_no", "bank_code", status().alias("status"))
+    rows = unique_attempts(attempts, ["mgr_branch_no", "bank_code", "trans_stat"]).select("mgr_branch_no", "bank_code", status().alias("status"))
     counts = rows.groupBy("mgr_branch_no", "bank_code", "status").agg(F.count(F.lit(1)).alias("attempts"))
     total = F.sum("attempts").over(Window.partitionBy("mgr_branch_no", "bank_code"))
     return counts.select("mgr_branch_no", "bank_code", "status", "attempts", (F.col("attempts") / total).alias("share"))
@@ -60,7 +67,7 @@ def status_mix_by_branch(attempts: DataFrame) -> DataFrame:
 
 def monthly_failure_reasons(attempts: DataFrame, statuses: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
     """Failed attempts, their amount total and missing amounts per (debit month, status)."""
-    rows = unique_attempts(attempts).select(
+    rows = unique_attempts(attempts, ["trans_code", "trans_stat", "trans_amnt"]).select(
         debit_month().alias("month"), status().alias("status"), valid_amount().alias("amount")
     ).filter(F.col("status").isin(*statuses))
     return rows.groupBy("month", "status").agg(
@@ -72,7 +79,7 @@ def monthly_failure_reasons(attempts: DataFrame, statuses: Sequence[int] = (2, 3
 
 def customer_attempt_history(attempts: DataFrame) -> DataFrame:
     """Per customer: attempts, successes, first and last month, latest outcome."""
-    rows = unique_attempts(attempts).select(
+    rows = unique_attempts(attempts, ["cust_no", "trans_stat", "trans_code"]).select(
         "cust_no",
         status().alias("status"),
         debit_month().alias("month"),
@@ -109,7 +116,9 @@ def late_deliveries(attempts: DataFrame) -> DataFrame:
 
 def contract_amount_totals(attempts: DataFrame) -> DataFrame:
     """Per contract: attempts, successes, collected amount and distinct customers."""
-    rows = unique_attempts(attempts).select("cntr_no", "cust_no", status().alias("status"), valid_amount().alias("amount"))
+    rows = unique_attempts(attempts, ["cntr_no", "cust_no", "trans_stat", "trans_amnt"]).select(
+        "cntr_no", "cust_no", status().alias("status"), valid_amount().alias("amount")
+    )
     return rows.groupBy("cntr_no").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == 1).alias("successes"),
@@ -120,7 +129,9 @@ def contract_amount_totals(attempts: DataFrame) -> DataFrame:
 
 def monthly_success_rate_by_branch(attempts: DataFrame) -> DataFrame:
     """Success rate per (managing branch, debit month)."""
-    rows = unique_attempts(attempts).select("mgr_branch_no", debit_month().alias("month"), status().alias("status"))
+    rows = unique_attempts(attempts, ["mgr_branch_no", "trans_code", "trans_stat"]).select(
+        "mgr_branch_no", debit_month().alias("month"), status().alias("status")
+    )
     return rows.groupBy("mgr_branch_no", "month").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == 1).alias("successes")
     ).withColumn("success_rate", F.col("successes") / F.col("attempts"))
@@ -247,7 +258,9 @@ def reply_code_consistency(attempts: DataFrame) -> DataFrame:
     trimmed reply code.  ``consistent`` is null for a status with no
     expected reply (unreadable or unknown).  Exact re-deliveries count once.
     """
-    rows = unique_attempts(attempts).select(status().alias("status"), java_trim(F.col("bank_trans_stat")).alias("bank_trans_stat"))
+    rows = unique_attempts(attempts, ["trans_stat", "bank_trans_stat"]).select(
+        status().alias("status"), java_trim(F.col("bank_trans_stat")).alias("bank_trans_stat")
+    )
     counts = rows.groupBy("status", "bank_trans_stat").agg(F.count(F.lit(1)).alias("rows"))
     known = F.col("status").isin(*EXPECTED_REPLY)
     expected = F.try_element_at(

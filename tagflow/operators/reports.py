@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.labels import binary_label
 from tagflow.functions.numbers import parse_double, parse_int, parse_long
 from tagflow.functions.text import java_trim
-from tagflow.operators.tagging import all_matches, slot_columns, spec_rules, with_tag_matches, PROFILE_RULES
+from tagflow.operators.tagging import PROFILE_RULES, match_codes, spec_rules, with_tag_matches
 from tagflow.sources.config import SpecLine
 from tagflow.sources.tables import drop_header_rows
 
@@ -145,7 +145,7 @@ def tag_success_rates(attempts: DataFrame, dictionary: DataFrame, spec: Sequence
     rows = drop_header_rows(attempts).select("trans_stat", "user_age", *[s.column for s in spec])
     tagged, names = with_tag_matches(rows, dictionary, spec_rules(spec))
     exploded = tagged.select(
-        F.explode(F.array_distinct(F.transform(all_matches(names), lambda m: m["tag_code"]))).alias("tag_code"),
+        F.explode(F.array_distinct(match_codes(names))).alias("tag_code"),
         binary_label("trans_stat").cast("int").alias("ok"),
     )
     counts = exploded.groupBy("tag_code").agg(F.count(F.lit(1)).alias("rows"), F.sum("ok").cast("bigint").alias("successes"))
@@ -160,7 +160,7 @@ def tag_success_rates(attempts: DataFrame, dictionary: DataFrame, spec: Sequence
 def profile_tag_counts(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Profiles per profile tag, every dictionary tag listed (0 when none)."""
     tagged, names = with_tag_matches(profiles, dictionary, PROFILE_RULES)
-    exploded = tagged.select(F.explode(F.array_distinct(F.transform(all_matches(names), lambda m: m["tag_code"]))).alias("tag_code"))
+    exploded = tagged.select(F.explode(F.array_distinct(match_codes(names))).alias("tag_code"))
     counts = exploded.groupBy("tag_code").agg(F.count(F.lit(1)).alias("profiles"))
     tags = dictionary.groupBy("tag_code").agg(
         F.min_by("parent_tag_code", "id").alias("parent_tag_code"), F.min_by("tag_value", "id").alias("tag_value")
@@ -179,7 +179,7 @@ def tag_cooccurrence(attempts: DataFrame, dictionary: DataFrame, spec: Sequence[
     """
     rows = drop_header_rows(attempts).select("user_age", *[s.column for s in spec])
     tagged, names = with_tag_matches(rows, dictionary, spec_rules(spec))
-    codes = F.array_sort(F.array_distinct(F.transform(all_matches(names), lambda m: m["tag_code"])))
+    codes = F.array_sort(F.array_distinct(match_codes(names)))
     with_codes = tagged.select(codes.alias("c"))
     pairs = F.flatten(
         F.transform(

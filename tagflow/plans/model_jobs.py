@@ -65,6 +65,24 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     return tag_model.score_lines(inputs.batch_lines(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), model)
 
 
+def batch_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file: data lines, scored lines, predicted failures and their share.
+
+    Scores every line with the saved tag model; lines of the wrong width are
+    counted as unscored.  One partial aggregation per file.
+    """
+    model = saved_tag_model(spark, folder)
+    scored = tag_model.score_all_lines(inputs.batch_lines(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), model)
+    summary = scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count("predict_label").alias("scored"),
+        F.count_if(F.col("predict_label") == 0.0).alias("predicted_failures"),
+    )
+    return summary.withColumn(
+        "failure_share", F.when(F.col("scored") > 0, F.col("predicted_failures") / F.col("scored")).cast("double")
+    )
+
+
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_tag_model(spark, folder)
     return tag_model.evaluate_model(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), model)

@@ -99,3 +99,11 @@ def test_attach_predictions_keeps_unscored(spark, sf01):
     out = model_jobs.attach_predictions(spark, sf01)
     assert out.count() >= inputs.attempt_rows(spark, sf01).count()
     assert out.filter(F.col("predict_label").isNull()).count() > 0
+
+
+def test_batch_score_summary_counts_lines(spark, sf01):
+    out = model_jobs.batch_score_summary(spark, sf01).collect()
+    lines = inputs.batch_lines(spark, sf01)
+    data = lines.filter(~F.col("line").contains("MIOS_TRANS_CODE") & (F.regexp_replace("line", "\r$", "") != "")).count()
+    assert sum(r.data_lines for r in out) == data
+    assert all(r.predicted_failures <= r.scored <= r.data_lines for r in out)

@@ -94,3 +94,14 @@ def test_upsert_prefers_incoming_and_is_deterministic(spark):
     new = spark.createDataFrame([(1, "31", "1"), (1, "32", "2"), (1, "32", "2"), (3, "50", "3")], cur.schema)
     out = {r.id: (r.user_age, r.marital, r.versions) for r in profiles.upsert_profiles(cur, new).collect()}
     assert out == {1: ("32", "2", 3), 2: ("40", "2", 1), 3: ("50", "3", 1)}
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    from tagflow.sources.tables import spread
+
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    spread_one = spread(one)
+    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))

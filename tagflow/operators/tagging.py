@@ -163,10 +163,6 @@ class DictionaryRows:
         return sorted(picked, key=lambda r: (r.id is None, r.id))
 
 
-def _parent_sizes(dictionary: DataFrame) -> dict[int, int]:
-    return {r.parent_tag_code: r.n for r in dictionary.groupBy("parent_tag_code").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def _band_rows(dictionary: DataFrame, parent: int) -> list:
     return (
         parse_range_values(dictionary.filter(F.col("parent_tag_code") == F.lit(parent)))

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tagflow.operators import dictionary as dic
 from tagflow.sources.config import SpecLine, parse_feature_spec, parse_fixed_tags, parse_tag_dictionary

@@ -1,6 +1,5 @@
 """Laws of the model jobs on the attempt history and the click log."""
 
-import os
 
 import pytest
 from pyspark.ml import PipelineModel

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.labels import binary_label, flag_equals, int_flag, multiclass_label
 from tagflow.functions.numbers import impute_sentinel, number_or_zero
 from tagflow.operators.encoding import fit_one_hot
-from tagflow.operators.sampling import DEFAULT_SEED, split_side
+from tagflow.operators.sampling import DEFAULT_SEED, calibrated_cut, split_side
 from tagflow.operators.tagging import slot_columns, tag_records
 from tagflow.plans.classify import accuracy, fit_naive_bayes
 from tagflow.plans.logistic import fit_logistic_stage
@@ -104,10 +104,11 @@ def run_recipe(
     seed: int = DEFAULT_SEED,
 ) -> RecipeResult:
     """Fit encoders on all rows and the model on the training side; predict the test side."""
+    cut = calibrated_cut(df, keys, test_share, seed)
     prepared = df.select(
         *[F.col(c) for c in dict.fromkeys([*carry, *keys])],
         label.cast("double").alias("label"),
-        split_side(keys, test_share, seed).alias("side"),
+        split_side(keys, test_share, seed, cut).alias("side"),
         *[f.expr.alias(f.name) for f in features],
     ).persist(StorageLevel.MEMORY_AND_DISK)
     full = [f.name for f in features if f.kind == "onehot"]
@@ -224,8 +225,9 @@ def run_attempt_recipe(
 
 def run_click_recipe(examples: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> RecipeResult:
     """Naive Bayes on the cleaned click log, split on ``line_no``."""
+    cut = calibrated_cut(examples, ["line_no"], test_share, seed)
     prepared = examples.select(
-        "line_no", "label", split_side(["line_no"], test_share, seed).alias("side"), "features"
+        "line_no", "label", split_side(["line_no"], test_share, seed, cut).alias("side"), "features"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.filter(F.col("side") == "train")
     model = PipelineModel(fit_naive_bayes(train))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.labels import binary_label
 from tagflow.operators.encoding import fit_one_hot
-from tagflow.operators.sampling import DEFAULT_SEED, split_side
+from tagflow.operators.sampling import DEFAULT_SEED, calibrated_cut, split_side
 from tagflow.operators.tagging import slot_columns, tag_records
 from tagflow.plans.classify import accuracy, fit_naive_bayes
 from tagflow.plans.logistic import fit_logistic_stage
@@ -70,7 +70,8 @@ def prepare_attempts(
     """Header rows dropped, tagged into slots, labelled and assigned a split side."""
     rows = drop_header_rows(attempts)
     label = binary_label("trans_stat") if label is None else label
-    labelled = rows.withColumn("label", label).withColumn("side", split_side(KEYS, test_share, seed))
+    cut = calibrated_cut(rows, KEYS, test_share, seed)
+    labelled = rows.withColumn("label", label).withColumn("side", split_side(KEYS, test_share, seed, cut))
     return tag_records(labelled, dictionary, spec, keep=[*keep, "label", "side"], with_slots=True)
 
 
@@ -116,7 +117,7 @@ def all_rows_with_predictions(attempts: DataFrame, dictionary: DataFrame, spec:
     """Every data row with its columns, ``tags`` and ``predict_label`` on test rows only (null elsewhere)."""
     rows = drop_header_rows(attempts)
     cols = list(rows.columns)
-    labelled = rows.withColumn("side", split_side(KEYS, test_share, seed))
+    labelled = rows.withColumn("side", split_side(KEYS, test_share, seed, calibrated_cut(rows, KEYS, test_share, seed)))
     tagged = tag_records(labelled, dictionary, spec, keep=[*cols, "side"], with_slots=True)
     scored = model.transform(tagged)
     ordered = [*KEYS, *[c for c in cols if c not in KEYS]]

@@ -90,3 +90,14 @@ def test_one_hot_drop_last_and_full(spark):
     assert [r[vecs[0]].toArray().tolist() for r in out] == [[1, 0, 0], [0, 0, 1], [0, 1, 0], [1, 0, 0], [1, 0, 0], [0, 1, 0]]
     unseen = spark.createDataFrame([(9, "zz"), (10, None)], df.schema)
     assert [r[vecs[0]].toArray().tolist() for r in PipelineModel(stages).transform(unseen).collect()] == [[0, 0, 0], [0, 0, 0]]
+
+
+def test_calibrated_split_hits_share_on_small_data(spark):
+    from tagflow.operators.sampling import train_test_split
+
+    df = spark.range(0, 300).select(F.col("id").cast("string").alias("k"))
+    a = train_test_split(df, ["k"], 0.2)
+    b = train_test_split(df.repartition(5), ["k"], 0.2)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    share = a.filter(F.col("side") == "test").count() / 300
+    assert abs(share - 0.2) <= 0.01

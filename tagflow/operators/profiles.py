@@ -72,31 +72,47 @@ def upsert_profiles(current: DataFrame, incoming: DataFrame, key: str = PROFILE_
     return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols], "versions")
 
 
+def number_within_groups(
+    rows: DataFrame, group_col: str, order_col: str, bucket_width: int = 4096, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``member_no`` (1.. in ``order_col`` order within ``group_col``) and ``group_size``.
+
+    A group can hold a large share of all rows, so the numbering never puts
+    one group in one task: rows are cut into (group, order bucket) pieces of
+    at most ``bucket_width`` order values, each piece is numbered on its own,
+    and the piece sizes (a small table) give every piece its offset in the
+    group.  ``order_col`` must be integral; equal values take consecutive
+    numbers ordered by the ``tie_break`` columns (in any order without them).
+    """
+    cut = rows.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    pieces = cut.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_piece_rows"))
+    by_group = Window.partitionBy(group_col)
+    offsets = pieces.select(
+        group_col,
+        "_bucket",
+        F.coalesce(F.sum("_piece_rows").over(by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_piece_rows").over(by_group).alias("group_size"),
+    )
+    local = F.row_number().over(Window.partitionBy(group_col, "_bucket").orderBy(order_col, *tie_break))
+    numbered = cut.withColumn("_local_no", local)
+    # Null is a group of its own, so the pieces are matched null-safely.
+    pieces_of = offsets.withColumnRenamed(group_col, "_group").withColumnRenamed("_bucket", "_piece")
+    on = F.col(group_col).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_piece"))
+    return numbered.join(pieces_of, on).select(
+        *[c for c in rows.columns],
+        (F.col("_offset") + F.col("_local_no")).cast("int").alias("member_no"),
+        F.col("group_size").cast("bigint").alias("group_size"),
+    )
+
+
 def group_by_suffix(profiles: DataFrame, n: int = 2, bucket_width: int = 4096) -> DataFrame:
     """``(suffix, id, member_no, group_size)``: profiles grouped by the last ``n``
-    characters of ``card_no`` and numbered by id within each group.
-
-    A suffix group can be very large, so the numbering never puts one group
-    in one task: rows are cut into (suffix, id bucket) pieces of at most
-    ``bucket_width`` ids, each piece is numbered on its own, and the piece
-    sizes (a small table) give every piece its offset in the group.
-    """
+    characters of ``card_no`` and numbered by id within each group
+    (see :func:`number_within_groups`)."""
     rows = profiles.filter(F.col("card_no").isNotNull() & (F.length("card_no") >= n)).select(
         F.right(F.col("card_no"), F.lit(n)).alias("suffix"), F.col("id")
-    ).withColumn("bucket", F.floor(F.col("id") / F.lit(bucket_width)))
-    pieces = rows.groupBy("suffix", "bucket").agg(F.count(F.lit(1)).alias("piece_rows"))
-    by_suffix = Window.partitionBy("suffix")
-    offsets = pieces.select(
-        "suffix",
-        "bucket",
-        F.coalesce(F.sum("piece_rows").over(by_suffix.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
-        F.sum("piece_rows").over(by_suffix).alias("group_size"),
-    )
-    local = F.row_number().over(Window.partitionBy("suffix", "bucket").orderBy("id"))
-    numbered = rows.withColumn("local_no", local)
-    return numbered.join(offsets, ["suffix", "bucket"]).select(
-        "suffix", "id", (F.col("offset") + F.col("local_no")).cast("int").alias("member_no"), F.col("group_size").cast("bigint")
     )
+    return number_within_groups(rows, "suffix", "id", bucket_width).select("suffix", "id", "member_no", "group_size")
 
 
 def age_groups(profiles: DataFrame) -> DataFrame:

@@ -273,3 +273,25 @@ def reply_code_consistency(attempts: DataFrame) -> DataFrame:
         F.when(known, expected).alias("expected_reply"),
         F.when(known, F.col("bank_trans_stat").eqNullSafe(expected)).alias("consistent"),
     )
+
+
+def success_by_attempt_order(attempts: DataFrame, bucket_width: int = 4096) -> DataFrame:
+    """Success rate by the order of an attempt among its customer's attempts.
+
+    Unique attempts with an integer row counter are numbered per customer
+    in counter order (``attempt_no`` 1, 2, ...); the report gives attempts,
+    successes and success rate per attempt number.  The numbering is
+    skew-safe (:func:`tagflow.operators.profiles.number_within_groups`): the
+    group contract's customer, with a tenth of all rows, is split across
+    tasks.
+    """
+    from tagflow.operators.profiles import number_within_groups
+
+    rows = unique_attempts(attempts, ["cust_no", "trans_stat"]).select(
+        "cust_no", ROW_ID, parse_long(ROW_ID).alias("counter"), status().alias("status")
+    ).filter(F.col("counter").isNotNull())
+    # Counters such as '0001' and '1' read equal; their text, then the status, orders them.
+    numbered = number_within_groups(rows, "cust_no", "counter", bucket_width, tie_break=[ROW_ID, "status"])
+    return numbered.groupBy(F.col("member_no").alias("attempt_no")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == 1).alias("successes")
+    ).withColumn("success_rate", F.col("successes") / F.col("attempts"))

@@ -62,6 +62,11 @@ def reply_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reply_code_consistency(inputs.attempts(spark, folder))
 
 
+def success_by_attempt_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Success rate of first, second, ... attempts of each customer."""
+    return reports.success_by_attempt_order(inputs.attempts(spark, folder))
+
+
 def validate_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows with the first rule they break."""
     _, quarantined = quality.validate_attempts(inputs.attempts(spark, folder))
@@ -234,3 +239,13 @@ SELECT status, bank_trans_stat, rows, CAST(CASE status {_EXPECTED} END AS VARCHA
             THEN bank_trans_stat IS NOT DISTINCT FROM (CASE status {_EXPECTED} END) END AS consistent
 FROM c
 """
+
+SUCCESS_BY_ATTEMPT_ORDER_SQL = f"""
+WITH u AS (
+  SELECT cust_no, mios_trans_code, {_sql.as_bigint('mios_trans_code')} AS counter, {_STATUS} AS status
+  FROM {_sql.UNIQUE_ATTEMPTS} WHERE {_sql.as_bigint('mios_trans_code')} IS NOT NULL),
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY cust_no ORDER BY counter, mios_trans_code COLLATE "C", status NULLS FIRST) AS INTEGER) AS attempt_no FROM u)
+SELECT attempt_no, count(*) AS attempts, count(*) FILTER (WHERE status = 1) AS successes,
+       count(*) FILTER (WHERE status = 1) / count(*) AS success_rate
+FROM n GROUP BY attempt_no
+"""

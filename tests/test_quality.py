@@ -105,3 +105,12 @@ def test_spread_leaves_split_inputs_alone(spark):
     spread_one = spread(one)
     assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
+
+
+def test_number_within_groups_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    rows = spark.createDataFrame([(g, i) for g in ("hot", "a", "b") for i in range(300 if g == "hot" else 7)], "g string, o bigint")
+    out = profiles.number_within_groups(rows, "g", "o", bucket_width=8)
+    want = rows.select("g", "o", F.row_number().over(Window.partitionBy("g").orderBy("o")).alias("n"))
+    assert sorted(tuple(r) for r in out.select("g", "o", "member_no").collect()) == sorted(tuple(r) for r in want.collect())

@@ -45,7 +45,7 @@ from tagflow.plans import model_jobs, recipes, tag_model
 from tagflow.session import get_session
 from tagflow.sources.clicks import click_examples
 from tagflow.sources.config import load_column_names, load_feature_spec, parse_fixed_tags, parse_tag_dictionary
-from tagflow.sources.lines import data_lines, name_fields, read_text_lines
+from tagflow.sources.lines import data_lines, name_fields, read_named, read_text_lines
 from tagflow.sources.sinks import tagged_lines, write_parquet, write_table, write_tag_dictionary
 from tagflow.sources.tables import drop_header_rows, spread
 from tagflow.streaming.delivery import run_until_caught_up, start_score_stream, start_tag_stream
@@ -119,7 +119,9 @@ def cmd_train(spark, a):
     result.model.write().overwrite().save(a.model)
     rows = tag_model.all_rows_with_predictions(data, dictionary, spec, result.model, test_share=a.test_share)
     write_table(rows, a.result, "csv")
-    report(job="train", algorithm=a.algorithm, model=a.model, result=a.result, **result.metrics())
+    metrics = result.metrics()
+    result.release()
+    report(job="train", algorithm=a.algorithm, model=a.model, result=a.result, **metrics)
 
 
 def cmd_score(spark, a):
@@ -140,8 +142,15 @@ def cmd_evaluate(spark, a):
 
 
 def cmd_convert(spark, a):
-    lines = spread(spark.read.parquet(a.lines))
     names = load_column_names(config_lines(spark, a.schema))
+    if not is_parquet(a.lines):
+        # Plain delimited files: every data line of the right width, named, as Parquet.
+        table = read_named(spark, a.lines, names, sep=a.sep)
+        write_parquet(table.filter(F.col("field_count") == len(names)).drop("field_count"), a.out, source_paths=[a.lines])
+        write_parquet(table.filter(F.col("field_count") != len(names)).select("field_count"), a.rejects, source_paths=[a.lines])
+        report(job="convert", output=a.out, rejects=a.rejects)
+        return
+    lines = spread(spark.read.parquet(a.lines))
     table, rejects = quality.convert_batch_lines(lines, names)
     write_parquet(table, a.out, source_paths=[a.lines])
     write_parquet(rejects, a.rejects, source_paths=[a.lines])
@@ -262,6 +271,8 @@ def parser() -> argparse.ArgumentParser:
         if name == "recipe":
             s.add_argument("--spec", default=None)
             s.add_argument("--dictionary", default=None)
+        if name == "convert":
+            s.add_argument("--sep", default="\t", help="field separator of delimited input")
         if name in ("segment", "cluster-clicks"):
             s.add_argument("--k", type=int, default=3 if name == "segment" else 10)
     return p

@@ -46,6 +46,10 @@ class TrainResult:
     predictions: DataFrame
     prepared: DataFrame
 
+    def release(self) -> None:
+        """Drop the persisted training rows once the outputs are written."""
+        self.prepared.unpersist()
+
     def metrics(self) -> dict:
         """Test accuracy and row counts (one aggregation)."""
         acc = accuracy(self.predictions).first()

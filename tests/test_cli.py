@@ -58,3 +58,16 @@ def test_recipe_segment_and_click_clusters(spark, sf001, capsys):
     assert len(seg["centres"]) <= 3 and seg["cost"] <= seg["single_cluster_cost"] + 1e-9
     clk = run(capsys, "cluster-clicks", "--lines", t("web_click_lines"), "--out", f"{out}/clk")
     assert 1 <= len(clk["centres"]) <= 10
+
+
+def test_convert_delimited_text(spark, capsys):
+    base = tempfile.mkdtemp(prefix="cli-text-")
+    src = os.path.join(base, "in.txt")
+    schema = os.path.join(base, "schema.txt")
+    with open(src, "w", newline="") as f:
+        f.write("MIOS_TRANS_CODE\tB\tC\r\n1\tx\t\r\n2\ty\r\n")
+    with open(schema, "w") as f:
+        f.write("MIOS_TRANS_CODE,B\n,C\n")
+    run(capsys, "convert", "--lines", src, "--schema", schema, "--out", f"{base}/out", "--rejects", f"{base}/rej")
+    assert [tuple(r) for r in spark.read.parquet(f"{base}/out").collect()] == [("1", "x", "")]
+    assert [r.field_count for r in spark.read.parquet(f"{base}/rej").collect()] == [2]

@@ -7,11 +7,14 @@ A *rule* says how one column is compared with the tags of one parent:
 * ``integer``: both sides read as integers are equal ('01' matches '1');
 * ``range``:   the tag value is ``lo-hi`` and ``lo <= int(cell) < hi``.
 
-Equality rules become left broadcast hash joins against a lookup of one row
-per tag value (the parent's tags, at most one code block).  Range rules
-become a literal array of bands filtered per row.  Both keep the fact table
-where it is: tagging adds no shuffle, however the rows are distributed, and a
-hot value costs one hash probe like any other.
+The dictionary is read once (one small job, capped at
+``MAX_BROADCAST_TAGS`` rows).  An equality rule over a parent with few values
+becomes a constant map looked up in generated code; a larger parent becomes a
+left broadcast hash join against one row per tag value; a dictionary past the
+cap stays distributed and takes an ordinary join.  Range rules become one
+CASE arm per band.  Up to the cap the fact table stays where it is: tagging
+adds no shuffle however the rows are distributed, and a hot value costs one
+lookup like any other.
 
 Each rule yields an ``array<struct<id, tag_code, parent_tag_code>>`` sorted
 by dictionary id; a row's tags are all rules' matches in id order.
@@ -20,7 +23,6 @@ by dictionary id; a row's tags are all rules' matches in id order.
 from __future__ import annotations
 
 import json
-
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -146,8 +148,9 @@ class DictionaryRows:
         """The rule's lookup as a constant map, or ``None`` past ``MAX_INLINE_KEYS`` keys.
 
         The map is written as one JSON literal read by ``from_json``, which
-        the optimizer folds into a constant; integer keys are their decimal
-        text (see :func:`_map_probe`).
+        the optimizer folds into a constant.  Keys are text: integer keys
+        are their decimal form, and the probe casts the cell's key the same
+        way.
         """
         key_of = (lambda r: r.int_value) if rule.mode == "integer" else (lambda r: r.tag_value)
         groups: dict = {}

@@ -59,6 +59,18 @@ def train_tag_lr(spark: SparkSession, folder: str) -> DataFrame:
     return train_and_save(spark, folder, "logistic").predictions
 
 
+def hold_out_predictions(spark: SparkSession, folder: str, algorithm: str = "naive_bayes") -> DataFrame:
+    """The saved model's predictions on the test side of the split (as training reports them).
+
+    The split is a deterministic function of the data, so these are the
+    rows and predictions the training job returned, without refitting.
+    """
+    model = saved_tag_model(spark, folder, algorithm)
+    prepared = tag_model.prepare_attempts(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder))
+    test = prepared.filter(F.col("side") == "test")
+    return model.transform(test).select(tag_model.ROW_ID, *KEYS, "label", "prediction")
+
+
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """New delivery lines scored with the saved tag model."""
     model = saved_tag_model(spark, folder)
@@ -90,7 +102,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Attempt rows left-joined to the hold-out predictions on the two-column key."""
-    preds = train_tag_classifier(spark, folder)
+    preds = hold_out_predictions(spark, folder)
     rows = inputs.attempt_rows(spark, folder).select("mios_trans_code", *KEYS)
     return selection.attach_predictions(rows, preds, KEYS).select("mios_trans_code", *KEYS, "predict_label")
 

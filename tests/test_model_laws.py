@@ -106,3 +106,9 @@ def test_batch_score_summary_counts_lines(spark, sf01):
     data = lines.filter(~F.col("line").contains("MIOS_TRANS_CODE") & (F.regexp_replace("line", "\r$", "") != "")).count()
     assert sum(r.data_lines for r in out) == data
     assert all(r.predicted_failures <= r.scored <= r.data_lines for r in out)
+
+
+def test_saved_model_reproduces_training_predictions(spark, sf01):
+    trained = model_jobs.train_tag_classifier(spark, sf01)
+    again = model_jobs.hold_out_predictions(spark, sf01)
+    assert sorted(map(tuple, trained.collect())) == sorted(map(tuple, again.collect()))

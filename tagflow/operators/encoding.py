@@ -13,10 +13,14 @@ forms agree.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,10 +99,10 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
 
     One aggregation over ``df`` counts every column's values (the
     :func:`string_index` table, partial-aggregated per partition); only the
-    vocabularies reach the driver.  Each column's index is built from its
-    labels with ``handleInvalid='keep'``, so the dropped / unseen category is
-    the extra last index, which the encoder drops; the encoder reads its
-    sizes from the index metadata and needs no further pass.
+    vocabularies reach the driver.  One :class:`CategoryIndexer` maps every
+    column's labels to indexes, the dropped / unseen category being the extra
+    last index, which the encoder drops; the encoder reads its sizes from the
+    index metadata and needs no further pass.
     """
     if not columns:
         return [], []
@@ -121,16 +125,43 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
         labels.append(labs)
     if not kept:
         return [], []
-    # One index model per column: a multi-column model built from labels
-    # pads vocabularies of unequal length, which corrupts the metadata.
-    indexers = [
-        StringIndexerModel.from_labels(labs, inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
-        for c, labs in zip(kept, labels)
-    ]
-    schema_only = df.limit(0)
-    for ix in indexers:
-        schema_only = ix.transform(schema_only)
+    indexer = CategoryIndexer(inputCols=kept, outputCols=[f"{c}__idx" for c in kept], labels=labels)
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in kept], outputCols=[f"{c}{suffix}" for c in kept], dropLast=True
-    ).fit(schema_only)
-    return [*indexers, encoder], [f"{c}{suffix}" for c in kept]
+    ).fit(indexer.transform(df.limit(0)))
+    return [indexer, encoder], [f"{c}{suffix}" for c in kept]
+
+
+class CategoryIndexer(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Index categories by fixed vocabularies: label i gives i, anything else len(labels).
+
+    One stage for every column, saved as parameters only.  Each column's
+    vocabulary becomes a constant map looked up in generated code; the
+    output carries nominal metadata (the labels plus an "unknown" value), so
+    a following ``OneHotEncoder`` with ``dropLast=True`` knows its width
+    without reading data and encodes unknown values as zeros.
+    """
+
+    labels = Param(Params._dummy(), "labels", "JSON list of label lists, one per input column", typeConverter=TypeConverters.toString)
+
+    def __init__(self, inputCols: list[str] | None = None, outputCols: list[str] | None = None, labels: list[list[str]] | None = None):
+        super().__init__()
+        self._setDefault(labels="[]")
+        if inputCols is not None:
+            self._set(inputCols=list(inputCols))
+        if outputCols is not None:
+            self._set(outputCols=list(outputCols))
+        if labels is not None:
+            self._set(labels=json.dumps([list(map(str, labs)) for labs in labels]))
+
+    def getLabels(self) -> list[list[str]]:
+        return json.loads(self.getOrDefault(self.labels))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cols = []
+        for c, out, labs in zip(self.getInputCols(), self.getOutputCols(), self.getLabels()):
+            lookup = F.from_json(F.lit(json.dumps({v: i for i, v in enumerate(labs)})), "map<string,int>")
+            index = F.coalesce(F.try_element_at(lookup, F.col(c).cast("string")), F.lit(len(labs))).cast("double")
+            meta = {"ml_attr": {"type": "nominal", "name": out, "vals": [*labs, "__unknown"]}}
+            cols.append(index.alias(out, metadata=meta))
+        return dataset.select("*", *cols)

@@ -17,7 +17,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -29,6 +29,9 @@ from tagflow.functions.text import java_trim
 
 # Widest one-hot block: a column with more distinct values is not a category.
 MAX_CATEGORIES = 100_000
+# Widest vocabulary indexed through a constant map (a short generated scan);
+# wider ones use hash lookups.
+MAX_INLINE_VOCABULARY = 1_024
 
 # Insurance types in the order of their one-hot positions.
 INSURANCE_TYPES = ("health", "motor", "travel", "accident", "household")
@@ -125,11 +128,22 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
         labels.append(labs)
     if not kept:
         return [], []
-    indexer = CategoryIndexer(inputCols=kept, outputCols=[f"{c}__idx" for c in kept], labels=labels)
+    if max(len(labs) for labs in labels) <= MAX_INLINE_VOCABULARY:
+        indexers = [CategoryIndexer(inputCols=kept, outputCols=[f"{c}__idx" for c in kept], labels=labels)]
+    else:
+        # Wide vocabularies: hash lookups, one index model per column (a
+        # multi-column model built from labels pads unequal vocabularies).
+        indexers = [
+            StringIndexerModel.from_labels(labs, inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
+            for c, labs in zip(kept, labels)
+        ]
+    schema_only = df.limit(0)
+    for ix in indexers:
+        schema_only = ix.transform(schema_only)
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in kept], outputCols=[f"{c}{suffix}" for c in kept], dropLast=True
-    ).fit(indexer.transform(df.limit(0)))
-    return [indexer, encoder], [f"{c}{suffix}" for c in kept]
+    ).fit(schema_only)
+    return [*indexers, encoder], [f"{c}{suffix}" for c in kept]
 
 
 class CategoryIndexer(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):

@@ -112,3 +112,19 @@ def test_wide_vocabularies_use_hash_indexing(spark, monkeypatch):
     assert type(stages[0]).__name__ == "StringIndexerModel"
     out = PipelineModel(stages).transform(df).orderBy("id").collect()
     assert [r[vecs[0]].toArray().tolist() for r in out] == [[1, 0], [0, 0], [0, 1], [1, 0], [1, 0], [0, 1]]
+
+
+def test_category_indexer_tricky_labels_round_trip(spark, tmp_path):
+    from tagflow.operators.encoding import CategoryIndexer
+
+    # Made-up category values with quotes, backslashes, tabs, CR and wide spaces.
+    labels = ['=a"b', "=c\\d", "=\te\r", "=全　角", "="]
+    df = spark.createDataFrame([(v,) for v in labels + ["=unseen", None]], "c string")
+    ix = CategoryIndexer(inputCols=["c"], outputCols=["i"], labels=[labels])
+    path = str(tmp_path / "ix")
+    PipelineModel([ix]).write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    got = [r.i for r in loaded.transform(df).collect()]
+    assert got == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 5.0]
+    meta = loaded.transform(df).schema["i"].metadata["ml_attr"]
+    assert meta["vals"] == [*labels, "__unknown"]

@@ -188,7 +188,7 @@ def cmd_stream_tags(spark, a):
 
 def cmd_recipe(spark, a):
     data = attempt_table(spark, a.data, a.schema)
-    needs_tags = recipes.recipe(a.name, [] if a.spec is None else load_feature_spec(config_lines(spark, a.spec))).needs_tags
+    needs_tags = a.name in recipes.TAG_RECIPES
     spec = load_feature_spec(config_lines(spark, a.spec)) if needs_tags else None
     dictionary = parse_tag_dictionary(config_lines(spark, a.dictionary)) if needs_tags else None
     result = recipes.run_attempt_recipe(a.name, data, dictionary, spec)

@@ -109,7 +109,7 @@ def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _recipe(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        needs_tags = recipes.recipe(name, inputs.spec(spark, folder)).needs_tags
+        needs_tags = name in recipes.TAG_RECIPES
         dictionary = inputs.dictionary(spark, folder) if needs_tags else None
         spec = inputs.spec(spark, folder) if needs_tags else None
         return recipes.run_attempt_recipe(name, inputs.attempts(spark, folder), dictionary, spec).predictions

@@ -204,6 +204,8 @@ def recipe(name: str, spec: Sequence[SpecLine] | None = None) -> Recipe:
 
 
 RECIPES = ("profile_nb", "profile_lr", "transaction_nb", "profile_tags_nb", "onehot_tags_nb", "raw_tags_nb")
+# Recipes whose features include tag slots (they need a dictionary and a spec).
+TAG_RECIPES = ("profile_tags_nb", "onehot_tags_nb", "raw_tags_nb")
 
 
 def run_attempt_recipe(

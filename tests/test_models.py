@@ -128,3 +128,11 @@ def test_category_indexer_tricky_labels_round_trip(spark, tmp_path):
     assert got == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 5.0]
     meta = loaded.transform(df).schema["i"].metadata["ml_attr"]
     assert meta["vals"] == [*labels, "__unknown"]
+
+
+def test_tag_recipe_list_matches_recipes(spark):
+    from tagflow.plans import recipes
+    from tagflow.sources.config import SpecLine
+
+    spec = [SpecLine(1, 41, "USER_AGE", 111000, "age"), SpecLine(2, 42, "USER_SEX", 112000, "sex")]
+    assert [n for n in recipes.RECIPES if recipes.recipe(n, spec).needs_tags] == list(recipes.TAG_RECIPES)

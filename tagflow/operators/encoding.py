@@ -137,7 +137,7 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
             StringIndexerModel.from_labels(labs, inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
             for c, labs in zip(kept, labels)
         ]
-    schema_only = df.limit(0)
+    schema_only = df.sparkSession.createDataFrame([], df.schema)
     for ix in indexers:
         schema_only = ix.transform(schema_only)
     encoder = OneHotEncoder(

@@ -93,9 +93,10 @@ def enrich_attempts_with_profiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile export merged into one current record per customer id."""
+    """The profile export merged into an empty master: one current record per customer id."""
     people = inputs.profiles(spark, folder)
-    return prof.upsert_profiles(people.limit(0), people)
+    empty_master = spark.createDataFrame([], people.schema)
+    return prof.upsert_profiles(empty_master, people)
 
 
 def group_by_suffix(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,3 +24,14 @@ def test_restart_from_checkpoint_is_exactly_once(spark, sf001):
         run_until_caught_up(query, 300)
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("line_id", "field_count", "tags").collect())
     assert got == expected
+
+
+def test_streams_equal_their_batch_jobs(spark, sf001):
+    from tagflow.plans import file_jobs, model_jobs, tagging_jobs
+
+    streamed = sorted(tuple(r) for r in file_jobs.tag_stream(spark, sf001).collect())
+    batch = sorted(tuple(r) for r in tagging_jobs.tag_batch_lines(spark, sf001).collect())
+    assert streamed == batch
+    scored_stream = sorted(tuple(r) for r in file_jobs.score_stream(spark, sf001).collect())
+    scored_batch = sorted(tuple(r) for r in model_jobs.score_batch(spark, sf001).collect())
+    assert scored_stream == scored_batch

@@ -242,7 +242,9 @@ def update_tag_dictionary(
     keep = existing.select(*[F.col(c) for c in ("id", "tag_code", "tag_value", "tag_name", "parent_tag_code", "parent_tag_name", "tag_desc")])
     present = keep.select("parent_tag_code", F.col("tag_value").alias("value")).distinct()
     candidates = spec_values(df, spec).persist(StorageLevel.MEMORY_AND_DISK).join(lines, "seq")
-    new = candidates.join(F.broadcast(present), ["parent_tag_code", "value"], "left_anti")
+    # The stored dictionary is not size-checked here; Spark's size-based join
+    # selection broadcasts it when small and joins by shuffle otherwise.
+    new = candidates.join(present, ["parent_tag_code", "value"], "left_anti")
     base = keep.groupBy("parent_tag_code").agg(F.max("tag_code").alias("base"))
     # Check every block before numbering, so the numbering windows below
     # only ever see at most one block of new values per parent.
@@ -258,7 +260,7 @@ def update_tag_dictionary(
         raise ValueError(f"tag code block overflow: {detail}")
     rank = F.row_number().over(Window.partitionBy("parent_tag_code").orderBy("value"))
     coded = (
-        new.join(F.broadcast(base), "parent_tag_code", "left")
+        new.join(base, "parent_tag_code", "left")
         .withColumn("raw_code", F.coalesce("base", "parent_tag_code") + rank)
         .withColumn(
             "tag_code",

@@ -152,7 +152,9 @@ def tag_success_rates(attempts: DataFrame, dictionary: DataFrame, spec: Sequence
     tags = dictionary.groupBy("tag_code").agg(
         F.min_by("parent_tag_code", "id").alias("parent_tag_code"), F.min_by("tag_value", "id").alias("tag_value")
     )
-    return counts.join(F.broadcast(tags), "tag_code").select(
+    # The dictionary side is small in practice, but its size is not checked
+    # here, so Spark's size-based join selection decides on broadcasting.
+    return counts.join(tags, "tag_code").select(
         "tag_code", "parent_tag_code", "tag_value", "rows", "successes", (F.col("successes") / F.col("rows")).alias("success_rate")
     )
 

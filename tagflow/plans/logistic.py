@@ -22,6 +22,7 @@ import math
 from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
 from pyspark.ml.stat import Summarizer
@@ -80,10 +81,14 @@ def fit_logistic(
         w = [0.0] * d
         if n == 0 or d == 0:
             return w, 0
+        # Summarizer skips zero-weight rows and fails when a side has none
+        # (all errors of one sign).  Two zero vectors, weighted +1 and -1,
+        # keep both sides non-empty and add nothing to the sums.
+        guard = train.sparkSession.createDataFrame([(Vectors.sparse(d, [], []), 1.0), (Vectors.sparse(d, [], []), -1.0)], ["v", "e"])
         steps = 0
         for t in range(1, iterations + 1):
             err = (F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(F.col("x"), w))) - F.col("y")).alias("e")
-            scored = data.select("v", err)
+            scored = data.select("v", err).unionByName(guard)
             sums = scored.select(
                 Summarizer.metrics("sum").summary(F.col("v"), F.greatest(F.col("e"), F.lit(0.0))).alias("pos"),
                 Summarizer.metrics("sum").summary(F.col("v"), F.greatest(-F.col("e"), F.lit(0.0))).alias("neg"),

@@ -136,3 +136,15 @@ def test_tag_recipe_list_matches_recipes(spark):
 
     spec = [SpecLine(1, 41, "USER_AGE", 111000, "age"), SpecLine(2, 42, "USER_SEX", 112000, "sex")]
     assert [n for n in recipes.RECIPES if recipes.recipe(n, spec).needs_tags] == list(recipes.TAG_RECIPES)
+
+
+def test_logistic_on_no_rows(spark):
+    empty = small(spark).limit(0)
+    w, steps = fit_logistic(empty.withColumn("y", F.lit(1.0)), "features", "y")
+    assert steps == 0 and all(v == 0.0 for v in w)
+
+
+def test_logistic_single_class(spark):
+    one = small(spark).withColumn("y", F.lit(1.0))
+    w, steps = fit_logistic(one, "features", "y")
+    assert steps >= 1 and all(v > 0 for v in w)

@@ -55,20 +55,18 @@ def single_cluster_cost(df: DataFrame, features_col: str = "features") -> float:
     return total_cost(df.withColumn("_all", F.lit(0)), "_all", features_col)
 
 
-def column_stats(df: DataFrame, features_col: str = "features") -> DataFrame:
-    """Per vector position: mean, sample variance (null when n < 2) and non-zero count."""
-    s = df.agg(Summarizer.metrics("mean", "variance", "numNonZeros", "count").summary(F.col(features_col)).alias("s"))
-    arrays = s.select(
-        vector_to_array(F.col("s.mean")).alias("mean"),
-        vector_to_array(F.col("s.variance")).alias("variance"),
-        vector_to_array(F.col("s.numNonZeros")).alias("nonzeros"),
-        F.col("s.count").alias("n"),
-    )
-    return arrays.select(F.posexplode(F.arrays_zip("mean", "variance", "nonzeros")).alias("position", "z"), "n").select(
-        F.col("position").cast("int").alias("position"),
-        F.col("z.mean").alias("mean"),
-        F.when(F.col("n") >= 2, F.col("z.variance")).alias("variance"),
-        F.col("z.nonzeros").cast("bigint").alias("nonzeros"),
+def column_stats(df: DataFrame, values_col: str = "x") -> DataFrame:
+    """Per array position: mean, sample variance (null when n < 2) and non-zero count.
+
+    Positions are exploded and aggregated by position with map-side partial
+    aggregation (one row per position per partition is shuffled); an empty
+    input gives an empty result.
+    """
+    cells = df.select(F.posexplode(F.col(values_col)).alias("position", "v"))
+    return cells.groupBy(F.col("position").cast("int").alias("position")).agg(
+        F.avg("v").alias("mean"),
+        F.var_samp("v").alias("variance"),
+        F.count_if(F.col("v") != 0).alias("nonzeros"),
     )
 
 

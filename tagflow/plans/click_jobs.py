@@ -29,7 +29,7 @@ def scale_elementwise(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return cluster.column_stats(examples(spark, folder))
+    return cluster.column_stats(examples(spark, folder), "x")
 
 
 def _nb_model(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:

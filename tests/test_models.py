@@ -148,3 +148,12 @@ def test_logistic_single_class(spark):
     one = small(spark).withColumn("y", F.lit(1.0))
     w, steps = fit_logistic(one, "features", "y")
     assert steps >= 1 and all(v > 0 for v in w)
+
+
+def test_column_stats_empty_and_single(spark):
+    from tagflow.operators.cluster import column_stats
+
+    empty = spark.createDataFrame([], "x array<double>")
+    assert column_stats(empty).count() == 0
+    one = spark.createDataFrame([([1.0, 0.0],)], "x array<double>")
+    assert sorted(tuple(r) for r in column_stats(one).collect()) == [(0, 1.0, None, 1), (1, 0.0, None, 0)]

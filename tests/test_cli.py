@@ -64,6 +64,7 @@ def test_convert_delimited_text(spark, capsys):
     base = tempfile.mkdtemp(prefix="cli-text-")
     src = os.path.join(base, "in.txt")
     schema = os.path.join(base, "schema.txt")
+    # A made-up three-column delivery file: header, one good line, one short line.
     with open(src, "w", newline="") as f:
         f.write("MIOS_TRANS_CODE\tB\tC\r\n1\tx\t\r\n2\ty\r\n")
     with open(schema, "w") as f:

@@ -25,6 +25,7 @@ def test_attach_predictions_keeps_and_multiplies(spark):
 
 def test_read_delimited_and_named(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="text-test-"), "f.txt")
+    # A made-up delivery file: header, short line, a line holding the marker mid-text, blank, long line.
     with open(path, "w", newline="") as f:
         f.write("A\tB\tC\r\n1\t\t\r\nMID A B\r\n\r\n1\t2\t3\t4\r\n")
     d = read_delimited(spark, path).collect()

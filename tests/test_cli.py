@@ -72,3 +72,26 @@ def test_convert_delimited_text(spark, capsys):
     run(capsys, "convert", "--lines", src, "--schema", schema, "--out", f"{base}/out", "--rejects", f"{base}/rej")
     assert [tuple(r) for r in spark.read.parquet(f"{base}/out").collect()] == [("1", "x", "")]
     assert [r.field_count for r in spark.read.parquet(f"{base}/rej").collect()] == [2]
+
+
+def test_quality_and_line_commands(spark, sf001, capsys):
+    def t(name):
+        return os.path.join(sf001, f"{name}.parquet")
+
+    out = tempfile.mkdtemp(prefix="cli-test-")
+    run(capsys, "update-dictionary", "--data", t("debit_attempts"), "--spec", t("feature_spec"), "--dictionary", t("tag_dictionary_prev"), "--out", f"{out}/dict2")
+    assert spark.read.text(f"{out}/dict2").count() >= 28
+    run(capsys, "tag-lines", "--lines", t("debit_batch_lines"), "--spec", t("feature_spec"), "--dictionary", t("tag_dictionary_prev"), "--out", f"{out}/lines", "--rejects", f"{out}/rej")
+    assert spark.read.parquet(f"{out}/rej").filter("field_count = 53").count() == 0
+    run(capsys, "validate", "--data", t("debit_attempts"), "--out", f"{out}/ok", "--quarantine", f"{out}/bad")
+    total = spark.read.parquet(t("debit_attempts")).count()
+    assert spark.read.parquet(f"{out}/ok").count() + spark.read.parquet(f"{out}/bad").count() == total
+    run(capsys, "dedupe", "--data", t("debit_attempts"), "--out", f"{out}/dedup")
+    d = spark.read.parquet(f"{out}/dedup")
+    assert d.count() == d.select("trans_code", "trans_bat_no").distinct().count()
+    run(capsys, "audit", "--lines", t("debit_batch_lines"), "--out", f"{out}/audit", "--quarantine", f"{out}/q")
+    assert spark.read.parquet(f"{out}/audit").count() >= 1
+    inbox = f"{out}/inbox"
+    spark.read.parquet(t("debit_batch_lines")).write.parquet(inbox)
+    run(capsys, "stream-tags", "--inbox", inbox, "--spec", t("feature_spec"), "--dictionary", t("tag_dictionary_prev"), "--out", f"{out}/st", "--checkpoint", f"{out}/ck")
+    assert spark.read.parquet(f"{out}/st").count() > 0

@@ -51,3 +51,19 @@ def test_split_survives_repartitioning(spark, keys, parts):
     one = sorted(tuple(r) for r in df.select("a", "b", split_side(["a", "b"], 0.2)).collect())
     many = sorted(tuple(r) for r in df.repartition(parts).select("a", "b", split_side(["a", "b"], 0.2)).collect())
     assert one == many
+
+
+def test_codes_and_tags_survive_repartitioning(spark, sf001):
+    from tagflow.operators.dictionary import assign_tag_codes
+    from tagflow.operators.tagging import tag_records
+    from tagflow.plans import inputs
+
+    rows = inputs.attempt_rows(spark, sf001)
+    spec, dictionary = inputs.spec(spark, sf001), inputs.dictionary(spark, sf001)
+    codes = sorted(tuple(r) for r in assign_tag_codes(rows, spec).collect())
+    again = sorted(tuple(r) for r in assign_tag_codes(rows.repartition(7), spec).collect())
+    assert codes == again
+    tagged = tag_records(rows, dictionary, spec, keep=["mios_trans_code"])
+    shuffled = tag_records(rows.repartition(5), dictionary, spec, keep=["mios_trans_code"])
+    assert tagged.count() == rows.count()
+    assert sorted(map(tuple, tagged.collect())) == sorted(map(tuple, shuffled.collect()))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.llm.decontamination import find_passages
+from tagflow.llm.html_text import extract_text, train_labeller
 from tagflow.llm.line_dedup import dedup_lines
 from tagflow.llm.near_duplicates import near_duplicates
+from tagflow.llm.packing import pack_documents
 from tagflow.llm.quality import judge_quality
 from tagflow.llm.secrets import scan_secrets, secret_digest
 from tagflow.llm.sharding import shard_documents
+from tagflow.llm.toxicity import TOXIC_FROM, ToxicityModel, toxicity, train_toxicity
 from tagflow.llm.url_filter import filter_urls
 from tagflow.sources.tables import load_table
 
@@ -23,6 +29,21 @@ URL_RULES = (
 )
 
 
+def tokenizer_file() -> str:
+    """The vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def held_out() -> Column:
+    """A quarter of all documents, by a checksum of their id, never serves for training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model trained on the labelled documents that are not held out."""
+    return train_toxicity(docs, load_table(spark, folder, "labels").filter(~held_out()))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return judge_quality(load_table(spark, folder, "documents")).drop("clean_text")
@@ -55,3 +76,26 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
     return near_duplicates(load_table(spark, folder, "documents"), words=4)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    return pack_documents(load_table(spark, folder, "documents"), tokenizer_file())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages that documents hold."""
+    return find_passages(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the held-out quarter's labels."""
+    docs = load_table(spark, folder, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(F.col("text"), toxicity_model(docs, spark, folder)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = load_table(spark, folder, "pages")
+    return extract_text(pages, train_labeller(pages)).select("page_id", "url", "text", "n_chars")

@@ -78,7 +78,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN
     A line whose key has at least ``min_chars`` characters and occurs in at
     least ``min_docs`` documents stays only in the largest ``doc_id`` that holds
     it (there as often as it occurs).  Other lines stay in order.  All columns
-    are kept; ``text`` is replaced.
+    are kept; ``text`` and columns with the names of the counts are replaced.
 
     A null or empty text is one empty line.  Rows that share an id count as one
     document.  Rows with a null id count for no line and lose none.
@@ -101,13 +101,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN
     else:
         drops = lines.groupBy("doc_id", "text_hash").agg(F.collect_list("pos").alias("drops")).limit(0)
 
-    others = [c for c in docs.columns if c != "text"]
-    marked = docs.withColumn("text_hash", F.xxhash64(text)).join(drops, ["doc_id", "text_hash"], "left")
-    split = marked.select(*others, F.split(text, "\n", -1).alias("lines"), F.coalesce("drops", F.array().cast("array<int>")).alias("drops"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drops")
-    kept = F.when(F.size("drops") > 0, F.transform(stay, lambda i: F.get("lines", i))).otherwise(F.col("lines"))
+    # Working columns carry a leading underscore, so that columns of the documents stay apart.
+    drops = drops.select(F.col("doc_id"), F.col("text_hash").alias("_hash"), F.col("drops").alias("_drops"))
+    marked = docs.withColumn("_hash", F.xxhash64(text)).join(drops, ["doc_id", "_hash"], "left")
+    split = marked.withColumns({"_lines": F.split(text, "\n", -1), "_drops": F.coalesce("_drops", F.array().cast("array<int>"))})
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drops")
+    kept = F.when(F.size("_drops") > 0, F.transform(stay, lambda i: F.get("_lines", i))).otherwise(F.col("_lines"))
     return split.select(
-        *[F.array_join(kept, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("drops").cast("long").alias("n_dropped"),
+        *[F.array_join(kept, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.size("_lines").cast("long").alias("n_lines"),
+        F.size("_drops").cast("long").alias("n_dropped"),
     )

@@ -33,7 +33,7 @@ PERCENT = 80
 # 32 bands of 5 values from 80 hash functions.  Two sets with a similarity of 0.8
 # share no band with a chance of 3 in a million, at 0.3 they share one with 7 %.
 BANDS, ROWS = 32, 5
-PIVOTS = 8  # further pivots per bucket and turn
+PIVOTS = 256  # further pivots per bucket and turn; more of them mean fewer turns and more pairs at once
 
 SIGNATURE = "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>"
 
@@ -188,3 +188,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Of rows that repeat an id one stays.  Rows with a null id all stay.
+    """
+    copies = near_duplicates(docs, words, percent).filter("not kept and doc_id is not null").select("doc_id").distinct()
+    lone = "_row_without_id"
+    left = docs.join(copies, "doc_id", "left_anti").withColumn(lone, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return left.dropDuplicates(["doc_id", lone]).select(docs.columns)

@@ -3,9 +3,10 @@
 Documents that share a group are linked.  Starting from an even spread, every
 document looks at the shards of its group and asks to move where most of the
 group is; a move is granted while the target shard has room under its quota.
-After a few such passes most groups sit in one shard and few links are cut.
+After a few such passes most groups sit in one shard and sizes are still about
+even.  The last pass gathers the groups that remain divided.
 
-A last step makes the sizes exact: documents are sorted by shard and group,
+A final step makes the sizes exact: documents are sorted by shard and group,
 numbered, and the sequence is cut at the quotas, so row counts differ by one
 at most and only the groups at a cut are divided.  The largest group can exceed
 a shard; it then fills neighbouring shards.
@@ -43,8 +44,8 @@ def _granted(requests: list, shards: int, total: int) -> list[float]:
     return [min(1.0, max(0.0, quota - load[s] + leaving[s]) / coming[s]) if coming[s] else 0.0 for s in range(shards)]
 
 
-def _move_to_neighbours(state: DataFrame, shards: int, turn: int) -> DataFrame:
-    """One pass: each document asks for the shard of most of its group; quotas decide."""
+def _move_to_neighbours(state: DataFrame, shards: int, turn: int, last: bool) -> DataFrame:
+    """One pass: each document asks for the shard of most of its group; quotas decide, but for the last pass."""
     homes = (
         state.groupBy("group", "shard")
         .agg(F.count("*").alias("n"))
@@ -54,6 +55,8 @@ def _move_to_neighbours(state: DataFrame, shards: int, turn: int) -> DataFrame:
         .select("group", (-F.col("most.minus")).alias("home"))
     )
     asked = state.join(homes, "group", "left").withColumn("wanted", F.coalesce("home", "shard")).drop("home")
+    if last:
+        return asked.withColumn("shard", F.col("wanted")).drop("wanted")
     asked = stage_table(asked, "shard_moves")
     requests = asked.groupBy("shard", "wanted").agg(F.count("*").alias("n")).collect()
     granted = F.array(*[F.lit(x) for x in _granted(requests, shards, sum(r["n"] for r in requests))])
@@ -90,7 +93,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, passes: int = PASSES) ->
     )
     state = stage_table(state, "shard_state")
     for turn in range(passes):
-        state = _move_to_neighbours(state, shards, turn)
+        state = _move_to_neighbours(state, shards, turn, last=turn == passes - 1)
     ranked = number_rows(state, ["shard", "group", "doc_id"], "shard_order")
     total = ranked.count()
     small, larger = divmod(total, shards)  # the first `larger` shards take one row more

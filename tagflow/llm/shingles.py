@@ -44,11 +44,8 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin in them."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, U64), np.zeros(len(offsets), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; no word crosses from one text into the next."""
     inside = ~_SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -57,11 +54,21 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     first[heads] = inside[heads]
     last[tails] = inside[tails]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _Powers.upto(n)
-    sums = np.zeros(n + 1, U64)
-    np.cumsum((_LOWER[data].astype(U64) + U64(1)) * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, A-Z counting as lower case."""
+    up, down = _Powers.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum((_LOWER[data].astype(U64) + U64(1)) * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin in them."""
+    starts, ends = word_spans(data, offsets)
+    return hash_words(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:

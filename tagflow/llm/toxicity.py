@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.shingles import U64, mix, text_slices, word_hashes
+from tagflow.llm.shingles import U64, hash_words, mix, text_slices, word_spans
 
 WINDOW, STRIDE = 32, 16
 STATES = 8  # per direction
@@ -46,20 +46,14 @@ class Words:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         data = _LETTERS[data]
-        hashes, self.bounds = word_hashes(data, offsets)
-        distinct, first, self.of = np.unique(hashes, return_index=True, return_inverse=True)
+        starts, ends = word_spans(data, offsets)
+        self.bounds = np.searchsorted(starts, offsets)
+        distinct, first, self.of = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
         self.slots = (distinct >> U64(64 - WORD_BITS)).astype(np.int64)
         self.noise = ((distinct[:, None] >> (U64(8) * np.arange(HASH_FEATURES, dtype=U64))) & U64(255)).astype(np.float32) / 128 - 1
         # Character grams of the distinct words, with the blanks around them.
-        letter = data != 32
-        starts = letter.copy()
-        starts[1:] &= ~letter[:-1]
-        heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-        starts[heads] = letter[heads]
-        starts = np.flatnonzero(starts)[first]
         padded = np.concatenate([[32], data, np.full(GRAM, 32)]).astype(U64)
-        ends = np.flatnonzero(padded == 32)
-        ends = ends[np.searchsorted(ends, starts + 1)]  # the blank after each word
+        starts, ends = starts[first], ends[first] + 1  # from the blank before to the blank after
         sizes = np.maximum(ends - starts + 2 - GRAM, 1)
         self.gram_heads = np.cumsum(sizes) - sizes
         at = np.repeat(starts - self.gram_heads, sizes) + np.arange(sizes.sum())
@@ -243,7 +237,7 @@ class ToxicityModel:
         balance = np.where(y > 0, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
         for turn in range(rounds):
             top = np.lexsort((-worst, text_of))[np.searchsorted(text_of, np.arange(len(y)))]
-            for _ in range(max(12, 2 * len(y) // 256)):
+            for _ in range(max(40, 2 * len(y) // 256)):
                 docs = rng.choice(len(y), 256, p=balance / balance.sum())
                 pick = top[docs]
                 # Any window of a clean document is clean.
@@ -277,14 +271,24 @@ class ToxicityModel:
 
 
 def _fit_scale(logits: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and bias of a logistic curve through the documents' worst windows."""
+    """Slope and bias that turn a document's worst window into its score.
+
+    The slope is that of a logistic curve through the training documents.  The
+    bias puts ``TOXIC_FROM`` where the classes part best (by F1), midway
+    between the documents on either side.
+    """
     x = np.stack([logits, np.ones_like(logits)], axis=1).astype(np.float64)
     w = np.array([1.0, 0.0])
     for _ in range(50):
         q = _sigmoid(x @ w)
         step = np.linalg.solve((x * (q * (1 - q))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (q - y) + 1e-2 * (w - [1, 0]))
         w -= step * min(1.0, 2.0 / (np.abs(step).max() + 1e-9))
-    return float(max(w[0], 1e-3)), float(w[1])
+    slope = float(max(w[0], 1e-3))
+    order = np.argsort(-logits, kind="stable")
+    ranked = np.append(logits[order], logits.min() - 1).astype(np.float64)
+    f1 = 2 * np.cumsum(y[order]) / (np.arange(1, len(y) + 1) + y.sum())
+    best = int(np.argmax(np.where(ranked[:-1] > ranked[1:], f1, -1)))
+    return slope, float(np.log(TOXIC_FROM / (1 - TOXIC_FROM)) - slope * (ranked[best] + ranked[best + 1]) / 2)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:

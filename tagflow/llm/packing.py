@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import json
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -34,7 +33,6 @@ from tagflow.llm.common import stage_table
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0  # token id that ends every document
-CACHED_WORDS = 500_000  # words whose tokens a task remembers
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
@@ -43,53 +41,51 @@ PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit numbers, remembering each word's ids.
+def _byte_names() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    Byte-level vocabularies merge within words only, so a text's ids are those
-    of its words in a row.  Texts that hold a special token, and vocabularies
-    that split or normalise text in another way, are encoded whole.
+
+class IdEncoder:
+    """Token ids of a text as little-endian 32-bit numbers, for a ``tokenizers`` definition.
+
+    A plain byte-level BPE vocabulary whose ids follow its merge order is
+    encoded by tiktoken, which gives the same ids about four times as fast.
+    Any other definition is run as it is.
     """
 
     def __init__(self, definition: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        split = parts.get("pre_tokenizer") or {}
-        self.by_word = (split.get("type"), split.get("use_regex"), split.get("add_prefix_space"), parts.get("normalizer")) == ("ByteLevel", True, False, None)
-        self.special = [t["content"] for t in parts.get("added_tokens", ())]
-        self.words = regex.compile(WORD_PATTERN)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        encode = lambda some: [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
-        if not self.by_word:
-            return encode(texts)
-        done = []
-        for text in texts:
-            if any(s in text for s in self.special):
-                done += encode([text])
-                continue
-            words = self.words.findall(text)
-            new = list(set(words).difference(self.known))
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, encode(new)))
-            done.append(b"".join(map(self.known.__getitem__, words)))
-        return done
+        model, split = parts["model"], parts.get("pre_tokenizer") or {}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model.get("merges", ()))
+        merged = [model["vocab"].get("".join(pair)) for pair in pairs]
+        kind = (split.get("type"), split.get("use_regex"), split.get("add_prefix_space"), parts.get("normalizer"))
+        special = {t["content"]: t["id"] for t in parts.get("added_tokens", ())}
+        if kind == ("ByteLevel", True, False, None) and merged and merged == list(range(256, 256 + len(merged))):
+            import tiktoken
+
+            names = _byte_names()
+            ranks = {bytes(names[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+            encoding = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+            self.ids = lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        else:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_str(definition)
+            self.ids = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _cut(definition: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        encoder = IdEncoder(definition)
         part, places = TaskContext.get().partitionId(), defaultdict(int)
-        end = array("I", [SEPARATOR]).tobytes()
+        end = SEPARATOR.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.ids([text.as_py() or ""])[0] + end
+                ids = encoder.ids(text.as_py() or "") + end
                 total = len(ids) // 4
                 # A remainder comes first, so all later pieces are full.
                 start, length = 0, total % capacity or capacity

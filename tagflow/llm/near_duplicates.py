@@ -30,10 +30,12 @@ from tagflow.llm.shingles import U64, mix, shingle_sets, text_slices
 
 WORDS = 5
 PERCENT = 80
-# 32 bands of 5 values from 80 hash functions.  Two sets with a similarity of 0.8
-# share no band with a chance of 3 in a million, at 0.3 they share one with 7 %.
-BANDS, ROWS = 32, 5
-PIVOTS = 256  # further pivots per bucket and turn; more of them mean fewer turns and more pairs at once
+# 70 bands of 8 values from 280 hash functions.  Two sets with a similarity of 0.8
+# share no band with a chance of 3 in a million, at 0.3 they share one with 0.5 %.
+BANDS, ROWS = 70, 8
+# Further pivots per bucket in the first turn, four times as many in each later one.
+# The first few merge most members, which then need no comparison among themselves.
+PIVOTS = 8
 
 SIGNATURE = "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>"
 
@@ -128,7 +130,7 @@ def _next_pivots(crowd: DataFrame, components: DataFrame, turn: int) -> DataFram
         .filter("parts > 1")
         .select("bucket", F.col("main.component").alias("main"), (F.col("open") - F.col("main.members")).alias("others"))
     )
-    lot = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("others") / PIVOTS)) == 0
+    lot = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("others") / (PIVOTS * 4 ** (turn - 1)))) == 0
     left = stage_table(
         placed.join(mixed, "bucket").select("bucket", "node", "n", "done", "component", (~F.col("done") & (F.col("component") != F.col("main")) & lot).alias("pivot")),
         "bucket_turn",

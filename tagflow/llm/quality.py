@@ -4,7 +4,7 @@ Every line is tested on its own first.  A line fails when its punctuation is
 abnormal (mostly symbols, or an exclamation mark for every word), when it is
 navigation (a row of short items between bars or arrows) or when it is
 boilerplate (a phrase that site templates repeat).  Failing lines are removed,
-and a document that loses too large a share of its words is rejected.
+and a document that loses too large a share of its text is rejected.
 
 Everything is built from SQL functions on one row at a time: no shuffle, no
 Python, and a very long text costs time in proportion to its length (apart
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.common import SPACE_CHARS, words_of
+from tagflow.llm.common import words_of
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•"
@@ -35,6 +35,7 @@ BOILERPLATE = (
     "this site uses cookies",
 )
 BOILERPLATE_WORDS = 40  # a longer line only mentions the phrase
+WORD_CHAR = r"[^\x20\x09-\x0D]"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -43,19 +44,29 @@ MAX_LOST_PERCENT = 50
 
 def count_chars(text: Column, chars: str) -> Column:
     """How many characters of ``text`` are in ``chars``."""
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+    return F.regexp_count(text, F.lit("[" + chars + "]"))
 
 
-def line_fails(line: Column) -> Column:
-    """True for a line that fails a punctuation, navigation or boilerplate rule."""
-    visible = F.length(F.translate(line, SPACE_CHARS, ""))
-    n_words = F.size(words_of(line))
-    separators = count_chars(line, SEPARATORS)
-    symbols = count_chars(line, SYMBOLS) * 10 > visible
-    shouting = (n_words >= 3) & (count_chars(line, "!") > n_words)
-    navigation = (separators >= 2) & (separators * 4 >= n_words)
-    boilerplate = (n_words <= BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return symbols | shouting | navigation | boilerplate
+def measure_line(line: Column) -> Column:
+    """What the line rules look at, computed once per line."""
+    n_words = F.size(F.split(line, " "))
+    return F.struct(
+        line.alias("line"),
+        F.length(line).alias("length"),
+        n_words.alias("n_words"),
+        count_chars(line, SYMBOLS).alias("symbols"),
+        count_chars(line, SEPARATORS).alias("separators"),
+        F.when(line.contains("!"), count_chars(line, "!")).otherwise(0).alias("shouts"),
+        F.when(n_words <= BOILERPLATE_WORDS, F.lower(line).rlike("|".join(BOILERPLATE))).otherwise(False).alias("template"),
+    )
+
+
+def line_fails(m: Column) -> Column:
+    """True for a measured line that fails a punctuation, navigation or boilerplate rule."""
+    symbols = m["symbols"] * 12 > m["length"]
+    shouting = (m["n_words"] >= 3) & (m["shouts"] > m["n_words"])
+    navigation = (m["separators"] >= 2) & (m["separators"] * 4 >= m["n_words"])
+    return symbols | shouting | navigation | m["template"]
 
 
 def _window_hashes(words: Column) -> Column:
@@ -92,7 +103,7 @@ def judge_quality(docs: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT) ->
     ``base_failed`` marks texts of fewer than ten words or with more than a
     fifth of their words in repeated five-word windows.  ``kept`` is true when
     that did not happen and the failing lines hold at most
-    ``max_lost_percent`` of the words.  ``clean_text`` holds the lines that
+    ``max_lost_percent`` of the characters.  ``clean_text`` holds the lines that
     passed.
 
     A null or empty text has no words and fails.  Rows are judged one by one,
@@ -106,23 +117,23 @@ def judge_quality(docs: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT) ->
         .withColumn("windows", _window_hashes(F.col("words")))
         .withColumn("placed", _repeated_windows(F.col("windows")))
         .withColumn("repeats", _repeat_positions(F.col("placed")))
-        .withColumn("worded", F.filter("lines", lambda x: F.length(F.translate(x, SPACE_CHARS, "")) > 0))
-        .withColumn("passed", F.filter("lines", lambda x: ~line_fails(x)))
+        .withColumn("worded", F.filter("lines", lambda x: x.rlike(WORD_CHAR)))
+        .withColumn("passed", F.filter(F.transform("lines", measure_line), lambda m: ~line_fails(m)))
     )
     n_words = F.size("words").cast("long")
     measured = staged.select(
         "doc_id",
         n_words.alias("n_words"),
-        F.length(F.translate("text", SPACE_CHARS, "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count_chars(text, SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
         _covered_words(F.col("repeats")).cast("long").alias("n_repeat_words"),
-        F.array_join("passed", "\n").alias("clean_text"),
+        F.array_join(F.transform("passed", lambda m: m["line"]), "\n").alias("clean_text"),
+        F.length("text").alias("length"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    left = F.size(words_of(F.col("clean_text"))).cast("long")
     return (
         measured.withColumn("base_failed", failed)
-        .withColumn("n_clean_words", left)
-        .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("n_clean_words")) <= max_lost_percent * F.col("n_words")))
+        .withColumn("kept", ~F.col("base_failed") & (100 * F.length("clean_text") >= (100 - max_lost_percent) * F.col("length")))
+        .drop("length")
     )

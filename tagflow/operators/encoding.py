@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from tagflow.functions.labels import flag_equals, int_flag
 from tagflow.functions.text import java_trim
 
-# Widest one-hot block: a column with more distinct values is not a category.
-MAX_CATEGORIES = 100_000
 # Widest vocabulary indexed through a constant map (a short generated scan);
 # wider ones use hash lookups.
 MAX_INLINE_VOCABULARY = 1_024
@@ -110,11 +108,8 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
     if not columns:
         return [], []
     vocab: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in string_index(df, columns).filter(F.col("idx") <= MAX_CATEGORIES).collect():
+    for r in string_index(df, columns).collect():
         vocab[r.column_name].append((r.idx, r.value))
-    too_wide = [c for c in columns if len(vocab[c]) > MAX_CATEGORIES]
-    if too_wide:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories to one-hot encode in {too_wide}")
     kept, labels = [], []
     for c in columns:
         labs = [v for _, v in sorted(vocab[c])]

@@ -113,10 +113,3 @@ def group_by_suffix(profiles: DataFrame, n: int = 2, bucket_width: int = 4096) -
         F.right(F.col("card_no"), F.lit(n)).alias("suffix"), F.col("id")
     )
     return number_within_groups(rows, "suffix", "id", bucket_width).select("suffix", "id", "member_no", "group_size")
-
-
-def age_groups(profiles: DataFrame) -> DataFrame:
-    """``(id, user_age, age_group)``."""
-    from tagflow.functions.categories import age_group
-
-    return profiles.select("id", "user_age", age_group("user_age").alias("age_group"))

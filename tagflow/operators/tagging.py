@@ -44,10 +44,8 @@ DEFAULT_AGE_COLUMN = "user_age"
 # trips on a corrupt or foreign dictionary, which then takes the
 # distributed (shuffle) join instead.
 MAX_BROADCAST_TAGS = 100_000
-# Largest number of range bands inlined into the plan; up to
-# MAX_UNROLLED_BANDS they become one CASE arm each (generated code), past
-# that a per-row filter over the band array.
-MAX_BANDS = 10_000
+# Up to so many range bands become one CASE arm each (generated code); more
+# are a constant array that each row filters.
 MAX_UNROLLED_BANDS = 64
 # Largest number of distinct values of one parent looked up in an inline map
 # (a short generated scan); larger parents use a broadcast hash join.
@@ -172,29 +170,15 @@ def _band_rows(dictionary: DataFrame, parent: int) -> list:
         .filter(F.col("lo").isNotNull())
         .select("id", "tag_code", "parent_tag_code", "lo", "hi")
         .orderBy("id")
-        .limit(MAX_BANDS + 1)
         .collect()
     )
 
 
-def _band_literal(bands: list, parent: int) -> Column:
+def _band_literal(bands: list) -> Column:
     """Well-formed bands as a literal array (id order)."""
-    if len(bands) > MAX_BANDS:
-        raise ValueError(f"parent {parent} has more than {MAX_BANDS} range bands")
-    if not bands:
-        return F.array().cast("array<struct<id:bigint,tag_code:bigint,parent_tag_code:bigint,lo:int,hi:int>>")
-    return F.array(
-        *[
-            F.struct(
-                F.lit(b.id).cast("bigint").alias("id"),
-                F.lit(b.tag_code).cast("bigint").alias("tag_code"),
-                F.lit(b.parent_tag_code).cast("bigint").alias("parent_tag_code"),
-                F.lit(b.lo).cast("int").alias("lo"),
-                F.lit(b.hi).cast("int").alias("hi"),
-            )
-            for b in bands
-        ]
-    )
+    fields = ("id", "tag_code", "parent_tag_code", "lo", "hi")
+    values = json.dumps([{f: getattr(b, f) for f in fields} for b in bands])
+    return F.from_json(F.lit(values), "array<struct<id:bigint,tag_code:bigint,parent_tag_code:bigint,lo:int,hi:int>>")
 
 
 def unrolled_band_matches(age_col: str, bands: list) -> Column:
@@ -257,7 +241,7 @@ def with_tag_matches(
                 age_col = f"{name}_age"
                 out = out.withColumn(age_col, age).withColumn(name, unrolled_band_matches(age_col, bands)).drop(age_col)
             else:
-                out = out.withColumn(name, band_matches(age, _band_literal(bands, rule.parent_code)))
+                out = out.withColumn(name, band_matches(age, _band_literal(bands)))
         else:
             key_name = f"{name}_key"
             inline = local.lookup_map(rule) if local is not None else None

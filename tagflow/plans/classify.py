@@ -18,24 +18,25 @@ per class to the driver).
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A label column with more distinct values than this is not a class label.
-MAX_CLASSES = 1000
-
 
 def class_labels(df: DataFrame, label_col: str = "label") -> list[float]:
-    """Sorted distinct label values (bounded by the number of classes)."""
-    rows = df.select(label_col).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label_col} has more than {MAX_CLASSES} distinct values")
-    return sorted(float(r[0]) for r in rows if r[0] is not None)
+    """Sorted distinct label values; a fitted model holds a row of numbers for each of them anyway."""
+    return sorted(float(r[0]) for r in df.select(label_col).distinct().collect() if r[0] is not None)
+
+
+def label_index(label_col: str, labels: list[float]) -> Column:
+    """The place of a label in ``labels`` (from 0), null for any other value."""
+    places = F.from_json(F.lit(json.dumps({str(v): i for i, v in enumerate(labels)})), "map<string,int>")
+    return F.try_element_at(places, F.col(label_col).cast("double").cast("string")).cast("double")
 
 
 def label_mapper(labels: list[float], index_col: str = "class_index", output_col: str = "prediction") -> SQLTransformer:
@@ -53,17 +54,23 @@ def fit_naive_bayes(
     smoothing: float = 1.0,
     prediction_col: str = "prediction",
 ) -> list[Transformer]:
-    """Fitted stages: Naive Bayes (class index) and the index-to-label map."""
+    """Fitted stages: Naive Bayes (class index) and the index-to-label map.
+
+    Any numeric label is a class, negative and fractional ones included: the
+    classifier sees their numbers 0, 1, ... in ascending order.  Rows without
+    a label are not trained on.
+    """
     labels = class_labels(train, label_col)
+    indexed = train.withColumn("class_number", label_index(label_col, labels)).filter("class_number is not null")
     model = NaiveBayes(
         featuresCol=features_col,
-        labelCol=label_col,
+        labelCol="class_number",
         predictionCol="class_index",
         rawPredictionCol="",
         probabilityCol="",
         smoothing=smoothing,
         modelType="multinomial",
-    ).fit(train)
+    ).fit(indexed)
     return [model, label_mapper(labels, "class_index", prediction_col)]
 
 

@@ -24,20 +24,21 @@ Attempt data (``--data``) is a Parquet table of named columns, or
 tab-separated delivery text, named with ``--schema`` (column names,
 comma-separated, possibly cut across lines).  Configuration files
 (``--spec``, ``--fixed``, ``--dictionary``, ``--schema``) are text files or
-Parquet tables of ``(line_no, line)``.  Reports are printed as one JSON line.
+Parquet tables of ``(line_no, line)``.  Delivery lines (``--lines``) are a Parquet table of lines
+or the delivered text files themselves.  Reports are printed as one JSON line.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
-import os
 import sys
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.text import remove_final_cr
 from tagflow.operators import dictionary as dic
 from tagflow.operators import cluster, quality
 from tagflow.operators.tagging import tag_records
@@ -45,32 +46,31 @@ from tagflow.plans import model_jobs, recipes, tag_model
 from tagflow.session import get_session
 from tagflow.sources.clicks import click_examples
 from tagflow.sources.config import load_column_names, load_feature_spec, parse_fixed_tags, parse_tag_dictionary
-from tagflow.sources.lines import data_lines, name_fields, read_named, read_text_lines
+from tagflow.sources.lines import delivery_lines, read_named, read_text_lines
 from tagflow.sources.sinks import tagged_lines, write_parquet, write_table, write_tag_dictionary
-from tagflow.sources.tables import drop_header_rows, spread
+from tagflow.sources.tables import drop_header_rows, is_parquet, spread
 from tagflow.streaming.delivery import run_until_caught_up, start_score_stream, start_tag_stream
 
 
 def config_lines(spark: SparkSession, path: str) -> DataFrame:
     """A configuration file as ``(line_no, line)`` (text file or Parquet table)."""
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return spark.read.parquet(path)
     return read_text_lines(spark, path)
 
 
-def is_parquet(path: str) -> bool:
-    return path.endswith(".parquet") or (os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path)))
-
-
 def attempt_table(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    """Attempts as named string columns, from Parquet or delimited text."""
-    if is_parquet(path):
+    """Attempts as named string columns, from Parquet or delimited text.
+
+    Text lines of another width than the schema are no attempts and are left
+    out; the ``convert`` command lists them.
+    """
+    if is_parquet(spark, path):
         return spread(spark.read.parquet(path))
     if not schema:
         raise SystemExit("--schema is required for delimited attempt data")
     names = load_column_names(config_lines(spark, schema))
-    lines = spread(spark.read.text(path).withColumnRenamed("value", "line"))
-    return data_lines(lines).select(*name_fields(data_lines(lines), names))
+    return spread(read_named(spark, path, names).filter(F.col("field_count") == len(names)).drop("field_count"))
 
 
 def report(**values) -> None:
@@ -102,11 +102,11 @@ def cmd_tag(spark, a):
 
 
 def cmd_tag_lines(spark, a):
-    lines = spread(spark.read.parquet(a.lines))
+    lines = delivery_lines(spark, a.lines)
     spec = load_feature_spec(config_lines(spark, a.spec))
     tagged = tag_model.batch_line_slots(lines, parse_tag_dictionary(config_lines(spark, a.dictionary)), spec)
     good = tagged.filter(F.col("tags").isNotNull())
-    good.select(F.concat_ws("\t", F.regexp_replace("line", "\r$", ""), "tags").alias("value")).write.mode("overwrite").text(a.out)
+    good.select(F.concat_ws("\t", remove_final_cr("line"), "tags").alias("value")).write.mode("overwrite").text(a.out)
     write_parquet(quality.wrong_width_lines(lines), a.rejects)
     report(job="tag-lines", output=a.out, rejects=a.rejects)
 
@@ -125,7 +125,7 @@ def cmd_train(spark, a):
 
 
 def cmd_score(spark, a):
-    lines = spread(spark.read.parquet(a.lines))
+    lines = delivery_lines(spark, a.lines)
     spec = load_feature_spec(config_lines(spark, a.spec))
     model = PipelineModel.load(a.model)
     scored = tag_model.score_all_lines(lines, parse_tag_dictionary(config_lines(spark, a.dictionary)), spec, model)
@@ -143,7 +143,7 @@ def cmd_evaluate(spark, a):
 
 def cmd_convert(spark, a):
     names = load_column_names(config_lines(spark, a.schema))
-    if not is_parquet(a.lines):
+    if not is_parquet(spark, a.lines):
         # Plain delimited files: every data line of the right width, named, as Parquet.
         table = read_named(spark, a.lines, names, sep=a.sep)
         write_parquet(table.filter(F.col("field_count") == len(names)).drop("field_count"), a.out, source_paths=[a.lines])
@@ -171,7 +171,7 @@ def cmd_dedupe(spark, a):
 
 
 def cmd_audit(spark, a):
-    lines = spread(spark.read.parquet(a.lines))
+    lines = delivery_lines(spark, a.lines)
     write_parquet(quality.batch_file_audit(lines), a.out, source_paths=[a.lines])
     write_parquet(quality.wrong_width_lines(lines), a.quarantine, source_paths=[a.lines])
     report(job="audit", output=a.out, quarantine=a.quarantine)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tagflow.functions.labels import int_flag
 from tagflow.operators import cluster, encoding, selection
 from tagflow.operators.sampling import train_test_split as _split
-from tagflow.operators.tagging import slot_columns
 from tagflow.plans import _sql, inputs, recipes, tag_model
 from tagflow.sources.sinks import shared_folder
 
@@ -130,7 +129,7 @@ recipe_raw_tags_nb = _recipe("raw_tags_nb")
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     """Slots indexed by frequency, one-hot encoded drop-last and assembled, fitted over all rows."""
     spec = inputs.spec(spark, folder)
-    prepared = tag_model.prepare_attempts(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), spec)
+    prepared = tag_model.prepare_attempts(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), spec, test_share=None)
     encoder = PipelineModel(tag_model.fit_slot_encoder(prepared, spec))
     return encoder.transform(prepared).select("mios_trans_code", "label", vector_to_array(F.col("features")).alias("features"))
 
@@ -172,10 +171,6 @@ def segment_records(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return cluster.assign_clusters(model, encoded).select("mios_trans_code", "cluster")
 
 
-def slots_of(spark: SparkSession, folder: str) -> list[str]:
-    return slot_columns(inputs.spec(spark, folder))
-
-
 # Reference SQL (DuckDB) stating what the jobs above compute.
 
 _VALUE_COUNTS = f"""(

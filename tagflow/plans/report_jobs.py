@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.operators import profiles as prof
 from tagflow.operators import quality, reports
 from tagflow.plans import _sql, inputs
+from tagflow.sources.tables import drop_header_rows, load_table
 from tagflow.sources.config import load_column_names
 
 # High-cardinality attempt columns whose distinct counts are estimated.
@@ -46,14 +47,11 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each input table, counted where they are read."""
+    attempts = load_table(spark, folder, "debit_attempts")
+    others = ("debit_batch_lines", "customer_profiles", "web_click_lines")
     return reports.count_rows(
-        {
-            "debit_attempts": inputs.attempts(spark, folder),
-            "debit_attempts_data": inputs.attempt_rows(spark, folder),
-            "debit_batch_lines": inputs.batch_lines(spark, folder),
-            "customer_profiles": inputs.profiles(spark, folder),
-            "web_click_lines": inputs.click_lines(spark, folder),
-        }
+        {"debit_attempts": attempts, "debit_attempts_data": drop_header_rows(attempts)} | {name: load_table(spark, folder, name) for name in others}
     )
 
 

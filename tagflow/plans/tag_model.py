@@ -67,15 +67,18 @@ def prepare_attempts(
     dictionary: DataFrame,
     spec: Sequence[SpecLine],
     label: Column | None = None,
-    test_share: float = 0.2,
+    test_share: float | None = 0.2,
     seed: int = DEFAULT_SEED,
     keep: Sequence[str] = (ROW_ID, *KEYS),
 ) -> DataFrame:
-    """Header rows dropped, tagged into slots, labelled and assigned a split side."""
+    """Header rows dropped, tagged into slots, labelled and assigned a split side (none without a ``test_share``)."""
     rows = drop_header_rows(attempts)
     label = binary_label("trans_stat") if label is None else label
-    cut = calibrated_cut(rows, KEYS, test_share, seed)
-    labelled = rows.withColumn("label", label).withColumn("side", split_side(KEYS, test_share, seed, cut))
+    if test_share is None:
+        side = F.lit(None).cast("string")
+    else:
+        side = split_side(KEYS, test_share, seed, calibrated_cut(rows, KEYS, test_share, seed))
+    labelled = rows.withColumn("label", label).withColumn("side", side)
     return tag_records(labelled, dictionary, spec, keep=[*keep, "label", "side"], with_slots=True)
 
 
@@ -167,12 +170,12 @@ def score_lines(lines: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine
 
 def score_all_lines(lines: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine], model: PipelineModel) -> DataFrame:
     """Every data line with ``predict_label``; unscored (wrong-width) lines get null."""
-    scored = score_lines(lines, dictionary, spec, model)
-    data = data_lines(lines).select("line_id", "file_name", "line_no", "field_count")
-    return data.join(scored, "line_id", "left")
+    scored = model.transform(batch_line_slots(lines, dictionary, spec))
+    label = F.when(F.col("field_count") == EXPECTED_WIDTH, F.col("prediction"))
+    return scored.select("line_id", "file_name", "line_no", "line", "field_count", label.alias("predict_label"))
 
 
 def evaluate_model(attempts: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine], model: PipelineModel) -> DataFrame:
     """One row: scored rows, correct rows and accuracy of a saved model on labelled attempts."""
-    prepared = prepare_attempts(attempts, dictionary, spec)
+    prepared = prepare_attempts(attempts, dictionary, spec, test_share=None)
     return accuracy(model.transform(prepared))

@@ -1,13 +1,12 @@
 """Readers and writers: delivery lines, configuration files, tables and result files."""
 
-from tagflow.sources.tables import load_table, read_input, drop_header_rows, HEADER_MARKER
+from tagflow.sources.tables import load_table, drop_header_rows, HEADER_MARKER
 from tagflow.sources.lines import (
     split_fields,
     split_lines,
     is_header_line,
     is_blank_line,
     drop_header_lines,
-    line_kind,
     name_fields,
     read_text_lines,
 )
@@ -23,7 +22,6 @@ from tagflow.sources.config import (
 
 __all__ = [
     "load_table",
-    "read_input",
     "drop_header_rows",
     "HEADER_MARKER",
     "split_fields",
@@ -31,7 +29,6 @@ __all__ = [
     "is_header_line",
     "is_blank_line",
     "drop_header_lines",
-    "line_kind",
     "name_fields",
     "read_text_lines",
     "SpecLine",

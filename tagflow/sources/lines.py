@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions._col import as_col
 from tagflow.functions.text import remove_final_cr
-from tagflow.sources.tables import HEADER_MARKER
+from tagflow.sources.tables import HEADER_MARKER, is_parquet, spread
 
 FIELD_SEPARATOR = "\t"
 
@@ -34,15 +34,6 @@ def is_blank_line(line) -> Column:
     return remove_final_cr(line) == ""
 
 
-def line_kind(line, marker: str = HEADER_MARKER) -> Column:
-    """'header', 'blank' or 'data'."""
-    return (
-        F.when(is_header_line(line, marker), F.lit("header"))
-        .when(is_blank_line(line), F.lit("blank"))
-        .otherwise(F.lit("data"))
-    )
-
-
 def split_lines(df: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """``(id, fields)`` for every line, header and blank lines included."""
     return df.select(id_col, split_fields(F.col(line_col)).alias("fields"))
@@ -98,3 +89,22 @@ def read_named(spark: SparkSession, path: str, names: Sequence[str], sep: str =
     kept = lines.filter(~is_header_line(F.col("line"), marker) & ~is_blank_line(F.col("line")))
     parsed = kept.select(split_fields(F.col("line"), sep).alias("fields"))
     return parsed.select(F.size("fields").cast("int").alias("field_count"), *name_fields(parsed, names))
+
+
+def delivery_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery lines with ``line_id, file_name, line_no, received_at, line``, from a Parquet table or text files.
+
+    Text lines get ids in file order, the time of their file and no line
+    number, since large files are read in parts.
+    """
+    if is_parquet(spark, path):
+        return spread(spark.read.parquet(path))
+    return spread(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("line"),
+        )
+    )

@@ -11,10 +11,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tagflow.sources.config import DICTIONARY_COLUMNS
 
@@ -45,16 +46,23 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     (``parquet``, ``json``, ``orc``) go through the same writer.  Vector
     columns cannot be stored as text, so they must be dropped first.
     """
-    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        # One more backslash keeps text that looks like the null marker apart from null.
+        escaped = _texts(df.schema, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+        df.withColumns(escaped).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     else:
-        writer.format(fmt).save(path)
+        df.write.mode("overwrite").format(fmt).save(path)
+
+
+def _texts(schema: StructType, change: Callable[[Column], Column]) -> dict[str, Column]:
+    """``change`` applied to every text column."""
+    return {f.name: change(F.col(f"`{f.name}`")) for f in schema.fields if isinstance(f.dataType, StringType)}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back a table written by :func:`write_table` with ``csv``."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    table = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return table.withColumns(_texts(schema, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c)))
 
 
 def dictionary_lines(dictionary: DataFrame) -> DataFrame:
@@ -79,15 +87,21 @@ def write_tagged(df: DataFrame, columns: list[str], path: str, tags_col: str = "
     tagged_lines(df, columns, tags_col).write.mode("overwrite").text(path)
 
 
-def _overlaps(a: str, b: str) -> bool:
-    a, b = os.path.abspath(a).rstrip("/") + "/", os.path.abspath(b).rstrip("/") + "/"
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, so that two spellings of one place are equal."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString().rstrip("/") + "/"
+
+
+def _overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    a, b = _qualified(spark, a), _qualified(spark, b)
     return a.startswith(b) or b.startswith(a)
 
 
 def write_parquet(df: DataFrame, path: str, source_paths: list[str] | tuple[str, ...] = ()) -> None:
     """Write Parquet, replacing the destination; refuse one that overlaps a source."""
     for src in source_paths:
-        if _overlaps(path, src):
+        if _overlaps(df.sparkSession, path, src):
             raise ValueError(f"destination {path} overlaps source {src}")
     df.write.mode("overwrite").parquet(path)
 

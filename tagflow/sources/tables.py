@@ -18,17 +18,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, or a text file as one ``line`` column per line.
-
-    Used by the command-line jobs, which accept either the columnar attempt
-    table or raw tab-separated delivery files.
-    """
-    if path.endswith(".parquet") or (os.path.isdir(path) and any(
-        f.endswith(".parquet") for f in os.listdir(path)
-    )):
-        return spark.read.parquet(path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """True for a path named ``.parquet`` or a folder of such files, in any file system Spark reads."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder) or not files.getFileStatus(folder).isDirectory():
+        return False
+    return any(f.getPath().getName().endswith(".parquet") for f in files.listStatus(folder))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

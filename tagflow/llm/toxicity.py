@@ -48,8 +48,9 @@ class Words:
         data = _LETTERS[data]
         starts, ends = word_spans(data, offsets)
         self.bounds = np.searchsorted(starts, offsets)
-        distinct, first, self.of = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
-        self.slots = (distinct >> U64(64 - WORD_BITS)).astype(np.int64)
+        distinct, first, of = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+        self.of = of.astype(np.int32)
+        self.slots = (distinct >> U64(64 - WORD_BITS)).astype(np.int32)
         self.noise = ((distinct[:, None] >> (U64(8) * np.arange(HASH_FEATURES, dtype=U64))) & U64(255)).astype(np.float32) / 128 - 1
         # Character grams of the distinct words, with the blanks around them.
         padded = np.concatenate([[32], data, np.full(GRAM, 32)]).astype(U64)
@@ -61,7 +62,7 @@ class Words:
         packed = np.zeros(len(at), U64)
         for k in range(GRAM):
             packed = (packed << U64(8)) | np.where(at + k < end, padded[at + k], U64(32))
-        self.grams = (mix(packed) >> U64(64 - GRAM_BITS)).astype(np.int64)
+        self.grams = (mix(packed) >> U64(64 - GRAM_BITS)).astype(np.int32)
 
     def gram_rates(self, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mean and highest rate over the character grams of each distinct word."""
@@ -224,13 +225,15 @@ class ToxicityModel:
         # A document's own label must not show in its inputs, so its counts are left out.
         rates = {label: (self.words.log_odds(label), self.grams.log_odds(label)) for label in (0, 1)}
         windows, text_of = [], []
-        for i, words in enumerate(read):
+        for i in range(len(read)):
+            words, read[i] = read[i], None  # free each text's words once its windows are built
             inputs = self._inputs(words, *rates[int(y[i])])
             index = np.append(words.of, len(inputs) - 1)
             own, _ = windows_of(words.bounds, len(words.of))
             windows.append(inputs[index[own]].astype(np.float16))
             text_of += [i] * len(own)
         x, text_of = np.concatenate(windows), np.array(text_of)
+        del read, windows
         real = (x != 0).any(axis=2).astype(np.float32)
         self.network = Network()
         worst = x[:, :, 0].astype(np.float32).clip(0).sum(axis=1)  # at first, the words' own rates
@@ -247,7 +250,7 @@ class ToxicityModel:
                 # New word forms have no rate yet; hiding some rates teaches the network to use the characters.
                 inputs[:, :, 0] *= rng.random(inputs.shape[:2]) < SHOWN
                 self.network.learn(inputs, y[text_of[pick]], real[pick], 0.01 if turn < rounds - 2 else 0.003)
-            worst = np.concatenate([self._logits(x[a : a + 4096], real[a : a + 4096]) for a in range(0, len(x), 4096)])
+            worst = np.concatenate([self._logits(x[a : a + 1024], real[a : a + 1024]) for a in range(0, len(x), 1024)])
         worst = np.maximum.reduceat(worst, np.searchsorted(text_of, np.arange(len(y))))
         self.scale, self.least = _fit_scale(worst, y), float(worst.min())
 

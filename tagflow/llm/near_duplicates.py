@@ -10,13 +10,16 @@ buckets.
 Within a bucket documents are not paired with each other.  All are compared
 with one pivot, and links found so far merge into components.  Only where a
 bucket still holds several components do further members become pivots, in
-turns, until every pair that could join two components has been compared.  The
-work per turn grows with the bucket, not with its square.  Each link is
+turns, until every pair that could join two components has been compared.  Two
+bits of every signature value travel with a member, and a pair whose bits differ
+too often for the similarity is dropped before it is formed.  Members that share
+several buckets meet in the first of them only.  Each link is
 confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +39,14 @@ BANDS, ROWS = 70, 8
 # Further pivots per bucket in the first turn, four times as many in each later one.
 # The first few merge most members, which then need no comparison among themselves.
 PIVOTS = 8
+# Words that hold one bit of every signature value; a sketch has two such rows of words.
+SKETCH_WORDS = -(-BANDS * ROWS // 64)
 
-SIGNATURE = "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>"
+SIGNATURE = "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>, sketch array<bigint>"
 
 
-def band_keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Band keys (texts x bands) of successive non-empty shingle sets."""
+def signature_values(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Smallest and largest hashes (texts x values) of successive non-empty shingle sets."""
     functions = BANDS * ROWS // 2
     factors = mix(np.arange(1, functions + 1, dtype=U64)) | U64(1)
     begins = np.concatenate([[0], np.cumsum(counts)[:-1]])
@@ -50,13 +55,41 @@ def band_keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
         hashed = (shingles * factor) >> U64(32)
         values[:, i] = np.minimum.reduceat(hashed, begins)
         values[:, functions + i] = np.maximum.reduceat(hashed, begins)
-    keys = np.repeat(mix(np.arange(BANDS, dtype=U64) + U64(1 << 40))[None, :], len(counts), 0)
-    rows = values.reshape(len(counts), BANDS, ROWS)
+    return values
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """Band keys (texts x bands) of signatures."""
+    keys = np.repeat(mix(np.arange(BANDS, dtype=U64) + U64(1 << 40))[None, :], len(values), 0)
+    rows = values.reshape(len(values), BANDS, ROWS)
     for r in range(ROWS):
         keys = mix(keys ^ rows[:, :, r])
     return keys
 
 
+def sketches(values: np.ndarray) -> np.ndarray:
+    """Two bits of every signature value, packed into one row of words for each bit."""
+    mixed = mix(values)
+    bits = np.zeros((len(values), 2, 64 * SKETCH_WORDS), np.uint8)
+    for b in range(2):
+        bits[:, b, : values.shape[1]] = (mixed >> U64(b)) & U64(1)
+    return np.packbits(bits.reshape(len(values), -1), axis=1).view(np.int64)
+
+
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches leave the similarity possible.
+
+    A value differs with chance 1 - similarity, and then its two bits do in three
+    of four cases.  Pairs up to five standard deviations above that count pass.
+    """
+    values, chance = BANDS * ROWS, 0.75 * (100 - percent) / 100
+    limit = values * chance + 5 * math.sqrt(values * chance * (1 - chance))
+    differing = [
+        F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[SKETCH_WORDS + i].bitwiseXOR(b[SKETCH_WORDS + i]))) for i in range(SKETCH_WORDS)
+    ]
+    return sum(differing[1:], differing[0]) <= math.ceil(limit)
+
+
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,26 +97,28 @@ def _sign(width: int):
             for row, end, data, offsets in text_slices(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
                 counts = np.array([len(s) for s in sets])
-                keys = np.zeros((len(sets), BANDS), U64)
+                values = np.zeros((len(sets), BANDS * ROWS), U64)
                 prints = np.zeros((2, len(sets)), U64)
                 filled = np.flatnonzero(counts)
                 if len(filled):
                     flat = np.concatenate(sets)
-                    keys[filled] = band_keys(flat, counts[filled])
+                    values[filled] = signature_values(flat, counts[filled])
                     begins = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
                     # Sums of mixed hashes identify a set whatever its order.
                     prints[0, filled] = np.add.reduceat(mix(flat), begins)
                     prints[1, filled] = np.add.reduceat(mix(flat ^ U64(0xA5A5A5A5A5A5A5A5)), begins)
                 lengths = np.concatenate([[0], np.cumsum(np.where(counts > 0, BANDS, 0))]).astype(np.int32)
+                words = np.arange(len(sets) + 1, dtype=np.int32) * 2 * SKETCH_WORDS
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(row, end - row).cast(pa.int64()),
                         pa.array(counts, pa.int64()),
                         pa.array(prints[0].view(np.int64)),
                         pa.array(prints[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(lengths), pa.array(keys[filled].view(np.int64).ravel())),
+                        pa.ListArray.from_arrays(pa.array(lengths), pa.array(band_keys(values[filled]).view(np.int64).ravel())),
+                        pa.ListArray.from_arrays(pa.array(words), pa.array(sketches(values).ravel())),
                     ],
-                    names=["doc_id", "n_shingles", "f1", "f2", "bands"],
+                    names=["doc_id", "n_shingles", "f1", "f2", "bands", "sketch"],
                 )
 
     return sign
@@ -114,7 +149,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").distinct()
 
 
-def _next_pivots(crowd: DataFrame, components: DataFrame, turn: int) -> DataFrame | None:
+def _next_pivots(crowd: DataFrame, components: DataFrame, sketched: DataFrame, turn: int) -> DataFrame | None:
     """Members of buckets that still hold several components, with ``pivot`` marking the next ones.
 
     A bucket is settled when its members that were no pivot yet all lie in one
@@ -132,7 +167,9 @@ def _next_pivots(crowd: DataFrame, components: DataFrame, turn: int) -> DataFram
     )
     lot = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("others") / (PIVOTS * 4 ** (turn - 1)))) == 0
     left = stage_table(
-        placed.join(mixed, "bucket").select("bucket", "node", "n", "done", "component", (~F.col("done") & (F.col("component") != F.col("main")) & lot).alias("pivot")),
+        placed.join(mixed, "bucket")
+        .join(sketched, "node")
+        .select("bucket", "node", "n", "bands", "sketch", "done", "component", (~F.col("done") & (F.col("component") != F.col("main")) & lot).alias("pivot")),
         "bucket_turn",
     )
     return None if left.isEmpty() else left
@@ -155,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     nodes = (
         signed.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("f1", "f2")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     )
     nodes = stage_table(nodes, "distinct_sets")
 
@@ -173,11 +210,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     while True:
         components = connected_components(links)
         turn += 1
-        turned = _next_pivots(crowd, components, turn)
+        turned = _next_pivots(crowd, components, nodes.select("node", "bands", "sketch"), turn)
         if turned is None:
             break
-        pivots = turned.filter("pivot").select("bucket", F.col("node").alias("p"), F.col("n").alias("p_n"), F.col("component").alias("p_component"))
-        apart = turned.join(pivots, "bucket").filter((F.col("component") != F.col("p_component")) & _similar_size(F.col("n"), F.col("p_n"), percent))
+        pivots = turned.filter("pivot").select(
+            "bucket", F.col("node").alias("p"), F.col("n").alias("p_n"), F.col("bands").alias("p_bands"), F.col("sketch").alias("p_sketch"), F.col("component").alias("p_component")
+        )
+        apart = turned.join(pivots, "bucket").filter(
+            (F.col("component") != F.col("p_component"))
+            & _similar_size(F.col("n"), F.col("p_n"), percent)
+            & _alike(F.col("sketch"), F.col("p_sketch"), percent)
+            & (F.array_min(F.array_intersect("bands", "p_bands")) == F.col("bucket"))
+        )
         pairs = apart.select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct()
         pairs = stage_table(pairs.join(tested, ["a", "b"], "left_anti"), "compared")
         tested = tested.union(pairs)

@@ -114,3 +114,24 @@ def test_number_within_groups_matches_a_window(spark):
     out = profiles.number_within_groups(rows, "g", "o", bucket_width=8)
     want = rows.select("g", "o", F.row_number().over(Window.partitionBy("g").orderBy("o")).alias("n"))
     assert sorted(tuple(r) for r in out.select("g", "o", "member_no").collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_enrichment_deals_a_hot_customer_over_tasks(spark):
+    """Made-up attempts: one customer holds two thirds, others one each, some have no identity number."""
+    rows = [(str(i), "t", "hot" if i < 2000 else None if i < 2100 else f"c{i}") for i in range(3000)]
+    attempts = spark.createDataFrame(rows, "mios_trans_code string, trans_code string, bankacc_id_no string")
+    people = [(1, "HOT", "1"), (2, "hot ", "2"), (3, None, "3")] + [(i, f"C{i}", "1") for i in range(2100, 2500)]
+    profiles_table = spark.createDataFrame(people, "id bigint, card_no string, marital string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = profiles.enrich_attempts_with_profiles(attempts, profiles_table).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = {str(i): (2, "2") if i < 2000 else (i, "1") if 2100 <= i < 2500 else (None, None) for i in range(3000)}
+    assert len(got) == 3000
+    assert {r.mios_trans_code: (r.profile_id, r.profile_marital) for r in got} == expected
+    assert len({r.task for r in got if r.profile_id == 2}) > 4

@@ -138,10 +138,13 @@ def assign_tag_codes(
     )
 
 
-def _combined(derived: DataFrame, fixed: DataFrame) -> DataFrame:
-    """Derived tags then fixed tags, with ``grp``/``ord`` giving the combined order."""
+def _combined(derived: DataFrame, fixed: DataFrame, after: int | None = None) -> DataFrame:
+    """Derived and fixed tags, with ``grp``/``ord`` giving the combined order.
+
+    Fixed tags follow all derived ones, or those of spec line ``after``.
+    """
     d = derived.select(
-        F.col("seq").cast("long").alias("grp"),
+        (2 * F.col("seq").cast("long")).alias("grp"),
         F.col("tag_code").cast("long").alias("ord"),
         F.lit("derived").alias("source"),
         "tag_code",
@@ -152,7 +155,7 @@ def _combined(derived: DataFrame, fixed: DataFrame) -> DataFrame:
         "tag_desc",
     )
     f = fixed.select(
-        F.lit(_FIXED_GROUP).cast("long").alias("grp"),
+        F.lit(_FIXED_GROUP if after is None else 2 * after + 1).cast("long").alias("grp"),
         F.col("seq").cast("long").alias("ord"),
         F.lit("fixed").alias("source"),
         "tag_code",
@@ -195,13 +198,14 @@ def number_dictionary(derived: DataFrame, fixed: DataFrame) -> DataFrame:
     )
 
 
-def append_fixed_tags(derived: DataFrame, fixed: DataFrame) -> DataFrame:
+def append_fixed_tags(derived: DataFrame, fixed: DataFrame, after: int | None = None) -> DataFrame:
     """Union of derived and hand-written tags: ``(tag_code, source, tag_value, parent_tag_code, seq)``.
 
-    ``seq`` is the 1-based position in the combined order; every derived row
-    precedes every fixed row and fixed rows keep their line order.
+    ``seq`` is the 1-based position in the combined order.  Fixed rows keep
+    their line order and follow every derived row or, with ``after``, the tags
+    of that spec line (its ``seq`` in ``derived``).
     """
-    numbered = _number_rows(_combined(derived, fixed))
+    numbered = _number_rows(_combined(derived, fixed, after))
     return numbered.select(
         F.col("tag_code").cast("bigint").alias("tag_code"),
         "source",

@@ -73,6 +73,15 @@ def test_append_fixed_after_derived(spark):
     assert [r.tag_code for r in out][-2:] == [111801, 111802]
 
 
+def test_fixed_tags_can_follow_one_spec_line(spark):
+    codes = dic.assign_tag_codes(rows(spark), SPEC)
+    ages = codes.filter("parent_tag_code = 111000")
+    out = dic.append_fixed_tags(codes, fixed(spark), after=ages.first().seq).orderBy("seq").collect()
+    assert [r.seq for r in out] == list(range(1, 10))
+    n = ages.count()
+    assert [r.tag_code for r in out][n - 1 : n + 3] == [111000 + n, 111801, 111802, 113001]
+
+
 def test_parse_feature_spec_rejects_bad_line(spark):
     lines = spark.createDataFrame([(1, "feature_col_index:a:b:c"), (2, "41:user_age:111000:age"), (3, "oops")], "line_no int, line string")
     with pytest.raises(Exception):

@@ -80,35 +80,46 @@ class PassageIndex:
         table[_slot(self.keys)] = True
         return table
 
-    def regions(self, text: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages and first diagonals of the bands that share enough q-grams with ``text``."""
+    def regions(self, text: np.ndarray, bounds: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages, documents and first diagonals of the bands that share enough q-grams.
+
+        ``text`` holds the documents end to end, ``bounds`` where each begins and the last one ends.
+        """
         packed = grams(text)
         hits = np.flatnonzero(present[_slot(packed)])
         key = np.minimum(np.searchsorted(self.keys, packed[hits]), len(self.keys) - 1)
         same = self.keys[key] == packed[hits]
         hits, key = hits[same], key[same]
+        doc = np.searchsorted(bounds, hits, "right") - 1
+        within = hits + Q <= bounds[doc + 1]
+        hits, key, doc = hits[within], key[within], doc[within]
         # One row per place of the q-gram in the passages.
         many = self.many[key]
         row = np.repeat(self.first[key] - np.concatenate([[0], np.cumsum(many)[:-1]]) if len(many) else many, many) + np.arange(many.sum())
         item = self.item[row]
         width = self.edits[item] + 1
-        band = (np.repeat(hits, many) - self.at[row] + self.lengths[item]) // width
+        band = (np.repeat(hits - bounds[doc], many) - self.at[row] + self.lengths[item]) // width
+        # Each passage and document has its own range of bands, with one unused between ranges.
+        span = len(text) + int(self.lengths.max()) + 2
         # Two neighbouring bands together hold any drift of the allowed edits.
-        bands, counts = np.unique((item << 40) + band, return_counts=True)
+        bands, counts = np.unique((np.repeat(doc, many) * len(self.ids) + item) * span + band, return_counts=True)
         following = np.zeros(len(bands), np.int64)
         if len(bands):
             next_to = np.flatnonzero(bands[1:] == bands[:-1] + 1)
             following[next_to] = counts[next_to + 1]
-        item, band = bands >> 40, bands & ((1 << 40) - 1)
+        pair, band = np.divmod(bands, span)
+        doc, item = np.divmod(pair, len(self.ids))
         enough = counts + following >= self.bounds[item]
-        item, band = item[enough], band[enough]
-        return item, band * (self.edits[item] + 1) - self.lengths[item]
+        doc, item, band = doc[enough], item[enough], band[enough]
+        return item, doc, bounds[doc] + band * (self.edits[item] + 1) - self.lengths[item]
 
 
-def align(passages: list[np.ndarray], text: np.ndarray, diagonals: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def align(passages: list[np.ndarray], text: np.ndarray, low: np.ndarray, high: np.ndarray, diagonals: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least edits of each passage within its band of diagonals, and where the match ends.
 
-    The passage is matched whole; the text may start and end anywhere in the band.
+    The passage is matched whole; the match may start and end anywhere in the
+    band.  Letters of ``text`` outside ``low`` to ``high`` belong to other
+    documents and match nothing.
     """
     lengths = np.array([len(p) for p in passages])
     m, b = int(lengths.max()), int(widths.max())
@@ -121,7 +132,7 @@ def align(passages: list[np.ndarray], text: np.ndarray, diagonals: np.ndarray, w
     columns = diagonals[:, None] + step[None, :]
     for j in range(m):
         at = columns + j
-        inside = (at >= 0) & (at < len(text))
+        inside = (at >= low[:, None]) & (at < high[:, None])
         differs = ~inside | (text[np.where(inside, at, 0)] != padded[:, j : j + 1])
         moved = cost + differs
         moved[:, :-1] = np.minimum(moved[:, :-1], cost[:, 1:] + 1)
@@ -137,14 +148,13 @@ def _matches(index: PassageIndex, present: np.ndarray, texts: pa.Array) -> Itera
     for row, _, data, offsets in text_slices(texts):
         places = np.flatnonzero(_KEEP[data])  # where each letter stands in the bytes
         text = _LOWER[data[places]]
-        item, diagonal = index.regions(text, present)
+        bounds = np.searchsorted(places, offsets)
+        item, docs, diagonal = index.regions(text, bounds, present)
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         for a in range(0, len(item), ALIGNED):
-            for i, edits, start, end in _verify(index, text, item[a : a + ALIGNED], diagonal[a : a + ALIGNED]):
+            for i, doc, edits, start, end in _verify(index, text, bounds, item[a : a + ALIGNED], docs[a : a + ALIGNED], diagonal[a : a + ALIGNED]):
                 first, last = int(places[start]), int(places[end - 1])
-                doc = int(np.searchsorted(offsets, first, "right")) - 1
-                if last < offsets[doc + 1]:  # within one text
-                    found[doc, i] = min(found.get((doc, i), (1 << 20, 0, 0)), (edits, first, last + 1))
+                found[doc, i] = min(found.get((doc, i), (1 << 20, 0, 0)), (edits, first, last + 1))
         for (doc, i), (edits, first, end) in found.items():
             points = lambda upto: len(data[offsets[doc] : upto].tobytes().decode("utf-8", "ignore"))
             yield row + doc, i, edits, points(first), points(end)
@@ -173,24 +183,25 @@ def _holds(index: PassageIndex):
     return holds
 
 
-def _verify(index: PassageIndex, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Regions within the edit budget: passage, edits, first and end letter."""
+def _verify(index: PassageIndex, text: np.ndarray, bounds: np.ndarray, item: np.ndarray, doc: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Regions within the edit budget: passage, document, edits, first and end letter."""
     allowed = index.edits[item]
     # The match may drift by its edits to either side of the band.
     widths = 2 * (allowed + 1) + 2 * allowed
     passages = [index.texts[i] for i in item]
-    edits, end = align(passages, text, diagonal - allowed, widths)
+    low, high = bounds[doc], bounds[doc + 1]
+    edits, end = align(passages, text, low, high, diagonal - allowed, widths)
     good = np.flatnonzero(edits <= allowed)
     if not len(good):
         return
     # The same alignment from the right finds the start.
     room = 2 * allowed[good] + 1
     back = len(text) - end[good] - allowed[good]
-    _, start = align([passages[g][::-1] for g in good], text[::-1], back, room)
+    _, start = align([passages[g][::-1] for g in good], text[::-1], len(text) - high[good], len(text) - low[good], back, room)
     for g, s in zip(good, len(text) - start):
-        first, last = max(int(s), 0), min(int(end[g]), len(text))
+        first, last = max(int(s), int(low[g])), min(int(end[g]), int(high[g]))
         if first < last:
-            yield int(item[g]), int(edits[g]), first, last
+            yield int(item[g]), int(doc[g]), int(edits[g]), first, last
 
 
 def _blocks(passages: DataFrame, max_edit_percent: int) -> Iterator[PassageIndex]:

@@ -108,6 +108,19 @@ def test_passages_are_found_with_edits_and_clean_texts_stay(spark):
     assert find_passages(docs.filter(F.lit(False)), bench).count() == 0
 
 
+def test_clipped_passages_are_found_whatever_text_is_next(spark):
+    """The texts before and after hold just the letters that were clipped."""
+    rng = random.Random(2)
+    text = lambda n: "".join(rng.choice("aeioulnrst") for _ in range(n))
+    passage = text(100)
+    texts = [text(200) + passage[:-4], passage[-4:] + text(200), text(200) + passage[:4], passage[4:] + text(200), passage[3:-3], passage[:-12], passage[-12:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    bench = spark.createDataFrame([(0, passage)], "item_id bigint, text string")
+    found = {r.doc_id: (r.edits, r.start, r.end) for r in find_passages(docs, bench).collect()}
+    assert found == {0: (4, 200, 296), 3: (4, 0, 96), 4: (6, 0, 94)}
+    assert {r.doc_id for r in decontaminate(docs, bench).collect()} == {1, 2, 5, 6}
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Insults are made up; half of the unseen ones carry endings that training lacks."""
     rng = random.Random(4)

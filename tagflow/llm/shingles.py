@@ -80,7 +80,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     words, bounds = word_hashes(data, offsets)
     odd = mix(np.arange(1, width + 1, dtype=U64)) | U64(1)
     joined = np.zeros(len(words), U64)
-    for k in range(width):
+    for k in range(min(width, len(words))):
         joined[: len(words) - k] += words[k:] * odd[k]
     joined = mix(joined)
     sets = []

@@ -21,6 +21,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +54,13 @@ class IdEncoder:
 
     A plain byte-level BPE vocabulary whose ids follow its merge order is
     encoded by tiktoken, which gives the same ids about four times as fast.
-    Any other definition is run as it is.
+    Any other definition is run as it is, and so is any text that tiktoken
+    refuses: its pattern search gives up on a million white-space characters
+    in a row.
     """
 
     def __init__(self, definition: str):
+        self.definition = definition
         parts = json.loads(definition)
         model, split = parts["model"], parts.get("pre_tokenizer") or {}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model.get("merges", ()))
@@ -69,12 +73,25 @@ class IdEncoder:
             names = _byte_names()
             ranks = {bytes(names[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
             encoding = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-            self.ids = lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+            def ids(text: str) -> bytes:
+                try:
+                    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+                except ValueError:
+                    return self._as_defined(text)
+
+            self.ids = ids
         else:
-            from tokenizers import Tokenizer
+            self.ids = self._as_defined
+
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
 
-            tokenizer = Tokenizer.from_str(definition)
-            self.ids = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _as_defined(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _cut(definition: str, capacity: int):

@@ -86,6 +86,14 @@ def test_packed_pieces_rebuild_every_document(spark, tokenizer_file):
         assert [o for o, _ in sorted(pieces)] == [sum(n for _, n in sorted(pieces)[:k]) for k in range(len(pieces))]
 
 
+def test_a_million_blanks_are_packed(spark, tokenizer_file):
+    text = "a" + " " * 1_200_000 + "b"
+    ids = np.array([*Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids, 0], "<u4")
+    found = pack_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), tokenizer_file).collect()
+    assert sum(r.length for r in found) == len(ids)
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in found)
+
+
 def test_passages_are_found_with_edits_and_clean_texts_stay(spark):
     rng = random.Random(8)
     text = lambda n: " ".join("".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9))) for _ in range(n))

@@ -1,67 +1,116 @@
-"""Balanced sharding that keeps linked documents together.
-
-Documents that share a group are linked.  Starting from an even spread, every
-document looks at the shards of its group and asks to move where most of the
-group is; a move is granted while the target shard has room under its quota.
-After a few such passes most groups sit in one shard and sizes are still about
-even.  The last pass gathers the groups that remain divided.
-
-A final step makes the sizes exact: documents are sorted by shard and group,
-numbered, and the sequence is cut at the quotas, so row counts differ by one
-at most and only the groups at a cut are divided.  The largest group can exceed
-a shard; it then fills neighbouring shards.
-
-A group is only ever handled through its counts per shard, and the numbering
-comes from sorted ranges that split inside a group, so no task needs a whole
-group or shard.
+"""Balanced sharding that keeps equal documents together.
+
+Documents with equal texts form a group.  Only the number of groups of each
+size matters for a plan, so it is made from that histogram, whatever the size
+of the corpus.  Every shard has a quota of rows, and quotas differ by one at
+most.  Groups are placed whole, largest first, where there is room.  Documents
+without copies come last and fill what is left, which makes the row counts exact.
+
+A group is divided only when no shard has room for it: always when it is larger
+than a shard, else when the groups placed before leave no gap of its size.
+
+The plan gives successive rows to the shards in runs.  Row numbers come from
+sorted ranges that split inside a group, so no task needs a whole group or
+shard.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tagflow.llm.common import stage_table
 
-PASSES = 3
-ROOM = 1.05  # how far a shard may exceed its even share between passes
+
+def _evenly(room: list[int], copies: int, many: int) -> list[int]:
+    """How many of ``many`` groups each shard takes if the room left is to be about even."""
+    takes = lambda level: [max(0, r - level) // copies for r in room]
+    if sum(takes(0)) <= many:
+        return takes(0)
+    level = bisect_left(range(max(room) + 1), -many, key=lambda x: -sum(takes(x)))
+    found = takes(level)
+    missing = many - sum(found)
+    for shard, more in enumerate(takes(level - 1)):
+        if missing and more > found[shard]:
+            found[shard] += 1
+            missing -= 1
+    return found
 
 
-def _granted(requests: list, shards: int, total: int) -> list[float]:
-    """The share of moves into each shard that its quota allows.
+def _tightly(room: list[int], copies: int, many: int) -> list[int]:
+    """The same, but the fullest shards take what they can, so that large gaps stay."""
+    found = [0] * len(room)
+    for shard in sorted(range(len(room)), key=room.__getitem__):
+        found[shard] = min(many, room[shard] // copies)
+        many -= found[shard]
+    return found
 
-    ``requests`` has one row per present and wanted shard, so at most the
-    square of the number of shards.
+
+class ShardPlan:
+    """Which rows go where, given the number of groups of each size.
+
+    ``runs`` has for each size the runs of its rows in order: number of rows,
+    shard and first slot there.  ``n_divided`` counts the groups in several shards.
     """
-    load, leaving, coming = [0] * shards, [0] * shards, [0] * shards
-    for r in requests:
-        load[r["shard"]] += r["n"]
-        if r["wanted"] != r["shard"]:
-            leaving[r["shard"]] += r["n"]
-            coming[r["wanted"]] += r["n"]
-    quota = ROOM * total / shards
-    return [min(1.0, max(0.0, quota - load[s] + leaving[s]) / coming[s]) if coming[s] else 0.0 for s in range(shards)]
-
-
-def _move_to_neighbours(state: DataFrame, shards: int, turn: int, last: bool) -> DataFrame:
-    """One pass: each document asks for the shard of most of its group; quotas decide, but for the last pass."""
-    homes = (
-        state.groupBy("group", "shard")
-        .agg(F.count("*").alias("n"))
-        .groupBy("group")
-        .agg(F.max(F.struct("n", (-F.col("shard")).alias("minus"))).alias("most"), F.count("*").alias("n_shards"))
-        .filter("n_shards > 1")
-        .select("group", (-F.col("most.minus")).alias("home"))
-    )
-    asked = state.join(homes, "group", "left").withColumn("wanted", F.coalesce("home", "shard")).drop("home")
-    if last:
-        return asked.withColumn("shard", F.col("wanted")).drop("wanted")
-    asked = stage_table(asked, "shard_moves")
-    requests = asked.groupBy("shard", "wanted").agg(F.count("*").alias("n")).collect()
-    granted = F.array(*[F.lit(x) for x in _granted(requests, shards, sum(r["n"] for r in requests))])
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
-    return asked.withColumn("shard", F.when(lot < F.get(granted, F.col("wanted")), F.col("wanted")).otherwise(F.col("shard"))).drop("wanted")
+
+    def __init__(self, groups: dict[int, int], quotas: list[int], share=_evenly):
+        self.quotas, self.room = quotas, list(quotas)
+        self.runs: dict[int, list[tuple[int, int, int]]] = {copies: [] for copies in groups}
+        self.n_divided = 0
+        waiting = []
+        for copies in sorted(groups.keys() - {1}, reverse=True):
+            taken = share(self.room, copies, groups[copies])
+            for shard, many in enumerate(taken):
+                self._put(copies, shard, many * copies)
+            left = [copies] * (groups[copies] - sum(taken))
+            if copies > max(quotas):
+                self._divide(left)
+            else:
+                waiting += left  # smaller groups may still fit whole
+        self._divide(waiting)
+        for shard in range(len(quotas) if 1 in groups else 0):
+            self._put(1, shard, self.room[shard])
+
+    def _put(self, copies: int, shard: int, rows: int) -> None:
+        if rows:
+            self.runs[copies].append((rows, shard, self.quotas[shard] - self.room[shard]))
+            self.room[shard] -= rows
+
+    def _divide(self, groups: list[int]) -> None:
+        """Deal each group over as few shards as hold it."""
+        self.n_divided += len(groups)
+        for copies in groups:
+            left = copies
+            while left:
+                shard = max(range(len(self.room)), key=self.room.__getitem__)
+                rows = min(left, self.room[shard])
+                self._put(copies, shard, rows)
+                left -= rows
+
+
+def plan_shards(groups: dict[int, int], shards: int) -> ShardPlan:
+    """An even mix of large and small groups in all shards, or a tighter plan if that divides fewer."""
+    small, larger = divmod(sum(copies * many for copies, many in groups.items()), shards)
+    quotas = [small + (shard < larger) for shard in range(shards)]
+    return min((ShardPlan(groups, quotas, share) for share in (_evenly, _tightly)), key=lambda plan: plan.n_divided)
+
+
+def _run_table(plan: ShardPlan) -> pa.Table:
+    """One row per group size with the first row number, shard and first slot of each run."""
+    table, row = [], 0
+    for copies, runs in sorted(plan.runs.items()):
+        firsts = []
+        for rows, _, _ in runs:
+            firsts.append(row)
+            row += rows
+        table.append((copies, firsts, [shard for _, shard, _ in runs], [slot for _, _, slot in runs]))
+    types = [pa.int64(), *[pa.list_(pa.int64())] * 3]
+    columns = zip(*table) if table else [[]] * 4
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["copies", "firsts", "shards", "slots"])
 
 
 def number_rows(df: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -74,14 +123,14 @@ def number_rows(df: DataFrame, order: list[str], name: str) -> DataFrame:
     return placed.join(F.broadcast(starts), "part").withColumn("rank", F.col("first") + F.col("at")).drop("part", "at", "place", "first")
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, passes: int = PASSES) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Give every document a ``shard`` and a gapless ``slot`` in it.
 
     Row counts of the shards differ by one at most.  Documents with equal
-    texts form a group and share a shard as far as those counts allow.
+    texts form a group and share a shard, unless no shard has room for the group.
     ``size`` is the text's UTF-8 length plus 8, ``text_crc32`` its checksum; a
     null text counts as an empty one.  Repeated rows each take a slot.  With
-    fewer documents than shards the last shards stay empty.
+    fewer documents than shards some shards stay empty.
     """
     text = F.coalesce("text", F.lit(""))
     state = docs.select(
@@ -89,20 +138,19 @@ def shard_documents(docs: DataFrame, shards: int = 24, passes: int = PASSES) ->
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("group"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
     )
     state = stage_table(state, "shard_state")
-    for turn in range(passes):
-        state = _move_to_neighbours(state, shards, turn, last=turn == passes - 1)
-    ranked = number_rows(state, ["shard", "group", "doc_id"], "shard_order")
-    total = ranked.count()
-    small, larger = divmod(total, shards)  # the first `larger` shards take one row more
-    edge = larger * (small + 1)
-    rank = F.col("rank")
-    shard = F.when(rank < edge, F.floor(rank / (small + 1))).otherwise(larger + F.floor((rank - edge) / max(small, 1)))
-    first = F.when(F.col("shard") < larger, F.col("shard") * (small + 1)).otherwise(edge + (F.col("shard") - larger) * small)
-    return (
-        ranked.withColumn("shard", shard.cast("int"))
-        .withColumn("slot", (rank - first).cast("long"))
-        .select("doc_id", "size", "text_crc32", "shard", "slot")
+    groups = stage_table(state.groupBy("group").agg(F.count("*").alias("copies")), "shard_groups")
+    histogram = {r["copies"]: r["n"] for r in groups.groupBy("copies").agg(F.count("*").alias("n")).collect()}
+    runs = docs.sparkSession.createDataFrame(_run_table(plan_shards(histogram, shards)))
+
+    copied = state.join(groups.filter("copies > 1"), "group", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    ranked = number_rows(copied, ["copies", "group", "doc_id"], "shard_order").join(F.broadcast(runs), "copies")
+    run = F.size(F.filter("firsts", lambda first: first <= F.col("rank"))) - 1
+    return ranked.withColumn("run", run).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.get("shards", F.col("run")).cast("int").alias("shard"),
+        (F.get("slots", F.col("run")) + F.col("rank") - F.get("firsts", F.col("run"))).alias("slot"),
     )

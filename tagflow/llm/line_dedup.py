@@ -97,9 +97,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN
         for top in range(span["most"], span["least"] - 1, -width):
             runs.add(lines.filter((F.col("doc_id") <= top) & (F.col("doc_id") > top - width)))
         common = runs.common(min_docs).select(*KEY, "owner")
-        drops = lines.join(common, KEY).filter("doc_id <> owner").groupBy("doc_id", "text_hash").agg(F.collect_list("pos").alias("drops"))
+        drops = lines.join(common, KEY).filter("doc_id <> owner").groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("drops"))
     else:
-        drops = lines.groupBy("doc_id", "text_hash").agg(F.collect_list("pos").alias("drops")).limit(0)
+        drops = lines.groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("drops")).limit(0)
 
     # Working columns carry a leading underscore, so that columns of the documents stay apart.
     drops = drops.select(F.col("doc_id"), F.col("text_hash").alias("_hash"), F.col("drops").alias("_drops"))

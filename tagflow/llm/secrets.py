@@ -27,7 +27,7 @@ BASE_PATTERNS = (
     ("hex", r"([0-9a-f]{24,})", 1, 24),
 )
 # Long strings that mix digits and letters, as most issued tokens do.
-CANDIDATE = ("owned", r"(?<![A-Za-z0-9_-])((?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{20,})", 1, 20)
+CANDIDATE = ("owned", r"(?<![A-Za-z0-9_-])((?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,})", 1, 20)
 MAX_OWNERS = 2
 SPAN = "array<struct<start:int,kind_no:int,kind:string,end:int,value_hash:bigint>>"
 

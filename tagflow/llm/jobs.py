@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.llm.common import stage_table, with_group_values
 from tagflow.llm.decontamination import find_passages
 from tagflow.llm.html_text import extract_text, train_labeller
 from tagflow.llm.line_dedup import dedup_lines
 from tagflow.llm.near_duplicates import near_duplicates
 from tagflow.llm.packing import pack_documents
 from tagflow.llm.quality import judge_quality
+from tagflow.llm.repeated_spans import remove_repeated_spans
 from tagflow.llm.secrets import scan_secrets, secret_digest
 from tagflow.llm.sharding import shard_documents
 from tagflow.llm.toxicity import TOXIC_FROM, ToxicityModel, toxicity, train_toxicity
 from tagflow.llm.url_filter import filter_urls
+from tagflow.llm.vector_codes import compress_vectors
 from tagflow.sources.tables import load_table
 
 # Verdict, host and path prefix of the site rules in force.
@@ -99,3 +103,25 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = load_table(spark, folder, "pages")
     return extract_text(pages, train_labeller(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def corpus_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document as part of a passage that an earlier document holds, and a digest of what stays."""
+    kept = remove_repeated_spans(load_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label as a whole, and a digest of the codebooks."""
+    codes, books = compress_vectors(load_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    numbers = ",".join(str(x) for book in books.books for x in book.ravel().tolist())
+    # Null labels form a group of their own, so the key is a struct; sums may outgrow 64 bits.
+    keyed = codes.withColumns({"key": F.struct("label"), "exact": F.col("error").cast("decimal(38,0)")})
+    summed = with_group_values(stage_table(keyed, "vector_codes"), ["key"], "id", {"label_error": (F.sum, "exact")})
+    return summed.select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.least("label_error", F.lit(2**63 - 1).cast("decimal(38,0)")).cast("bigint").alias("label_error"),
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

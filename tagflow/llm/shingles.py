@@ -57,11 +57,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each word, A-Z counting as lower case."""
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A hash of each word, A-Z counting as lower case unless ``fold_case`` is off."""
     up, down = _Powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum((_LOWER[data].astype(U64) + U64(1)) * up[:-1], out=sums[1:])
+    np.cumsum(((_LOWER[data] if fold_case else data).astype(U64) + U64(1)) * up[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 

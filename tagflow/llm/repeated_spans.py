@@ -9,8 +9,8 @@ The graph is far too large to keep edge by edge, so it is built compacted:
 2. Paths meet in a join on the anchor.  Where all paths of an anchor are equal,
    the graph does not branch there: the first document to hold the path is the
    first for each of its edges, and the whole path is decided at once.
-3. Where paths differ, the graph branches.  Only there, the edges are read one
-   by one from the texts, at the coordinates that the paths carry, and joined.
+3. Where paths differ, the graph branches.  Only there, the edges of each different path are read one
+   by one from a text that holds it, at the coordinates that the path carries, and joined.
 
 An edge is known by its anchor and its own hash, 128 bits together.
 """
@@ -178,14 +178,15 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     paths = stage_table(graph_paths(keyed, width), "graph_paths")
     variants = {"least_content": (F.min, "content"), "most_content": (F.max, "content")}
     shared = with_group_values(paths, ["anchor"], "doc_id", _HOLDERS | variants, "owner < last")
-    shared = stage_table(
-        shared.select("doc_id", "text_hash", "start", "edges", "anchor", "owner", (F.col("least_content") < F.col("most_content")).alias("branches")),
-        "shared_paths",
-    )
-    whole = shared.filter("not branches and doc_id > owner").select("doc_id", "text_hash", "start", "edges")
+    branches = (F.col("least_content") < F.col("most_content")).alias("branches")
+    shared = stage_table(shared.select("doc_id", "text_hash", "start", "edges", "anchor", "content", "owner", branches), "shared_paths")
+    # Where the graph branches, copies of a path still go whole: the first document with this very path holds all its edges.
+    alike = with_group_values(shared.filter("branches").drop("owner"), ["anchor", "content"], "doc_id", {"owner": (F.min, "doc_id")})
+    alike = stage_table(alike, "branching_paths")
+    whole = shared.filter("not branches").unionByName(alike).filter("doc_id > owner").select("doc_id", "text_hash", "start", "edges")
 
     key = ["doc_id", "text_hash"]
-    branching = shared.filter("branches").groupBy(*key).agg(F.collect_set(F.struct("start", "edges", "anchor")).alias("paths"))
+    branching = alike.filter("doc_id = owner").groupBy(*key).agg(F.collect_set(F.struct("start", "edges", "anchor")).alias("paths"))
     edges = stage_table(_edges(keyed.join(branching, key), width), "branching_edges")
     single = with_group_values(edges, ["anchor", "edge"], "doc_id", _HOLDERS, "owner < last").filter("doc_id > owner").select(*key, "start", F.lit(1).alias("edges"))
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tagflow.operators.sampling import DEFAULT_SEED
 
 
-def fit_bisecting_kmeans(df: DataFrame, k: int, features_col: str = "features", seed: int = DEFAULT_SEED, max_iter: int = 20) -> BisectingKMeansModel:
-    return BisectingKMeans(k=k, featuresCol=features_col, predictionCol="cluster", seed=seed, maxIter=max_iter).fit(df)
+def fit_bisecting_kmeans(df: DataFrame, k: int, features_col: str = "features", seed: int = DEFAULT_SEED, max_iter: int = 20, weight_col: str | None = None) -> BisectingKMeansModel:
+    """Divisive k-means; a row counts as ``weight_col`` rows (default: one)."""
+    kmeans = BisectingKMeans(k=k, featuresCol=features_col, predictionCol="cluster", seed=seed, maxIter=max_iter)
+    return (kmeans if weight_col is None else kmeans.setWeightCol(weight_col)).fit(df)
 
 
 def assign_clusters(model: BisectingKMeansModel, df: DataFrame) -> DataFrame:

@@ -183,9 +183,12 @@ def _number_rows(rows: DataFrame, start: F.Column | int = 0) -> DataFrame:
     return rows.join(F.broadcast(offsets), "grp").withColumn("pos", (F.col("offset") + rank + F.lit(start)).cast("bigint"))
 
 
-def number_dictionary(derived: DataFrame, fixed: DataFrame) -> DataFrame:
-    """Full dictionary rows with ``id`` 1..N: spec parents in spec order, by code, then fixed tags in line order."""
-    numbered = _number_rows(_combined(derived, fixed))
+def number_dictionary(derived: DataFrame, fixed: DataFrame, after: int | None = None) -> DataFrame:
+    """Full dictionary rows with ``id`` 1..N: spec parents in spec order, by code, then fixed tags in line order.
+
+    With ``after`` the fixed tags follow the tags of that spec line (its ``seq``) instead.
+    """
+    numbered = _number_rows(_combined(derived, fixed, after))
     return numbered.select(
         F.col("pos").alias("id"),
         F.col("tag_code").cast("bigint").alias("tag_code"),
@@ -220,10 +223,14 @@ def build_tag_dictionary(
     spec: Sequence[SpecLine],
     fixed: DataFrame,
     capacities: Mapping[int, int] | None = None,
+    after: int | None = None,
 ) -> DataFrame:
-    """The complete dictionary: ``(id, tag_code, tag_value, tag_name, parent_tag_code, parent_tag_name, tag_desc)``."""
+    """The complete dictionary: ``(id, tag_code, tag_value, tag_name, parent_tag_code, parent_tag_name, tag_desc)``.
+
+    ``after`` places the fixed tags (see :func:`number_dictionary`).
+    """
     derived = assign_tag_codes(df, spec, capacities)
-    return number_dictionary(derived, fixed).drop("source")
+    return number_dictionary(derived, fixed, after).drop("source")
 
 
 def update_tag_dictionary(

@@ -17,36 +17,51 @@ import json
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.labels import flag_equals, int_flag
 from tagflow.functions.text import java_trim
+from tagflow.operators.profiles import number_within_groups
+from tagflow.sources.sinks import shared_folder, stored
 
 # Widest vocabulary indexed through a constant map (a short generated scan);
-# wider ones use hash lookups.
+# wider ones stay a table and are joined.
 MAX_INLINE_VOCABULARY = 1_024
 
 # Insurance types in the order of their one-hot positions.
 INSURANCE_TYPES = ("health", "motor", "travel", "accident", "household")
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, value, rows)`` of all columns in one partial aggregation; null is not counted."""
+    cells = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("cell")
+    ).select("cell.column_name", "cell.value")
+    return cells.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def string_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, rows, idx)``: values as stored, null not indexed.
 
     Counting is a partial aggregation (one row per value per partition is
     shuffled); only the per-column vocabulary reaches the ranking window.
     """
-    cells = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("cell")
-    ).select("cell.column_name", "cell.value")
-    counts = cells.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return value_counts(df, columns).withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 
 
 def _with_k(indexed: DataFrame) -> DataFrame:
@@ -98,47 +113,83 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_last: bool, suffix:
       0) are left out.
     * otherwise: width k.  Null and unseen values encode as zeros.
 
-    One aggregation over ``df`` counts every column's values (the
-    :func:`string_index` table, partial-aggregated per partition); only the
-    vocabularies reach the driver.  One :class:`CategoryIndexer` maps every
-    column's labels to indexes, the dropped / unseen category being the extra
-    last index, which the encoder drops; the encoder reads its sizes from the
+    One aggregation over ``df`` counts every column's values (partial-aggregated per
+    partition).  A vocabulary of up to ``MAX_INLINE_VOCABULARY`` values becomes a constant in a
+    :class:`CategoryIndexer`.  Once a column has more, the vocabularies stay a table, which a
+    :class:`VocabularyIndexer` joins; the driver only sees how long they are.  In both, the dropped / unseen
+    category is the extra last index, which the encoder drops; the encoder reads its sizes from the
     index metadata and needs no further pass.
     """
     if not columns:
         return [], []
-    vocab: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in string_index(df, columns).collect():
-        vocab[r.column_name].append((r.idx, r.value))
-    kept, labels = [], []
-    for c in columns:
-        labs = [v for _, v in sorted(vocab[c])]
-        if drop_last:
-            if len(labs) < 2:
-                continue
-            labs = labs[:-1]
-        elif not labs:
-            continue
-        kept.append(c)
-        labels.append(labs)
+    counts = stored(value_counts(df, columns), "vocabularies")
+    sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    widths = {c: sizes.get(c, 0) - int(drop_last) for c in columns}
+    kept = [c for c in columns if widths[c] > 0]
     if not kept:
         return [], []
-    if max(len(labs) for labs in labels) <= MAX_INLINE_VOCABULARY:
-        indexers = [CategoryIndexer(inputCols=kept, outputCols=[f"{c}__idx" for c in kept], labels=labels)]
+    outputs = [f"{c}__idx" for c in kept]
+    if max(widths.values()) <= MAX_INLINE_VOCABULARY:
+        ranked = sorted(counts.collect(), key=lambda r: (-r["rows"], r["value"]))
+        labels = [[r["value"] for r in ranked if r["column_name"] == c][: widths[c]] for c in kept]
+        indexer = CategoryIndexer(inputCols=kept, outputCols=outputs, labels=labels)
     else:
-        # Wide vocabularies: hash lookups, one index model per column (a
-        # multi-column model built from labels pads unequal vocabularies).
-        indexers = [
-            StringIndexerModel.from_labels(labs, inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
-            for c, labs in zip(kept, labels)
-        ]
-    schema_only = df.sparkSession.createDataFrame([], df.schema)
-    for ix in indexers:
-        schema_only = ix.transform(schema_only)
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}__idx" for c in kept], outputCols=[f"{c}{suffix}" for c in kept], dropLast=True
-    ).fit(schema_only)
-    return [*indexers, encoder], [f"{c}{suffix}" for c in kept]
+        numbered = number_within_groups(counts, "column_name", [F.desc("rows"), F.asc("value")])
+        table = shared_folder(df.sparkSession, "vocabularies")
+        numbered.select("column_name", "value", (F.col("member_no") - 1).alias("idx")).write.parquet(table)
+        indexer = VocabularyIndexer(inputCols=kept, outputCols=outputs, table=table, widths=[widths[c] for c in kept])
+    schema_only = indexer.transform(df.sparkSession.createDataFrame([], df.schema))
+    encoder = OneHotEncoder(inputCols=outputs, outputCols=[f"{c}{suffix}" for c in kept], dropLast=True).fit(schema_only)
+    return [indexer, encoder], [f"{c}{suffix}" for c in kept]
+
+
+class _VocabularyWriter(DefaultParamsWriter):
+    """Saves the vocabulary table beside the parameters."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        SparkSession.active().read.parquet(self.instance.getTable()).write.parquet(f"{path}/vocabulary")
+
+
+class _VocabularyReader(DefaultParamsReader):
+    def load(self, path: str) -> VocabularyIndexer:
+        return super().load(path)._set(table=f"{path}/vocabulary")
+
+
+class VocabularyIndexer(Transformer, HasInputCols, HasOutputCols, MLReadable, MLWritable):
+    """Index categories by a table of vocabularies: ``column_name, value, idx``.
+
+    Each column is joined with its part of the table, so a vocabulary may have millions of values.
+    Null, unseen values and indexes from the column's width on give the width.
+    """
+
+    table = Param(Params._dummy(), "table", "path of the vocabulary table", typeConverter=TypeConverters.toString)
+    widths = Param(Params._dummy(), "widths", "number of indexed values of each column", typeConverter=TypeConverters.toListInt)
+
+    def __init__(self, inputCols: list[str] | None = None, outputCols: list[str] | None = None, table: str | None = None, widths: list[int] | None = None):
+        super().__init__()
+        given = {"inputCols": inputCols, "outputCols": outputCols, "table": table, "widths": widths}
+        self._set(**{k: v for k, v in given.items() if v is not None})
+
+    def getTable(self) -> str:
+        return self.getOrDefault(self.table)
+
+    def write(self) -> MLWriter:
+        return _VocabularyWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _VocabularyReader(cls)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        vocabulary = dataset.sparkSession.read.parquet(self.getTable())
+        out = dataset
+        for c, name, width in zip(self.getInputCols(), self.getOutputCols(), self.getOrDefault(self.widths)):
+            part = vocabulary.filter((F.col("column_name") == c) & (F.col("idx") < width)).select(F.col("value").alias("_value"), F.col("idx").alias("_idx"))
+            meta = {"ml_attr": {"type": "nominal", "name": name, "num_vals": width + 1}}
+            index = F.coalesce("_idx", F.lit(width)).cast("double").alias(name, metadata=meta)
+            out = out.join(part, out[c].cast("string") == part["_value"], "left").select(*[out[x] for x in out.columns], index)
+        return out
 
 
 class CategoryIndexer(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import java_trim
+from tagflow.sources.sinks import stored
 from tagflow.sources.tables import drop_header_rows
 
 PROFILE_KEY = "id"
@@ -83,43 +84,39 @@ def upsert_profiles(current: DataFrame, incoming: DataFrame, key: str = PROFILE_
 
 
 def number_within_groups(
-    rows: DataFrame, group_col: str, order_col: str, bucket_width: int = 4096, tie_break: Sequence[str] = ()
+    rows: DataFrame, group_col: str, order: str | Sequence[str | Column], ranges: int | None = None, tie_break: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``member_no`` (1.. in ``order_col`` order within ``group_col``) and ``group_size``.
-
-    A group can hold a large share of all rows, so the numbering never puts
-    one group in one task: rows are cut into (group, order bucket) pieces of
-    at most ``bucket_width`` order values, each piece is numbered on its own,
-    and the piece sizes (a small table) give every piece its offset in the
-    group.  ``order_col`` must be integral; equal values take consecutive
-    numbers ordered by the ``tie_break`` columns (in any order without them).
+    """Add ``member_no`` (1.. in the given order within ``group_col``) and ``group_size``.
+
+    A group can hold a large share of all rows, so no task gets a whole group.  All rows are
+    sorted into ranges by group and order (``ranges`` of them, by default as many as shuffles have partitions).
+    A range may cut a group anywhere.  The row's place in its range and the size of the group's
+    pieces in earlier ranges, at most one for each range, give its number.  Rows equal in the order take
+    consecutive numbers by the ``tie_break`` columns (in any order without them).
     """
-    cut = rows.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
-    pieces = cut.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_piece_rows"))
+    keys = [group_col, *([order] if isinstance(order, str) else order), *tie_break]
+    dealt = rows.repartitionByRange(*([] if ranges is None else [ranges]), *keys).sortWithinPartitions(*keys)
+    # Stored, so that every later step sees the same ranges.  The id holds the range in its upper bits and counts the range's rows.
+    placed = stored(dealt.withColumn("_at", F.monotonically_increasing_id()), "numbering").withColumn("_range", F.shiftright("_at", 33))
+    pieces = placed.groupBy(group_col, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
     by_group = Window.partitionBy(group_col)
-    offsets = pieces.select(
-        group_col,
-        "_bucket",
-        F.coalesce(F.sum("_piece_rows").over(by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_piece_rows").over(by_group).alias("group_size"),
+    earlier = F.sum("_rows").over(by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select(
+        F.col(group_col).alias("_group"),
+        F.col("_range").alias("_piece"),
+        (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_offset"),
+        F.sum("_rows").over(by_group).alias("group_size"),
     )
-    local = F.row_number().over(Window.partitionBy(group_col, "_bucket").orderBy(order_col, *tie_break))
-    numbered = cut.withColumn("_local_no", local)
     # Null is a group of its own, so the pieces are matched null-safely.
-    pieces_of = offsets.withColumnRenamed(group_col, "_group").withColumnRenamed("_bucket", "_piece")
-    on = F.col(group_col).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_piece"))
-    return numbered.join(pieces_of, on).select(
-        *[c for c in rows.columns],
-        (F.col("_offset") + F.col("_local_no")).cast("int").alias("member_no"),
-        F.col("group_size").cast("bigint").alias("group_size"),
-    )
+    on = F.col(group_col).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_piece"))
+    return placed.join(pieces, on).select(*rows.columns, (F.col("_at") + F.col("_offset")).cast("int").alias("member_no"), "group_size")
 
 
-def group_by_suffix(profiles: DataFrame, n: int = 2, bucket_width: int = 4096) -> DataFrame:
+def group_by_suffix(profiles: DataFrame, n: int = 2, ranges: int | None = None) -> DataFrame:
     """``(suffix, id, member_no, group_size)``: profiles grouped by the last ``n``
     characters of ``card_no`` and numbered by id within each group
     (see :func:`number_within_groups`)."""
     rows = profiles.filter(F.col("card_no").isNotNull() & (F.length("card_no") >= n)).select(
         F.right(F.col("card_no"), F.lit(n)).alias("suffix"), F.col("id")
     )
-    return number_within_groups(rows, "suffix", "id", bucket_width).select("suffix", "id", "member_no", "group_size")
+    return number_within_groups(rows, "suffix", "id", ranges).select("suffix", "id", "member_no", "group_size")

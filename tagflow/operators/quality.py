@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.numbers import parse_int, parse_long
 from tagflow.functions.text import java_trim, remove_final_cr
-from tagflow.sources.lines import data_lines, is_blank_line, is_header_line, name_fields
+from tagflow.sources.lines import FIELD_SEPARATOR, data_lines, is_blank_line, is_header_line, name_fields
 from tagflow.sources.tables import HEADER_MARKER, drop_header_rows
 
 ROW_ID = "mios_trans_code"
@@ -97,24 +97,23 @@ def batch_file_audit(lines: DataFrame, width: int = 53) -> DataFrame:
     )
 
 
-def wrong_width_lines(lines: DataFrame, width: int = 53) -> DataFrame:
+def wrong_width_lines(lines: DataFrame, width: int = 53, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """Data lines whose field count is not ``width``: ``(line_id, file_name, line_no, field_count, line)``."""
-    data = data_lines(lines)
+    data = data_lines(lines, sep=sep)
     return data.filter(F.col("field_count") != width).select("line_id", "file_name", "line_no", "field_count", "line")
 
 
-def convert_batch_lines(lines: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def convert_batch_lines(lines: DataFrame, names: Sequence[str], sep: str = FIELD_SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """``(table, rejects)``: lines with exactly ``len(names)`` fields as named string columns.
 
     ``table`` has ``line_id, file_name, received_at`` and one column per
-    name, values unchanged (empty stays '').  ``rejects`` lists the other
-    data lines with their field count.
+    name, values unchanged (empty stays '').  ``rejects`` has the other
+    data lines whole, with their field count, so that they can be repaired.
     """
-    data = data_lines(lines)
+    data = data_lines(lines, sep=sep)
     ok = data.filter(F.col("field_count") == len(names))
     table = ok.select("line_id", "file_name", "received_at", *name_fields(ok, names))
-    rejects = data.filter(F.col("field_count") != len(names)).select("line_id", "field_count")
-    return table, rejects
+    return table, wrong_width_lines(lines, len(names), sep)
 
 
 def named_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:

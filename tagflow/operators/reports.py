@@ -277,7 +277,7 @@ def reply_code_consistency(attempts: DataFrame) -> DataFrame:
     )
 
 
-def success_by_attempt_order(attempts: DataFrame, bucket_width: int = 4096) -> DataFrame:
+def success_by_attempt_order(attempts: DataFrame) -> DataFrame:
     """Success rate by the order of an attempt among its customer's attempts.
 
     Unique attempts with an integer row counter are numbered per customer
@@ -293,7 +293,7 @@ def success_by_attempt_order(attempts: DataFrame, bucket_width: int = 4096) -> D
         "cust_no", ROW_ID, parse_long(ROW_ID).alias("counter"), status().alias("status")
     ).filter(F.col("counter").isNotNull())
     # Counters such as '0001' and '1' read equal; their text, then the status, orders them.
-    numbered = number_within_groups(rows, "cust_no", "counter", bucket_width, tie_break=[ROW_ID, "status"])
+    numbered = number_within_groups(rows, "cust_no", "counter", tie_break=[ROW_ID, "status"])
     return numbered.groupBy(F.col("member_no").alias("attempt_no")).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == 1).alias("successes")
     ).withColumn("success_rate", F.col("successes") / F.col("attempts"))

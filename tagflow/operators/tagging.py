@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ DEFAULT_AGE_COLUMN = "user_age"
 # distributed (shuffle) join instead.
 MAX_BROADCAST_TAGS = 100_000
 # Up to so many range bands become one CASE arm each (generated code); more
-# are a constant array that each row filters.
+# are a sorted constant array that each row searches.
 MAX_UNROLLED_BANDS = 64
 # Largest number of distinct values of one parent looked up in an inline map
 # (a short generated scan); larger parents use a broadcast hash join.
@@ -165,20 +166,17 @@ class DictionaryRows:
 
 
 def _band_rows(dictionary: DataFrame, parent: int) -> list:
-    return (
+    rows = (
         parse_range_values(dictionary.filter(F.col("parent_tag_code") == F.lit(parent)))
         .filter(F.col("lo").isNotNull())
         .select("id", "tag_code", "parent_tag_code", "lo", "hi")
         .orderBy("id")
+        .limit(MAX_BROADCAST_TAGS + 1)
         .collect()
     )
-
-
-def _band_literal(bands: list) -> Column:
-    """Well-formed bands as a literal array (id order)."""
-    fields = ("id", "tag_code", "parent_tag_code", "lo", "hi")
-    values = json.dumps([{f: getattr(b, f) for f in fields} for b in bands])
-    return F.from_json(F.lit(values), "array<struct<id:bigint,tag_code:bigint,parent_tag_code:bigint,lo:int,hi:int>>")
+    if len(rows) > MAX_BROADCAST_TAGS:
+        raise ValueError(f"parent {parent} has more than {MAX_BROADCAST_TAGS} range tags")
+    return rows
 
 
 def unrolled_band_matches(age_col: str, bands: list) -> Column:
@@ -199,13 +197,29 @@ def unrolled_band_matches(age_col: str, bands: list) -> Column:
     return F.expr(f"flatten(array({', '.join(arms)}))")
 
 
-def band_matches(value: Column, bands: Column) -> Column:
-    """Bands ``[lo, hi)`` containing ``value``, as match structs; none for a null value."""
-    hits = F.filter(bands, lambda b: (b["lo"] <= value) & (value < b["hi"]))
-    return F.coalesce(
-        F.transform(hits, lambda b: F.struct(b["id"].alias("id"), b["tag_code"].alias("tag_code"), b["parent_tag_code"].alias("parent_tag_code"))),
-        F.array().cast(MATCH_TYPE),
-    )
+def _first_beyond(edges: list[int], value: Column) -> Column:
+    """How many of the ascending ``edges`` are at most ``value``, by binary search."""
+    array = F.from_json(F.lit(json.dumps(edges)), "array<int>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(edges).bit_length()))])
+    # Each step is taken if the edge it leads to is not beyond the value; past the end there is none.
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(array, at + step - 1) <= value, at + step).otherwise(at))
+
+
+def band_matches(value: Column, bands: list) -> Column:
+    """Bands ``[lo, hi)`` containing ``value``, as match structs in id order; none for a null value.
+
+    Bands are sorted by their lower edge.  Two binary searches find the last band that begins at or before the
+    value and the first one after which a band can still reach it.  Only the bands between are
+    compared, so the work of a row doesn't grow with the number of bands.
+    """
+    ordered = sorted(bands, key=lambda b: b.lo)
+    reach = list(accumulate((b.hi for b in ordered), max))
+    fields = ("id", "tag_code", "parent_tag_code", "hi")
+    literal = F.from_json(F.lit(json.dumps([{f: getattr(b, f) for f in fields} for b in ordered])), "array<struct<id:bigint,tag_code:bigint,parent_tag_code:bigint,hi:int>>")
+    begun, over = _first_beyond([b.lo for b in ordered], value), _first_beyond(reach, value)
+    near = F.slice(literal, over + 1, F.greatest(begun - over, F.lit(0)))
+    hits = F.transform(F.filter(near, lambda b: value < b["hi"]), lambda b: F.struct(b["id"].alias("id"), b["tag_code"].alias("tag_code"), b["parent_tag_code"].alias("parent_tag_code")))
+    return F.coalesce(F.when(value.isNotNull(), F.array_sort(hits)), F.array().cast(MATCH_TYPE))
 
 
 def with_tag_matches(
@@ -241,7 +255,7 @@ def with_tag_matches(
                 age_col = f"{name}_age"
                 out = out.withColumn(age_col, age).withColumn(name, unrolled_band_matches(age_col, bands)).drop(age_col)
             else:
-                out = out.withColumn(name, band_matches(age, _band_literal(bands)))
+                out = out.withColumn(f"{name}_age", age).withColumn(name, band_matches(F.col(f"{name}_age"), bands)).drop(f"{name}_age")
         else:
             key_name = f"{name}_key"
             inline = local.lookup_map(rule) if local is not None else None

@@ -18,7 +18,6 @@ per class to the driver).
 
 from __future__ import annotations
 
-import json
 import re
 
 from pyspark.ml import PipelineModel, Transformer
@@ -35,8 +34,9 @@ def class_labels(df: DataFrame, label_col: str = "label") -> list[float]:
 
 def label_index(label_col: str, labels: list[float]) -> Column:
     """The place of a label in ``labels`` (from 0), null for any other value."""
-    places = F.from_json(F.lit(json.dumps({str(v): i for i, v in enumerate(labels)})), "map<string,int>")
-    return F.try_element_at(places, F.col(label_col).cast("double").cast("string")).cast("double")
+    # Matched as numbers: as text, 20240101.0 and 2.0240101E7 would be two labels.
+    place = F.array_position(F.array(*[F.lit(v) for v in labels]).cast("array<double>"), F.col(label_col).cast("double"))
+    return F.when(place > 0, place - 1).cast("double")
 
 
 def label_mapper(labels: list[float], index_col: str = "class_index", output_col: str = "prediction") -> SQLTransformer:

@@ -8,16 +8,19 @@ writes its outputs, replacing earlier ones::
     python -m tagflow.plans.cli tag --data A --spec S --dictionary D --out T
     python -m tagflow.plans.cli tag-lines --lines L --spec S --dictionary D --out T --rejects R
     python -m tagflow.plans.cli train --data A --spec S --dictionary D --model M --result R [--algorithm logistic]
-    python -m tagflow.plans.cli score --lines L --spec S --dictionary D --model M --result R
+    python -m tagflow.plans.cli score --lines L --spec S --dictionary D --model M --result R [--schema C]
+    python -m tagflow.plans.cli retrain --data A --lines L --spec S --fixed F --schema C --out O
     python -m tagflow.plans.cli evaluate --data A --spec S --dictionary D --model M
-    python -m tagflow.plans.cli convert --lines L --schema C --out P --rejects R
+    python -m tagflow.plans.cli convert --lines L --schema C --out P --rejects R [--format csv|json|orc|...]
+    python -m tagflow.plans.cli tag-profiles --data P --dictionary D --out T
+    python -m tagflow.plans.cli click-model --lines C --model M --result R
     python -m tagflow.plans.cli validate --data A --out P --quarantine Q
     python -m tagflow.plans.cli dedupe --data A --out P
     python -m tagflow.plans.cli audit --lines L --out P --quarantine Q
     python -m tagflow.plans.cli stream-tags --inbox I --spec S --dictionary D --out O --checkpoint K
     python -m tagflow.plans.cli stream-scores --inbox I --spec S --dictionary D --model M --out O --checkpoint K
     python -m tagflow.plans.cli recipe --name profile_nb --data A --model M --result R [--spec S --dictionary D]
-    python -m tagflow.plans.cli segment --data A --out P [--k 3]
+    python -m tagflow.plans.cli segment --data A --out P [--by sex|profile] [--k 3]
     python -m tagflow.plans.cli cluster-clicks --lines C --out P [--k 10]
 
 Attempt data (``--data``) is a Parquet table of named columns, or
@@ -41,11 +44,15 @@ from pyspark.sql import functions as F
 from tagflow.functions.text import remove_final_cr
 from tagflow.operators import dictionary as dic
 from tagflow.operators import cluster, quality
-from tagflow.operators.tagging import tag_records
+from tagflow.operators.tagging import tag_profiles, tag_records
 from tagflow.plans import model_jobs, recipes, tag_model
+from tagflow.plans.file_jobs import convert_source
+from tagflow.plans.logistic import SOLVERS
+from tagflow.plans.retrain import retrain
 from tagflow.session import get_session
 from tagflow.sources.clicks import click_examples
 from tagflow.sources.config import load_column_names, load_feature_spec, parse_fixed_tags, parse_tag_dictionary
+from tagflow.sources.formats import schema_of
 from tagflow.sources.lines import delivery_lines, read_named, read_text_lines
 from tagflow.sources.sinks import tagged_lines, write_parquet, write_table, write_tag_dictionary
 from tagflow.sources.tables import drop_header_rows, is_parquet, spread
@@ -62,15 +69,19 @@ def config_lines(spark: SparkSession, path: str) -> DataFrame:
 def attempt_table(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
     """Attempts as named string columns, from Parquet or delimited text.
 
-    Text lines of another width than the schema are no attempts and are left
-    out; the ``convert`` command lists them.
+    Text lines of another width than the schema are no attempts.  Their number is reported on
+    standard error; the ``convert`` command lists them.
     """
     if is_parquet(spark, path):
         return spread(spark.read.parquet(path))
     if not schema:
         raise SystemExit("--schema is required for delimited attempt data")
     names = load_column_names(config_lines(spark, schema))
-    return spread(read_named(spark, path, names).filter(F.col("field_count") == len(names)).drop("field_count"))
+    table = read_named(spark, path, names)
+    left_out = table.filter(F.col("field_count") != len(names)).count()
+    if left_out:
+        print(json.dumps({"data": path, "lines_of_wrong_width": left_out}), file=sys.stderr)
+    return spread(table.filter(F.col("field_count") == len(names)).drop("field_count"))
 
 
 def report(**values) -> None:
@@ -115,7 +126,7 @@ def cmd_train(spark, a):
     data = attempt_table(spark, a.data, a.schema)
     spec = load_feature_spec(config_lines(spark, a.spec))
     dictionary = parse_tag_dictionary(config_lines(spark, a.dictionary))
-    result = tag_model.train_tag_model(data, dictionary, spec, a.algorithm, test_share=a.test_share)
+    result = tag_model.train_tag_model(data, dictionary, spec, a.algorithm, test_share=a.test_share, solver=a.solver)
     result.model.write().overwrite().save(a.model)
     rows = tag_model.all_rows_with_predictions(data, dictionary, spec, result.model, test_share=a.test_share)
     write_table(rows, a.result, "csv")
@@ -128,11 +139,43 @@ def cmd_score(spark, a):
     lines = delivery_lines(spark, a.lines)
     spec = load_feature_spec(config_lines(spark, a.spec))
     model = PipelineModel.load(a.model)
-    scored = tag_model.score_all_lines(lines, parse_tag_dictionary(config_lines(spark, a.dictionary)), spec, model)
+    dictionary = parse_tag_dictionary(config_lines(spark, a.dictionary))
+    if a.schema:
+        scored = tag_model.score_named_lines(lines, dictionary, spec, model, load_column_names(config_lines(spark, a.schema)))
+    else:
+        scored = tag_model.score_all_lines(lines, dictionary, spec, model)
     write_table(scored, a.result, "csv")
     report(job="score", result=a.result)
 
 
+def cmd_retrain(spark, a):
+    names = load_column_names(config_lines(spark, a.schema))
+    lines = delivery_lines(spark, a.lines)
+    data = attempt_table(spark, a.data, a.schema)
+    cycle = retrain(data, lines, load_feature_spec(config_lines(spark, a.spec)), parse_fixed_tags(config_lines(spark, a.fixed)), names)
+    write_tag_dictionary(cycle.dictionary, f"{a.out}/dictionary")
+    tagged_lines(cycle.tagged, list(data.columns)).write.mode("overwrite").text(f"{a.out}/tagged")
+    cycle.training.model.write().overwrite().save(f"{a.out}/model")
+    write_table(cycle.scored.filter(F.col("tags").isNotNull()), f"{a.out}/scored", "csv")
+    write_parquet(quality.wrong_width_lines(lines, len(names)), f"{a.out}/rejects", source_paths=[a.lines])
+    metrics = cycle.training.metrics()
+    cycle.training.release()
+    report(job="retrain", out=a.out, **metrics)
+
+
+def cmd_tag_profiles(spark, a):
+    tagged = tag_profiles(spread(spark.read.parquet(a.data)), parse_tag_dictionary(config_lines(spark, a.dictionary)))
+    write_parquet(tagged, a.out, source_paths=[a.data])
+    report(job="tag-profiles", output=a.out)
+
+
+def cmd_click_model(spark, a):
+    result = recipes.run_click_recipe(click_examples(spread(spark.read.parquet(a.lines))))
+    result.model.write().overwrite().save(a.model)
+    write_table(result.predictions, a.result, "csv")
+    report(job="click-model", model=a.model, result=a.result, **result.metrics())
+
+
 def cmd_evaluate(spark, a):
     data = attempt_table(spark, a.data, a.schema)
     spec = load_feature_spec(config_lines(spark, a.spec))
@@ -142,18 +185,16 @@ def cmd_evaluate(spark, a):
 
 
 def cmd_convert(spark, a):
-    names = load_column_names(config_lines(spark, a.schema))
-    if not is_parquet(spark, a.lines):
-        # Plain delimited files: every data line of the right width, named, as Parquet.
-        table = read_named(spark, a.lines, names, sep=a.sep)
-        write_parquet(table.filter(F.col("field_count") == len(names)).drop("field_count"), a.out, source_paths=[a.lines])
-        write_parquet(table.filter(F.col("field_count") != len(names)).select("field_count"), a.rejects, source_paths=[a.lines])
-        report(job="convert", output=a.out, rejects=a.rejects)
-        return
-    lines = spread(spark.read.parquet(a.lines))
-    table, rejects = quality.convert_batch_lines(lines, names)
-    write_parquet(table, a.out, source_paths=[a.lines])
-    write_parquet(rejects, a.rejects, source_paths=[a.lines])
+    if a.format:
+        schema = schema_of("".join(r.line for r in config_lines(spark, a.schema).orderBy("line_no").collect()))
+        convert_source(spark, a.lines, a.format, schema, a.out, a.rejects, a.sep)
+    else:
+        names = load_column_names(config_lines(spark, a.schema))
+        table, rejects = quality.convert_batch_lines(delivery_lines(spark, a.lines), names, a.sep)
+        if not is_parquet(spark, a.lines):
+            table = table.select(*names)
+        write_parquet(table, a.out, source_paths=[a.lines])
+        write_parquet(rejects, a.rejects, source_paths=[a.lines])
     report(job="convert", output=a.out, rejects=a.rejects)
 
 
@@ -199,17 +240,19 @@ def cmd_recipe(spark, a):
 
 def cmd_segment(spark, a):
     data = drop_header_rows(attempt_table(spark, a.data, a.schema))
-    prepared, stages = model_jobs.segment_features(data)
-    encoded = PipelineModel(stages).transform(prepared)
-    model = cluster.fit_bisecting_kmeans(encoded, a.k)
-    assigned = cluster.assign_clusters(model, encoded)
+    if a.by == "profile":
+        assigned = model_jobs.profile_segments(data, a.k or 10)
+    else:
+        prepared, stages = model_jobs.segment_features(data)
+        encoded = PipelineModel(stages).transform(prepared)
+        assigned = cluster.assign_clusters(cluster.fit_bisecting_kmeans(encoded, a.k or 3), encoded)
     summary = cluster.cluster_summary(assigned).orderBy("cluster").collect()
     write_parquet(assigned.select("mios_trans_code", "cluster"), a.out, source_paths=[a.data])
     report(
         job="segment",
         centres={r.cluster: r.centre for r in summary},
         cost=sum(r.cost for r in summary),
-        single_cluster_cost=cluster.single_cluster_cost(encoded),
+        single_cluster_cost=cluster.single_cluster_cost(assigned),
     )
 
 
@@ -240,6 +283,9 @@ COMMANDS = {
     "tag-lines": (cmd_tag_lines, ["lines", "spec", "dictionary", "out", "rejects"]),
     "train": (cmd_train, ["data", "spec", "dictionary", "model", "result"]),
     "score": (cmd_score, ["lines", "spec", "dictionary", "model", "result"]),
+    "retrain": (cmd_retrain, ["data", "lines", "spec", "fixed", "schema", "out"]),
+    "tag-profiles": (cmd_tag_profiles, ["data", "dictionary", "out"]),
+    "click-model": (cmd_click_model, ["lines", "model", "result"]),
     "evaluate": (cmd_evaluate, ["data", "spec", "dictionary", "model"]),
     "convert": (cmd_convert, ["lines", "schema", "out", "rejects"]),
     "validate": (cmd_validate, ["data", "out", "quarantine"]),
@@ -260,11 +306,12 @@ def parser() -> argparse.ArgumentParser:
     for name, (_, required) in COMMANDS.items():
         s = sub.add_parser(name)
         for arg in required:
-            s.add_argument(f"--{arg}", required=arg != "schema" or name == "convert")
+            s.add_argument(f"--{arg}", required=arg != "schema" or name in ("convert", "retrain"))
         if "schema" not in required:
             s.add_argument("--schema", default=None)
         if name == "train":
             s.add_argument("--algorithm", choices=["naive_bayes", "logistic"], default="naive_bayes")
+            s.add_argument("--solver", choices=SOLVERS, default="gradient", help="of the logistic regression")
             s.add_argument("--test-share", type=float, default=0.2)
         if name.startswith("stream-"):
             s.add_argument("--continuous", action="store_true")
@@ -273,8 +320,12 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--dictionary", default=None)
         if name == "convert":
             s.add_argument("--sep", default="\t", help="field separator of delimited input")
-        if name in ("segment", "cluster-clicks"):
-            s.add_argument("--k", type=int, default=3 if name == "segment" else 10)
+            s.add_argument("--format", default=None, help="storage format of the input (default: delivery lines); --schema then holds 'name type' pairs")
+        if name == "segment":
+            s.add_argument("--by", choices=["sex", "profile"], default="sex")
+            s.add_argument("--k", type=int, default=None, help="segments (default: 3 by sex, 10 by profile)")
+        if name == "cluster-clicks":
+            s.add_argument("--k", type=int, default=10)
     return p
 
 

@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagflow.plans import inputs
 from tagflow.plans.model_jobs import saved_tag_model
 from tagflow.plans.report_jobs import convert_batch_lines
+from tagflow.sources.formats import read_source
 from tagflow.sources.sinks import read_table, shared_folder, write_parquet, write_table
 from tagflow.streaming.delivery import run_until_caught_up, start_score_stream, start_tag_stream
 
@@ -32,6 +34,17 @@ def convert_batch_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def convert_source(spark: SparkSession, source: str, fmt: str, schema: StructType, out: str, rejects: str | None = None, sep: str = "\t") -> None:
+    """Convert a source of any format to a Parquet table with the schema's columns, replacing ``out``.
+
+    Records that don't fit go to ``rejects``, if given.  A destination that overlaps the source is refused.
+    """
+    table, misfits = read_source(spark, source, fmt, schema, sep)
+    write_parquet(table, out, source_paths=[source])
+    if rejects:
+        write_parquet(misfits, rejects, source_paths=[source, out])
+
+
 def single_file_source(path: str) -> str:
     """A stream source for one Parquet file: a glob matching exactly that file.
 

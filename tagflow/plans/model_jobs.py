@@ -2,50 +2,68 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow import __version__
 from tagflow.functions.labels import int_flag
 from tagflow.operators import cluster, encoding, selection
+from tagflow.operators.dictionary import build_tag_dictionary
 from tagflow.operators.sampling import train_test_split as _split
-from tagflow.plans import _sql, inputs, recipes, tag_model
-from tagflow.sources.sinks import shared_folder
+from tagflow.plans import _sql, drivers, inputs, recipes, tag_model
+from tagflow.plans.logistic import distinct_rows
+from tagflow.plans.retrain import retrain
+from tagflow.sources.config import load_column_names
+from tagflow.sources.sinks import checkpoint_base, shared_folder, stored
+from tagflow.sources.tables import path_exists, table_state
 
 KEYS = ["trans_code", "trans_bat_no"]
 CATEGORY_COLUMNS = ("user_address", "education", "insurance_type")
 
-_saved_models: dict[tuple[str, str], str] = {}
+# The tables that a saved tag model depends on.
+MODEL_INPUTS = ("debit_attempts", "tag_dictionary_prev", "feature_spec")
+
+
+def _manifest(spark: SparkSession, folder: str, algorithm: str) -> str:
+    """Where the manifest of the model for these very tables lies.
+
+    The name holds the state of the tables and the version of the library, so a change of either asks for a new model.
+    """
+    state = [__version__, algorithm, *[table_state(spark, os.path.join(folder, f"{t}.parquet")) for t in MODEL_INPUTS]]
+    return os.path.join(checkpoint_base(spark), "models", hashlib.sha256(json.dumps(state).encode()).hexdigest())
 
 
 def train_and_save(spark: SparkSession, folder: str, algorithm: str = "naive_bayes") -> tag_model.TrainResult:
     """Train the tag-slot model on the folder's attempts and save it with its encoders.
 
-    The model goes to a fresh folder under the cluster's checkpoint
-    directory; later scoring in the same process loads it from there.
+    The model goes to a fresh folder under the cluster's checkpoint directory.  A manifest written last
+    names the folder, so later scoring, in this process or another, loads a whole model or none.
     """
     result = tag_model.train_tag_model(inputs.attempts(spark, folder), inputs.dictionary(spark, folder), inputs.spec(spark, folder), algorithm)
     path = shared_folder(spark, "models", algorithm)
     result.model.write().overwrite().save(path)
-    _saved_models[(os.path.abspath(folder), algorithm)] = path
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(_manifest(spark, folder, algorithm))
     return result
 
 
 def saved_tag_model(spark: SparkSession, folder: str, algorithm: str = "naive_bayes") -> PipelineModel:
-    """The saved tag-slot model for the folder, trained and saved first if needed.
+    """The saved tag-slot model for the folder, trained and saved first if there is none or a table has changed.
 
     Scoring always goes through a save and a load, so the encoders used are
     exactly those stored with the classifier.
     """
-    path = _saved_models.get((os.path.abspath(folder), algorithm))
-    if path is None:
+    manifest = _manifest(spark, folder, algorithm)
+    if not path_exists(spark, os.path.join(manifest, "_SUCCESS")):
         train_and_save(spark, folder, algorithm)
-        path = _saved_models[(os.path.abspath(folder), algorithm)]
-    return PipelineModel.load(path)
+    return PipelineModel.load(spark.read.text(manifest).first()["value"])
 
 
 def train_tag_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +173,61 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return _split(rows, KEYS, test_share=0.2)
 
 
+def retrain_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery lines with their named fields, tags and predicted outcome, by a dictionary and a model made from the attempts."""
+    names = load_column_names(inputs.schema_lines(spark, folder))
+    lines = inputs.batch_lines(spark, folder)
+    cycle = retrain(inputs.attempts(spark, folder), lines, inputs.spec(spark, folder), inputs.fixed_tags(spark, folder), names)
+    return cycle.scored.filter(F.col("tags").isNotNull())
+
+
+def success_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each tag raises or lowers the odds of a successful debit; the model is saved with its dictionary."""
+    attempts, spec = inputs.attempts(spark, folder), inputs.spec(spark, folder)
+    dictionary = stored(build_tag_dictionary(attempts, spec, inputs.fixed_tags(spark, folder)), "dictionaries")
+    found = drivers.success_drivers(attempts, dictionary, spec)
+    path = shared_folder(spark, "models", "drivers")
+    found.model.write().save(f"{path}/model")
+    dictionary.write.parquet(f"{path}/dictionary")
+    return found.odds
+
+
+SUCCESS_MODELS = ("train_tag_classifier", "train_tag_lr", "recipe_profile_nb", "recipe_profile_lr")
+
+
+def compare_success_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out results of the four models of debit success, all trained and tested on the same rows.
+
+    Each model splits the attempts by the same hash of their key, so the sides agree.
+    """
+    jobs = {"train_tag_classifier": train_tag_classifier, "train_tag_lr": train_tag_lr, "recipe_profile_nb": recipe_profile_nb, "recipe_profile_lr": recipe_profile_lr}
+    results = []
+    for name in SUCCESS_MODELS:
+        hits = jobs[name](spark, folder).groupBy("label", "prediction").agg(F.count("*").alias("n"))
+        results.append(hits.select(F.lit(name).alias("model"), "label", "prediction", "n"))
+    named = spark.createDataFrame([(name,) for name in SUCCESS_MODELS], "model string")
+    cells = named.join(reduce(DataFrame.unionByName, results), "model", "left")
+
+    def count(label: float, prediction: float) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("label") == label) & (F.col("prediction") == prediction), F.col("n"))), F.lit(0))
+
+    counts = cells.groupBy("model").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("test_rows"),
+        count(1.0, 1.0).alias("success_hits"),
+        count(1.0, 0.0).alias("success_misses"),
+        count(0.0, 0.0).alias("failure_hits"),
+        count(0.0, 1.0).alias("failure_misses"),
+    )
+    successes = F.col("success_hits") + F.col("success_misses")
+    tested = F.col("test_rows") > 0
+    return counts.withColumns(
+        {
+            "accuracy": F.when(tested, (F.col("success_hits") + F.col("failure_hits")) / F.col("test_rows")).cast("double"),
+            "baseline": F.when(tested, F.greatest(successes, F.col("test_rows") - successes) / F.col("test_rows")).cast("double"),
+        }
+    )
+
+
 def segment_features(df: DataFrame) -> tuple[DataFrame, list]:
     """Sex flag then a full-width one-hot of the source system, as ``features``."""
     prepared = df.select("mios_trans_code", int_flag("user_sex", 1).cast("double").alias("sex"), recipes.category_value(F.col("sys_no")).alias("sys_no"))
@@ -171,6 +244,25 @@ def segment_records(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return cluster.assign_clusters(model, encoded).select("mios_trans_code", "cluster")
 
 
+def profile_segments(attempts: DataFrame, k: int = 10) -> DataFrame:
+    """Attempts with ``features`` and their segment by profile, as ``cluster``.
+
+    There are far fewer different profiles than attempts.  The clustering reads each of them once, weighted by
+    its number of attempts.
+    """
+    features = recipes.segment_features()
+    rows = attempts.select("mios_trans_code", *[f.expr.alias(f.name) for f in features])
+    groups = stored(distinct_rows(rows, [f.name for f in features]), "segments")
+    encoder = PipelineModel(recipes.fit_features(groups, features))
+    model = cluster.fit_bisecting_kmeans(encoder.transform(groups), k, weight_col="weight")
+    return cluster.assign_clusters(model, encoder.transform(rows))
+
+
+def segment_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attempt's segment (0..9) by its profile features."""
+    return profile_segments(inputs.attempt_rows(spark, folder)).select("mios_trans_code", "cluster")
+
+
 # Reference SQL (DuckDB) stating what the jobs above compute.
 
 _VALUE_COUNTS = f"""(

@@ -39,7 +39,7 @@ from tagflow.operators.encoding import fit_one_hot
 from tagflow.operators.sampling import DEFAULT_SEED, calibrated_cut, split_side
 from tagflow.operators.tagging import slot_columns, tag_records
 from tagflow.plans.classify import accuracy, fit_naive_bayes
-from tagflow.plans.logistic import fit_logistic_stage
+from tagflow.plans.logistic import distinct_rows, fit_logistic_stage
 from tagflow.plans.tag_model import KEYS, ROW_ID
 from tagflow.sources.config import SpecLine
 from tagflow.sources.tables import drop_header_rows
@@ -93,6 +93,22 @@ class RecipeResult:
         return {"test_rows": int(acc.rows), "correct": int(acc.correct), "accuracy": acc.accuracy}
 
 
+def fit_features(prepared: DataFrame, features: Sequence[Feature]) -> list:
+    """Fitted stages that encode the named feature columns and join them to ``features``, in order."""
+    full = [f.name for f in features if f.kind == "onehot"]
+    dropped = [f.name for f in features if f.kind == "onehot_drop_last"]
+    stages_full, vec_full = fit_one_hot(prepared, full, drop_last=False)
+    stages_drop, vec_drop = fit_one_hot(prepared, dropped, drop_last=True, suffix="_dvec")
+    vec_of = {v.removesuffix("_vec"): v for v in vec_full} | {v.removesuffix("_dvec"): v for v in vec_drop}
+    inputs = []
+    for f in features:
+        if f.kind == "scalar":
+            inputs.append(f.name)
+        elif f.name in vec_of:
+            inputs.append(vec_of[f.name])
+    return [*stages_full, *stages_drop, VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")]
+
+
 def run_recipe(
     df: DataFrame,
     features: Sequence[Feature],
@@ -102,6 +118,7 @@ def run_recipe(
     test_share: float,
     algorithm: str = "naive_bayes",
     seed: int = DEFAULT_SEED,
+    solver: str = "gradient",
 ) -> RecipeResult:
     """Fit encoders on all rows and the model on the training side; predict the test side."""
     cut = calibrated_cut(df, keys, test_share, seed)
@@ -111,23 +128,14 @@ def run_recipe(
         split_side(keys, test_share, seed, cut).alias("side"),
         *[f.expr.alias(f.name) for f in features],
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    full = [f.name for f in features if f.kind == "onehot"]
-    dropped = [f.name for f in features if f.kind == "onehot_drop_last"]
-    stages_full, vec_full = fit_one_hot(prepared, full, drop_last=False)
-    stages_drop, vec_drop = fit_one_hot(prepared, dropped, drop_last=True, suffix="_dvec")
-    vec_of = {v.removesuffix("_vec"): v for v in vec_full} | {v.removesuffix("_dvec"): v for v in vec_drop}
-    inputs = []
-    for f in features:
-        if f.kind == "scalar":
-            inputs.append(f.name)
-        elif f.name in vec_of:
-            inputs.append(vec_of[f.name])
-    encoder = [*stages_full, *stages_drop, VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")]
-    train = PipelineModel(encoder).transform(prepared.filter(F.col("side") == "train"))
+    encoder = fit_features(prepared, features)
+    encode = PipelineModel(encoder).transform
+    train = prepared.filter(F.col("side") == "train")
     if algorithm == "naive_bayes":
-        classifier = fit_naive_bayes(train)
+        classifier = fit_naive_bayes(encode(train))
     elif algorithm == "logistic":
-        classifier = [fit_logistic_stage(train)]
+        groups = distinct_rows(train, [*dict.fromkeys(f.name for f in features), "label"])
+        classifier = [fit_logistic_stage(encode(groups), solver=solver, weight_col="weight")]
     else:
         raise ValueError(f"unknown algorithm {algorithm!r}")
     model = PipelineModel([*encoder, *classifier])
@@ -155,6 +163,23 @@ def _profile_features(with_channel: bool = True) -> list[Feature]:
     return feats
 
 
+def segment_features() -> list[Feature]:
+    """The profile features that attempts are clustered by."""
+
+    def number(column: str, default: float) -> Feature:
+        return scalar(f"{column}_num", F.coalesce(impute_sentinel(column, default), F.lit(default)))
+
+    return [
+        number("user_sex", 3.0),
+        number("mio_class", 0.0),
+        *[onehot(c) for c in ("sys_no", "user_address", "education", "insurance_type")],
+        scalar("transfer_flag", flag_equals("trans_class", "F", 0, 1)),
+        number("marital", 3.0),
+        number("custom_level", 0.0),
+        number("insurance_level", 0.0),
+    ]
+
+
 def _raw_slot_features(spec: Sequence[SpecLine]) -> list[Feature]:
     return [scalar(f"{s}_code", F.coalesce(F.col(s).try_cast("double"), F.lit(0.0))) for s in slot_columns(spec)]
 
@@ -214,6 +239,7 @@ def run_attempt_recipe(
     dictionary: DataFrame | None = None,
     spec: Sequence[SpecLine] | None = None,
     seed: int = DEFAULT_SEED,
+    solver: str = "gradient",
 ) -> RecipeResult:
     """Run a preset on the attempt table (header rows dropped; tagged when needed)."""
     r = recipe(name, spec)
@@ -222,7 +248,7 @@ def run_attempt_recipe(
         if dictionary is None or spec is None:
             raise ValueError(f"recipe {name!r} needs a dictionary and a spec")
         rows = tag_records(rows, dictionary, spec, keep=rows.columns, with_slots=True)
-    return run_recipe(rows, r.features, r.label, r.keys, [ROW_ID], r.test_share, r.algorithm, seed)
+    return run_recipe(rows, r.features, r.label, r.keys, [ROW_ID], r.test_share, r.algorithm, seed, solver)
 
 
 def run_click_recipe(examples: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> RecipeResult:

@@ -28,9 +28,9 @@ from tagflow.operators.encoding import fit_one_hot
 from tagflow.operators.sampling import DEFAULT_SEED, calibrated_cut, split_side
 from tagflow.operators.tagging import slot_columns, tag_records
 from tagflow.plans.classify import accuracy, fit_naive_bayes
-from tagflow.plans.logistic import fit_logistic_stage
+from tagflow.plans.logistic import distinct_rows, fit_logistic_stage
 from tagflow.sources.config import SpecLine
-from tagflow.sources.lines import data_lines
+from tagflow.sources.lines import data_lines, name_fields, split_fields
 from tagflow.sources.tables import drop_header_rows
 
 KEYS = ("trans_code", "trans_bat_no")
@@ -97,9 +97,13 @@ def train_tag_model(
     seed: int = DEFAULT_SEED,
     smoothing: float = 1.0,
     iterations: int = 10,
+    solver: str = "gradient",
 ) -> TrainResult:
     """Fit encoders on all rows and the classifier on the training side.
 
+    ``solver`` is the logistic regression's (see :mod:`tagflow.plans.logistic`).  There are few
+    different combinations of tags, so it trains on each of them once, weighted by its number of rows.
+
     ``predictions`` holds one row per test row (repeats included) with
     ``mios_trans_code, trans_code, trans_bat_no, label, prediction``.
     """
@@ -107,11 +111,13 @@ def train_tag_model(
         StorageLevel.MEMORY_AND_DISK
     )
     encoder = fit_slot_encoder(prepared, spec)
-    train = PipelineModel(encoder).transform(prepared.filter(F.col("side") == "train"))
+    encode = PipelineModel(encoder).transform
+    train = prepared.filter(F.col("side") == "train")
     if algorithm == "naive_bayes":
-        classifier = fit_naive_bayes(train, smoothing=smoothing)
+        classifier = fit_naive_bayes(encode(train), smoothing=smoothing)
     elif algorithm == "logistic":
-        classifier = [fit_logistic_stage(train, iterations=iterations)]
+        groups = distinct_rows(train, [*slot_columns(spec), "label"])
+        classifier = [fit_logistic_stage(encode(groups), iterations=iterations, solver=solver, weight_col="weight")]
     else:
         raise ValueError(f"unknown algorithm {algorithm!r}")
     model = PipelineModel([*encoder, *classifier])
@@ -175,6 +181,21 @@ def score_all_lines(lines: DataFrame, dictionary: DataFrame, spec: Sequence[Spec
     return scored.select("line_id", "file_name", "line_no", "line", "field_count", label.alias("predict_label"))
 
 
+def score_named_lines(
+    lines: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine], model: PipelineModel, names: Sequence[str]
+) -> DataFrame:
+    """Every data line as ``line_id``, its fields under their names, ``tags`` and ``predict_label``.
+
+    A line of another width than ``names`` is not scored: its tags and label are null and
+    missing fields are null.
+    """
+    slots = batch_line_slots(lines, dictionary, spec, len(names)).withColumn("fields", split_fields(F.col("line")))
+    # The fields travel as one column, so that no name can clash with the model's working columns.
+    scored = model.transform(slots.select("line_id", "field_count", "tags", "fields", *slot_columns(spec)))
+    label = F.when(F.col("field_count") == len(names), F.col("prediction"))
+    return scored.select("line_id", *name_fields(scored, names), "tags", label.alias("predict_label"))
+
+
 def evaluate_model(attempts: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine], model: PipelineModel) -> DataFrame:
     """One row: scored rows, correct rows and accuracy of a saved model on labelled attempts."""
     prepared = prepare_attempts(attempts, dictionary, spec, test_share=None)

@@ -149,6 +149,10 @@ def column_names_frame(lines: DataFrame) -> DataFrame:
 
 
 def load_column_names(lines: DataFrame) -> list[str]:
-    """Collect the schema names (one row of a few dozen names) to shape a projection."""
+    """Collect the schema names (one row of a few dozen names) to shape a projection.
+
+    A field without a name keeps its place as ``_c`` and its position, so the others keep theirs.
+    """
     row = column_names_frame(lines).first()
-    return [n for n in row.names if n != ""] if row and row.names else []
+    names = row.names if row and row.names else [""]
+    return [n or f"_c{i}" for i, n in enumerate(names)] if any(names) else []

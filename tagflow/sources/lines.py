@@ -44,10 +44,10 @@ def drop_header_lines(df: DataFrame, line_col: str = "line", marker: str = HEADE
     return df.filter(~is_header_line(F.col(line_col), marker))
 
 
-def data_lines(df: DataFrame, line_col: str = "line", marker: str = HEADER_MARKER) -> DataFrame:
+def data_lines(df: DataFrame, line_col: str = "line", marker: str = HEADER_MARKER, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """Lines that are neither headers nor blank, with ``fields`` and ``field_count`` added."""
     kept = df.filter(~is_header_line(F.col(line_col), marker) & ~is_blank_line(F.col(line_col)))
-    return kept.withColumn("fields", split_fields(F.col(line_col))).withColumn(
+    return kept.withColumn("fields", split_fields(F.col(line_col), sep)).withColumn(
         "field_count", F.size("fields").cast("int")
     )
 

@@ -20,8 +20,8 @@ from pyspark.sql.types import StringType, StructType
 from tagflow.sources.config import DICTIONARY_COLUMNS
 
 # CSV options that keep every value exactly: no whitespace trimming, quoted
-# empty strings, an explicit null marker and multi-line aware reading for
-# values that hold a CR.
+# empty strings and an explicit null marker.  Line breaks inside values are
+# escaped, so each row is one line and a large file is read by many tasks.
 NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -33,25 +33,39 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "csv", sep: str = ",") -> None:
     """Write a result table, replacing the destination.
 
-    ``csv`` writes delimited text with a header line; other formats
+    ``csv`` writes delimited text with a header line, fields separated by ``sep``.  In text values a line
+    feed becomes ``\\n``, a carriage return ``\\r`` and a backslash ``\\\\``; null is ``\\N``.  Other formats
     (``parquet``, ``json``, ``orc``) go through the same writer.  Vector
     columns cannot be stored as text, so they must be dropped first.
     """
     if fmt == "csv":
-        # One more backslash keeps text that looks like the null marker apart from null.
-        escaped = _texts(df.schema, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-        df.withColumns(escaped).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        df.withColumns(_texts(df.schema, escape_text)).write.mode("overwrite").options(**CSV_OPTIONS | {"sep": sep}).csv(path)
     else:
-        df.write.mode("overwrite").format(fmt).save(path)
+        options = {"ignoreNullFields": "false"} if fmt == "json" else {}
+        df.write.mode("overwrite").format(fmt).options(**options).save(path)
+
+
+def escape_text(value: Column) -> Column:
+    """Text on one line: backslashes doubled, line feeds and carriage returns written as escapes."""
+    doubled = F.replace(value, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def unescape_text(value: Column) -> Column:
+    """The text that :func:`escape_text` wrote."""
+    # Between doubled backslashes, a backslash starts a line break.
+    pieces = F.transform(
+        F.split(value, r"\\\\", -1), lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    )
+    return F.when(value.contains("\\"), F.array_join(pieces, "\\")).otherwise(value)
 
 
 def _texts(schema: StructType, change: Callable[[Column], Column]) -> dict[str, Column]:
@@ -59,10 +73,10 @@ def _texts(schema: StructType, change: Callable[[Column], Column]) -> dict[str,
     return {f.name: change(F.col(f"`{f.name}`")) for f in schema.fields if isinstance(f.dataType, StringType)}
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read back a table written by :func:`write_table` with ``csv``."""
-    table = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-    return table.withColumns(_texts(schema, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c)))
+    table = spark.read.schema(schema).options(**CSV_OPTIONS | {"sep": sep}).csv(path)
+    return table.withColumns(_texts(schema, unescape_text))
 
 
 def dictionary_lines(dictionary: DataFrame) -> DataFrame:
@@ -106,6 +120,13 @@ def write_parquet(df: DataFrame, path: str, source_paths: list[str] | tuple[str,
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, *name: str) -> DataFrame:
+    """The table written to shared storage and read back, so that later steps read it instead of computing it again."""
+    path = shared_folder(df.sparkSession, *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

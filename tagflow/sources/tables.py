@@ -29,6 +29,21 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return any(f.getPath().getName().endswith(".parquet") for f in files.listStatus(folder))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True for an existing file or folder, in any file system Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_state(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
+    """Address, bytes, number of files and time of the last change of a stored table; any rewrite changes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = files.getContentSummary(place)
+    changed = max([files.getFileStatus(place).getModificationTime(), *[f.getModificationTime() for f in files.listStatus(place)]])
+    return files.makeQualified(place).toString(), whole.getLength(), whole.getFileCount(), changed
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 

@@ -95,3 +95,26 @@ def test_quality_and_line_commands(spark, sf001, capsys):
     spark.read.parquet(t("debit_batch_lines")).write.parquet(inbox)
     run(capsys, "stream-tags", "--inbox", inbox, "--spec", t("feature_spec"), "--dictionary", t("tag_dictionary_prev"), "--out", f"{out}/st", "--checkpoint", f"{out}/ck")
     assert spark.read.parquet(f"{out}/st").count() > 0
+
+
+def test_retrain_profile_and_click_commands(spark, sf001, capsys):
+    def t(name):
+        return os.path.join(sf001, f"{name}.parquet")
+
+    out = tempfile.mkdtemp(prefix="cli-test-")
+    # Raw delivery text, as files arrive.
+    lines = spark.read.parquet(t("debit_batch_lines")).select("line")
+    lines.coalesce(1).write.text(f"{out}/inbox")
+    rep = run(capsys, "retrain", "--data", t("debit_attempts"), "--lines", f"{out}/inbox", "--spec", t("feature_spec"), "--fixed", t("fixed_tags"), "--schema", t("attempt_schema"), "--out", f"{out}/cycle")
+    assert rep["test_rows"] > 0
+    header = spark.read.text(f"{out}/cycle/scored").first().value.replace('"', "").split(",")
+    assert header[:2] == ["line_id", "mios_trans_code"] and header[-2:] == ["tags", "predict_label"]
+    data = lines.filter("line not like '%MIOS_TRANS_CODE%' and trim(BOTH '\r' FROM line) <> ''").count()
+    assert spark.read.text(f"{out}/cycle/scored").filter("value not like '%mios_trans_code%'").count() + spark.read.parquet(f"{out}/cycle/rejects").count() == data
+    run(capsys, "score", "--lines", f"{out}/inbox", "--spec", t("feature_spec"), "--dictionary", f"{out}/cycle/dictionary", "--model", f"{out}/cycle/model", "--schema", t("attempt_schema"), "--result", f"{out}/again")
+    assert spark.read.text(f"{out}/again").filter("value not like '%mios_trans_code%'").count() == data
+    run(capsys, "tag-profiles", "--data", t("customer_profiles"), "--dictionary", t("profile_tag_dictionary"), "--out", f"{out}/profiles")
+    assert spark.read.parquet(f"{out}/profiles").count() == spark.read.parquet(t("customer_profiles")).count()
+    assert run(capsys, "click-model", "--lines", t("web_click_lines"), "--model", f"{out}/clicks", "--result", f"{out}/predicted")["accuracy"] > 0
+    seg = run(capsys, "segment", "--by", "profile", "--data", t("debit_attempts"), "--out", f"{out}/seg")
+    assert 2 <= len(seg["centres"]) <= 10 and seg["cost"] <= seg["single_cluster_cost"]

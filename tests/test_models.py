@@ -103,13 +103,13 @@ def test_calibrated_split_hits_share_on_small_data(spark):
     assert abs(share - 0.2) <= 0.01
 
 
-def test_wide_vocabularies_use_hash_indexing(spark, monkeypatch):
+def test_wide_vocabularies_stay_a_table(spark, monkeypatch):
     from tagflow.operators import encoding
 
     df = spark.createDataFrame([(i, c) for i, c in enumerate("abcaac")], "id int, category string")
     monkeypatch.setattr(encoding, "MAX_INLINE_VOCABULARY", 1)
     stages, vecs = fit_one_hot(df, ["category"], drop_last=True)
-    assert type(stages[0]).__name__ == "StringIndexerModel"
+    assert type(stages[0]).__name__ == "VocabularyIndexer"
     out = PipelineModel(stages).transform(df).orderBy("id").collect()
     assert [r[vecs[0]].toArray().tolist() for r in out] == [[1, 0], [0, 0], [0, 1], [1, 0], [1, 0], [0, 1]]
 

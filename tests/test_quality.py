@@ -79,7 +79,7 @@ def test_group_numbering_splits_hot_groups(spark):
     # Made-up identity numbers: one suffix holds most rows, ids repeat.
     rows = [(i, f"9000{i:04d}77") for i in range(500)] + [(i, f"9000{i:04d}12") for i in range(20)] + [(7, "x77"), (None, None)]
     df = spark.createDataFrame(rows, "id bigint, card_no string")
-    out = profiles.group_by_suffix(df, bucket_width=16).collect()
+    out = profiles.group_by_suffix(df, ranges=5).collect()
     by = {}
     for r in out:
         by.setdefault(r.suffix, []).append(r)
@@ -111,7 +111,7 @@ def test_number_within_groups_matches_a_window(spark):
     from pyspark.sql import Window
 
     rows = spark.createDataFrame([(g, i) for g in ("hot", "a", "b") for i in range(300 if g == "hot" else 7)], "g string, o bigint")
-    out = profiles.number_within_groups(rows, "g", "o", bucket_width=8)
+    out = profiles.number_within_groups(rows, "g", "o", ranges=5)
     want = rows.select("g", "o", F.row_number().over(Window.partitionBy("g").orderBy("o")).alias("n"))
     assert sorted(tuple(r) for r in out.select("g", "o", "member_no").collect()) == sorted(tuple(r) for r in want.collect())
 

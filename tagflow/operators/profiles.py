@@ -38,23 +38,30 @@ def enrich_attempts_with_profiles(attempts: DataFrame, profiles: DataFrame) -> D
     """Each attempt with the matching customer's ``profile_id`` and ``profile_marital``.
 
     The profile side is reduced to one row per identity number first, so the
-    join never multiplies attempts.  A customer with a large share of all
-    attempts (the group contract's) is dealt over ``HOT_PARTS`` parts, with the
-    profile repeated for each.  Attempts without an identity number match
-    nothing and are dealt out as well.
+    join never multiplies attempts.
     """
     people = latest_profile_per_card(profiles).select(
         "card_key", F.col("id").alias("profile_id"), F.col("marital").alias("profile_marital")
     )
     rows = drop_header_rows(attempts).withColumn("card_key", card_key("bankacc_id_no"))
+    return join_by_card(rows, people, ["trans_code", "mios_trans_code"]).select("mios_trans_code", "trans_code", "profile_id", "profile_marital")
+
+
+def join_by_card(rows: DataFrame, people: DataFrame, deal_by: Sequence[str]) -> DataFrame:
+    """``rows`` left-joined to ``people``, which has one row per ``card_key``.
+
+    A customer with a large share of all rows (the group contract's) is dealt over ``HOT_PARTS`` parts by
+    the columns ``deal_by``, with the customer repeated for each.  Rows without an identity number match
+    nothing and are dealt out as well.
+    """
     counts = rows.filter(F.col("card_key").isNotNull()).groupBy("card_key").agg(F.count("*").alias("n"))
     # At most HOT_SHARE customers can hold that share each, so this side is always small.
     hot = F.broadcast(counts.filter(F.col("n") * HOT_SHARE >= counts.agg(F.sum("n")).scalar()).select("card_key", F.lit(True).alias("hot")))
-    part = F.pmod(F.hash("trans_code", "mios_trans_code"), F.lit(HOT_PARTS))
+    part = F.pmod(F.hash(*deal_by), F.lit(HOT_PARTS))
     dealt = rows.join(hot, "card_key", "left").withColumn("part", F.when(F.col("hot") | F.col("card_key").isNull(), part).otherwise(0))
     parts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
     repeated = people.join(hot, "card_key", "left").withColumn("part", F.explode(parts)).drop("hot")
-    return dealt.join(repeated, ["card_key", "part"], "left").select("mios_trans_code", "trans_code", "profile_id", "profile_marital")
+    return dealt.join(repeated, ["card_key", "part"], "left").drop("hot", "part")
 
 
 def upsert_profiles(current: DataFrame, incoming: DataFrame, key: str = PROFILE_KEY) -> DataFrame:

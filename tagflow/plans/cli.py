@@ -14,6 +14,8 @@ writes its outputs, replacing earlier ones::
     python -m tagflow.plans.cli convert --lines L --schema C --out P --rejects R [--format csv|json|orc|...]
     python -m tagflow.plans.cli tag-profiles --data P --dictionary D --out T
     python -m tagflow.plans.cli click-model --lines C --model M --result R
+    python -m tagflow.plans.cli repair-lines --lines L --out P --rejects R
+    python -m tagflow.plans.cli profile-history --data E --out H2 [--history H] [--dictionary D --changes G]
     python -m tagflow.plans.cli validate --data A --out P --quarantine Q
     python -m tagflow.plans.cli dedupe --data A --out P
     python -m tagflow.plans.cli audit --lines L --out P --quarantine Q
@@ -44,6 +46,8 @@ from pyspark.sql import functions as F
 from tagflow.functions.text import remove_final_cr
 from tagflow.operators import dictionary as dic
 from tagflow.operators import cluster, quality
+from tagflow.operators.collection import repair_lines
+from tagflow.operators.profile_history import merge_profile_history, profile_history, profile_tag_changes
 from tagflow.operators.tagging import tag_profiles, tag_records
 from tagflow.plans import model_jobs, recipes, tag_model
 from tagflow.plans.file_jobs import convert_source
@@ -54,7 +58,7 @@ from tagflow.sources.clicks import click_examples
 from tagflow.sources.config import load_column_names, load_feature_spec, parse_fixed_tags, parse_tag_dictionary
 from tagflow.sources.formats import schema_of
 from tagflow.sources.lines import delivery_lines, read_named, read_text_lines
-from tagflow.sources.sinks import tagged_lines, write_parquet, write_table, write_tag_dictionary
+from tagflow.sources.sinks import stored, tagged_lines, write_parquet, write_table, write_tag_dictionary
 from tagflow.sources.tables import drop_header_rows, is_parquet, spread
 from tagflow.streaming.delivery import run_until_caught_up, start_score_stream, start_tag_stream
 
@@ -198,6 +202,25 @@ def cmd_convert(spark, a):
     report(job="convert", output=a.out, rejects=a.rejects)
 
 
+def cmd_repair_lines(spark, a):
+    repaired = stored(repair_lines(delivery_lines(spark, a.lines)), "repaired")
+    usable = repaired.filter("repair <> 'failed'").withColumn("line", F.col("fixed_line")).drop("field_count", "repair", "fixed_line")
+    write_parquet(usable, a.out, source_paths=[a.lines])
+    failed = repaired.filter("repair = 'failed'").select("line_id", "file_name", "field_count", "line")
+    write_parquet(failed, a.rejects, source_paths=[a.lines, a.out])
+    report(job="repair-lines", lines={r.repair: r.n for r in repaired.groupBy("repair").agg(F.count("*").alias("n")).collect()})
+
+
+def cmd_profile_history(spark, a):
+    exports = spread(spark.read.parquet(a.data))
+    history = merge_profile_history(spark.read.parquet(a.history), exports) if a.history else profile_history(exports)
+    write_parquet(history, a.out, source_paths=[p for p in (a.data, a.history) if p])
+    if a.dictionary and a.changes:
+        changes = profile_tag_changes(spark.read.parquet(a.out), parse_tag_dictionary(config_lines(spark, a.dictionary)))
+        write_parquet(changes, a.changes, source_paths=[a.data, a.out])
+    report(job="profile-history", output=a.out, changes=a.changes)
+
+
 def cmd_validate(spark, a):
     data = attempt_table(spark, a.data, a.schema)
     passed, bad = quality.validate_attempts(data)
@@ -288,6 +311,8 @@ COMMANDS = {
     "click-model": (cmd_click_model, ["lines", "model", "result"]),
     "evaluate": (cmd_evaluate, ["data", "spec", "dictionary", "model"]),
     "convert": (cmd_convert, ["lines", "schema", "out", "rejects"]),
+    "repair-lines": (cmd_repair_lines, ["lines", "out", "rejects"]),
+    "profile-history": (cmd_profile_history, ["data", "out"]),
     "validate": (cmd_validate, ["data", "out", "quarantine"]),
     "dedupe": (cmd_dedupe, ["data", "out"]),
     "audit": (cmd_audit, ["lines", "out", "quarantine"]),
@@ -318,6 +343,10 @@ def parser() -> argparse.ArgumentParser:
         if name == "recipe":
             s.add_argument("--spec", default=None)
             s.add_argument("--dictionary", default=None)
+        if name == "profile-history":
+            s.add_argument("--history", default=None, help="stored history that the exports are merged into")
+            s.add_argument("--dictionary", default=None, help="profile tags, for --changes")
+            s.add_argument("--changes", default=None, help="where the tags gained and lost go")
         if name == "convert":
             s.add_argument("--sep", default="\t", help="field separator of delimited input")
             s.add_argument("--format", default=None, help="storage format of the input (default: delivery lines); --schema then holds 'name type' pairs")

@@ -66,8 +66,15 @@ class LinearScoreModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsRea
     def getIntercept(self) -> float:
         return self.getOrDefault(self.intercept)
 
+    def margin(self) -> Column:
+        return _dot(vector_to_array(F.col(self.getFeaturesCol())), self.getWeights()) + F.lit(self.getIntercept())
+
+    def chance(self) -> Column:
+        """The probability of label 1."""
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        margin = _dot(vector_to_array(F.col(self.getFeaturesCol())), self.getWeights()) + F.lit(self.getIntercept())
+        margin = self.margin()
         return dataset.withColumn(self.getPredictionCol(), F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 

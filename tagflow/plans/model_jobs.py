@@ -181,15 +181,20 @@ def retrain_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return cycle.scored.filter(F.col("tags").isNotNull())
 
 
-def success_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each tag raises or lowers the odds of a successful debit; the model is saved with its dictionary."""
+def fit_drivers(spark: SparkSession, folder: str) -> tuple[drivers.Drivers, DataFrame]:
+    """The odds model of the attempts and its dictionary; both are saved together."""
     attempts, spec = inputs.attempts(spark, folder), inputs.spec(spark, folder)
-    dictionary = stored(build_tag_dictionary(attempts, spec, inputs.fixed_tags(spark, folder)), "dictionaries")
-    found = drivers.success_drivers(attempts, dictionary, spec)
     path = shared_folder(spark, "models", "drivers")
+    build_tag_dictionary(attempts, spec, inputs.fixed_tags(spark, folder)).write.parquet(f"{path}/dictionary")
+    dictionary = spark.read.parquet(f"{path}/dictionary")
+    found = drivers.success_drivers(attempts, dictionary, spec)
     found.model.write().save(f"{path}/model")
-    dictionary.write.parquet(f"{path}/dictionary")
-    return found.odds
+    return found, dictionary
+
+
+def success_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each tag raises or lowers the odds of a successful debit."""
+    return fit_drivers(spark, folder)[0].odds
 
 
 SUCCESS_MODELS = ("train_tag_classifier", "train_tag_lr", "recipe_profile_nb", "recipe_profile_lr")

@@ -181,6 +181,12 @@ def score_all_lines(lines: DataFrame, dictionary: DataFrame, spec: Sequence[Spec
     return scored.select("line_id", "file_name", "line_no", "line", "field_count", label.alias("predict_label"))
 
 
+def scored_fields(lines: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine], model: PipelineModel, width: int = EXPECTED_WIDTH) -> DataFrame:
+    """``line``, ``fields`` and ``predict_label`` of every line with exactly ``width`` fields, for reports."""
+    slots = batch_line_slots(lines, dictionary, spec, width).filter(F.col("field_count") == width).withColumn("fields", split_fields(F.col("line")))
+    return model.transform(slots).select("line", "fields", F.col("prediction").alias("predict_label"))
+
+
 def score_named_lines(
     lines: DataFrame, dictionary: DataFrame, spec: Sequence[SpecLine], model: PipelineModel, names: Sequence[str]
 ) -> DataFrame:

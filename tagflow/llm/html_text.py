@@ -2,13 +2,13 @@
 
 A page is read as its sequence of leaf blocks: runs of text between block-level
 tags.  Each block enters as its tag path (element names and the words of their
-class, id and role), hashed words and a few sizes.  A bidirectional LSTM reads
+class, id and role, from the nearest element that states its purpose), hashed words and a few sizes.  A bidirectional LSTM reads
 the whole sequence, so the label of a block depends on everything around it.
 
 The network is trained in numpy on a bounded sample of the pages themselves.
 Markup that states its purpose (``article``, ``nav``, a class named ``comments``
 and the like) gives the training labels.  Sample pages are also rebuilt with
-other containers and with more page furniture, so that layouts which the sample
+other containers, telling ones and others, and with more page furniture, so that layouts which the sample
 lacks are known as well.
 """
 
@@ -29,6 +29,7 @@ STATES = 12  # per direction
 WORD_FEATURES = 16
 SAMPLE_PAGES = 300
 PAGES_AT_ONCE = 256
+PAGES_PER_STEP = 64
 
 Block = tuple[tuple[str, ...], str, float]  # path words, text, share of link text
 
@@ -49,19 +50,40 @@ FURNITURE = (
     "related", "replies", "search", "select", "share", "sidebar", "social", "sponsored", "subscribe", "title", "toolbar", "widget",
 )
 
+# Stand at the head of the main text as well as of the page.
+HEADINGS = frozenset(("header", "title"))
+# The main text never begins inside these.
+ASIDE = frozenset("comment comments disqus replies related sponsored".split())
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"""
-    r"""<(/?)([a-z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+)>""",
+    r"""<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+)>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+# Names such as has-sidebar describe what stands around, not what is inside.
+_LAYOUT = re.compile(r"\b(?:has|with|without|no|wrap|wrapper)[-_][\w-]+")
+
+
+def _purpose(tag: str, words: tuple[str, ...], around: str) -> str:
+    """'main', 'furniture' or 'aside' if an element states what it holds, else ''; ``around`` is what the elements around it state."""
+    if around == "aside" or tag in ("html", "body"):
+        return ""
+    content = any(w in CONTENT for w in words)
+    furniture = {w for w in words if w in FURNITURE} - (HEADINGS if content or around == "main" else frozenset())
+    return "aside" if furniture & ASIDE else "furniture" if furniture else "main" if content else ""
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, with character references decoded."""
+    """The text blocks of a page in order, with character references decoded.
+
+    A block's path begins at the nearest element that states its purpose.  So neither a class of the whole page nor
+    a wrapper around the main text says anything about the text itself.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    # Element, its path and the purpose that holds inside it.
+    stack: list[tuple[str, tuple[str, ...], str]] = []
     parts: list[str] = []
     at, linked, link_from = 0, 0, None
 
@@ -69,8 +91,7 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            path = tuple(dict.fromkeys(word for _, words in stack for word in words))
-            blocks.append((path, text, min(1.0, linked / len(text))))
+            blocks.append((stack[-1][1] if stack else (), text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -89,7 +110,7 @@ def leaf_blocks(html: str) -> list[Block]:
                 parts.append(" ")
             continue
         flush()
-        names = [name for name, _ in stack]
+        names = [name for name, _, _ in stack]
         if m[2]:
             if tag in names:
                 del stack[len(names) - 1 - names[::-1].index(tag) :]
@@ -97,8 +118,15 @@ def leaf_blocks(html: str) -> list[Block]:
             # A paragraph ends at any block; list items and cells end at the next one.
             if names and (names[-1] == "p" or (names[-1] == tag and tag in SIBLINGS)):
                 stack.pop()
-            given = " ".join(_NAMES.findall(m[4])).lower() if m[4] else ""
-            stack.append((tag, (tag, *_WORD.findall(given))))
+            given = _LAYOUT.sub(" ", " ".join(_NAMES.findall(m[4])).lower()) if m[4] else ""
+            _, path, around = stack[-1] if stack else ("", (), "")
+            words = (tag, *_WORD.findall(given))
+            purpose = _purpose(tag, words, around)
+            if (purpose or around) == "main":
+                words = tuple(w for w in words if w not in HEADINGS)
+            if purpose or tag in ("html", "body"):
+                path = ()
+            stack.append((tag, () if tag in ("html", "body") else tuple(dict.fromkeys((*path, *words))), purpose or around))
     parts.append(html[at:])
     flush()
     return blocks
@@ -109,25 +137,39 @@ def stated_label(path: tuple[str, ...]) -> int:
     return int(any(w in CONTENT for w in path) and not any(w in FURNITURE for w in path))
 
 
-def rebuilt(blocks: list[Block], spare: list[str], rng: np.random.Generator) -> list[Block]:
-    """A sample page with another container for its main text and more furniture."""
-    container = CONTENT[rng.integers(len(CONTENT))]
-    page = []
-    for path, text, links in blocks:
-        if stated_label(path):
-            path = tuple(container if w in CONTENT else w for w in path)
-            path = path if container in ("article", "main") else (*path, "div")
+def page_labels(pages: list[list[Block]]) -> list[tuple[list[Block], list[int]]]:
+    """Pages that state their main text, with a label for each block.
+
+    If none does, all that isn't furniture or mostly links counts as main text.
+    """
+    clear = [(p, [stated_label(path) for path, _, _ in p]) for p in pages]
+    clear = [(p, labels) for p, labels in clear if any(labels)]
+    return clear or [(p, [int(links < 0.5 and not any(w in FURNITURE for w in path)) for path, _, links in p]) for p in pages]
+
+
+def rebuilt(blocks: list[Block], labels: list[int], spare: list[str], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
+    """A labelled page with another container for its main text, telling or not, and more furniture."""
+    containers = CONTENT if rng.random() < 0.5 else ("div", "section", "")
+    container = containers[rng.integers(len(containers))]
+    page, marks = [], []
+    stretched = rng.random() < 0.5
+    for (path, text, links), main in zip(blocks, labels):
+        # Main texts of other lengths: some blocks several times, some not at all.
+        times = int(rng.integers(4)) if main and stretched else 1
+        if main:
+            path = tuple(w for w in (container, *path) if w and w not in CONTENT or w == container != "")
+            path = path if container in ("article", "main", "") else tuple(dict.fromkeys((*path, "div")))
             if rng.random() < 0.2:
                 path = tuple(dict.fromkeys((*(w for w in path if w != "p"), *WRITING[rng.integers(len(WRITING))])))
-        page.append((path, text, links))
+        page += [(path, text, links)] * times
+        marks += [main] * times
     for _ in range(rng.integers(1, 4)):
         # Furniture stands anywhere, inside the main text's container too.
         at = int(rng.integers(len(page) + 1))
-        around = page[min(at, len(page) - 1)][0] if page else ()
         kind = FURNITURE[rng.integers(len(FURNITURE))]
-        extra = [(tuple(dict.fromkeys((*around, "div", kind, "p"))), spare[rng.integers(len(spare))], 0.0) for _ in range(rng.integers(1, 5))]
-        page[at:at] = extra
-    return page
+        extra = [(tuple(dict.fromkeys(("div", kind, "p"))), spare[rng.integers(len(spare))], 0.0) for _ in range(rng.integers(1, 5))]
+        page[at:at], marks[at:at] = extra, [0] * len(extra)
+    return page, marks
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -137,11 +179,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class BlockLabeller:
     """Bidirectional LSTM over the blocks of a page, one label per block."""
 
-    def __init__(self, pages: list[list[Block]], rounds: int = 12, copies: int = 3, seed: int = 0):
+    def __init__(self, pages: list[list[Block]], steps: int = 300, copies: int = 3, seed: int = 0):
         rng = np.random.default_rng(seed)
         pages = [p for p in pages if p]
         spare = [text for p in pages for _, text, _ in p] or [""]
-        sample = pages + [rebuilt(p, spare, rng) for p in pages for _ in range(copies)]
+        labelled = page_labels(pages)
+        labelled += [rebuilt(p, marks, spare, rng) for p, marks in labelled for _ in range(copies)]
+        sample = [p for p, _ in labelled]
         words = sorted({w for p in sample for path, _, _ in p for w in path} | {*CONTENT, *FURNITURE})
         self.vocabulary = {w: i for i, w in enumerate(words)}
         inputs = len(words) + WORD_FEATURES + 3
@@ -151,13 +195,15 @@ class BlockLabeller:
             self.p |= {f"w{d}": draw(inputs, 4 * STATES) * 2, f"u{d}": draw(STATES, 4 * STATES), f"c{d}": np.zeros(4 * STATES, np.float32)}
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         self.steps = 0
-        labels = [np.array([stated_label(path) for path, _, _ in p], np.float32) for p in sample]
+        labels = [np.array(marks, np.float32) for _, marks in labelled]
         features = [self.features(p) for p in sample]
-        for turn in range(rounds if sample else 0):
+        # A small sample is read more often, so that it teaches as much.
+        rounds = -(-steps // -(-len(sample) // PAGES_PER_STEP)) if sample else 0
+        for turn in range(rounds):
             order = rng.permutation(len(sample))
-            for a in range(0, len(order), 64):
-                some = order[a : a + 64]
-                self._learn([features[i] for i in some], [labels[i] for i in some], 0.01 if turn < rounds - 3 else 0.003)
+            for a in range(0, len(order), PAGES_PER_STEP):
+                some = order[a : a + PAGES_PER_STEP]
+                self._learn([features[i] for i in some], [labels[i] for i in some], 0.01 if turn < 0.75 * rounds else 0.003)
 
     def features(self, blocks: list[Block]) -> np.ndarray:
         """One row per block: its path's words, its hashed words, length, links and place."""
@@ -242,9 +288,14 @@ class BlockLabeller:
 
 
 def train_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLabeller:
-    """Train on at most ``sample`` whole pages, chosen by their ids."""
-    rows = pages.filter("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
-    return BlockLabeller([leaf_blocks(r["html"]) for r in sorted(rows, key=lambda r: (r["page_id"] is None, r["page_id"], r["html"]))])
+    """Train on at most ``sample`` whole pages, chosen by their ids.
+
+    The ids are chosen first, so that no other page's text leaves its task.
+    """
+    ids = pages.filter("html is not null and page_id is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    chosen = [r["page_id"] for r in ids.collect()]
+    rows = pages.filter(F.col("page_id").isin(chosen)).groupBy("page_id").agg(F.min("html").alias("html")).collect()
+    return BlockLabeller([leaf_blocks(r["html"]) for r in sorted(rows, key=lambda r: r["page_id"])])
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:

@@ -173,3 +173,32 @@ def test_main_text_of_pages(spark):
         assert found[i].text == f"Title {i}\nFirst & bold text, over lines. Still first.\nSecond paragraph {i}.\nitem one\nitem two"
         assert found[i].n_chars == len(found[i].text)
     assert found[3].text == found[4].text == "" and len(found) == 6
+
+
+HEADLINE = "<h1>A headline here</h1>"
+ARTICLE = "".join(f"<p>Some words that fill paragraph {k} of the main text of this page.</p>" for k in range(4))
+NAV = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/a'>About</a></li></ul></nav>"
+# Made-up pages whose classes and attributes mislead, or tell nothing at all.
+MISLEADING = {
+    "class of the page": f"<body class='has-sidebar search'>{NAV}<article>{HEADLINE}{ARTICLE}</article><footer>Bye</footer>",
+    "wrapper": f"{NAV}<div class='wrap-share'><article>{HEADLINE}{ARTICLE}</article></div><footer>Bye</footer>",
+    "header of the article": f"{NAV}<article><header>{HEADLINE}</header>{ARTICLE}</article><footer>Bye</footer>",
+    "quote in an attribute": f"{NAV}<article>{HEADLINE}{ARTICLE.replace('<p>', '<p title=it' + chr(39) + 's>', 1)}</article>",
+    "article in the comments": f"<main class='with-sidebar'>{HEADLINE}{ARTICLE}<div class='comments'><article><p>Nice one!</p></article></div></main>",
+    "id that tells nothing": f"{NAV}<div id='text'>{HEADLINE}{ARTICLE}</div><footer>Bye</footer>",
+    "no container": f"<header>Site</header>{NAV}{HEADLINE}{ARTICLE}<div class='sidebar'><p>More to see</p></div>",
+}
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    """Trained on pages of different lengths whose markup does tell the main text."""
+    rng = random.Random(1)
+    page = lambda i: PAGE.format("article", i, "article").replace("<ul><li>item", "".join(f"<p>{'More words. ' * rng.randint(1, 30)}" for _ in range(i % 9)) + "<ul><li>item")
+    return BlockLabeller([leaf_blocks(page(i)) for i in range(120)])
+
+
+@pytest.mark.parametrize("kind", MISLEADING)
+def test_misleading_markup_loses_no_text(labeller, kind):
+    want = ["A headline here", *[f"Some words that fill paragraph {k} of the main text of this page." for k in range(4)]]
+    assert labeller.main_text([leaf_blocks(MISLEADING[kind])])[0].split("\n") == want

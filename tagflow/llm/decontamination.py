@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tagflow.llm.shingles import U64, text_slices
 
 Q = 8  # characters per q-gram: they fill one 64-bit number
+# Below this length, the allowed edits can touch every q-gram of eight; shorter ones are compared there.
+SHORT, SHORT_Q = 40, 5
 MAX_EDIT_PERCENT = 10
 BLOCK_CHARS = 1_000_000  # passage characters per pass over the documents
 ALIGNED = 4096  # regions aligned at once
@@ -43,14 +45,14 @@ def letters(data: np.ndarray) -> np.ndarray:
     return _LOWER[data[_KEEP[data]]]
 
 
-def grams(text: np.ndarray) -> np.ndarray:
-    """Every run of eight bytes as one number."""
-    if len(text) < Q:
+def grams(text: np.ndarray, q: int) -> np.ndarray:
+    """Every run of ``q`` bytes, eight at most, as one number."""
+    if len(text) < q:
         return np.zeros(0, U64)
-    packed = text.astype(U64)
+    packed = np.concatenate([text, np.zeros(Q - q, np.uint8)]).astype(U64)
     for step in (1, 2, 4):
         packed = packed[:-step] | (packed[step:] << U64(8 * step))
-    return packed
+    return packed & U64((1 << 8 * q) - 1)
 
 
 def _slot(packed: np.ndarray) -> np.ndarray:
@@ -60,14 +62,15 @@ def _slot(packed: np.ndarray) -> np.ndarray:
 class PassageIndex:
     """The q-grams of a block of passages, with the edits allowed for each."""
 
-    def __init__(self, passages: list[tuple[int, np.ndarray]], max_edit_percent: int):
+    def __init__(self, passages: list[tuple[int, np.ndarray]], max_edit_percent: int, q: int = Q):
+        self.q = q
         self.ids = np.array([i for i, _ in passages], np.int64)
         self.texts = [t for _, t in passages]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
         # No more edits than leave one q-gram untouched.
-        self.edits = np.minimum(self.lengths * max_edit_percent // 100, (self.lengths - Q) // Q)
-        self.bounds = self.lengths + 1 - Q * (self.edits + 1)
-        packed = [grams(t) for t in self.texts]
+        self.edits = np.minimum(self.lengths * max_edit_percent // 100, (self.lengths - q) // q)
+        self.bounds = self.lengths + 1 - q * (self.edits + 1)
+        packed = [grams(t, q) for t in self.texts]
         flat = np.concatenate(packed)
         order = np.argsort(flat, kind="stable")
         self.item = np.repeat(np.arange(len(passages)), [len(p) for p in packed])[order]
@@ -85,13 +88,13 @@ class PassageIndex:
 
         ``text`` holds the documents end to end, ``bounds`` where each begins and the last one ends.
         """
-        packed = grams(text)
+        packed = grams(text, self.q)
         hits = np.flatnonzero(present[_slot(packed)])
         key = np.minimum(np.searchsorted(self.keys, packed[hits]), len(self.keys) - 1)
         same = self.keys[key] == packed[hits]
         hits, key = hits[same], key[same]
         doc = np.searchsorted(bounds, hits, "right") - 1
-        within = hits + Q <= bounds[doc + 1]
+        within = hits + self.q <= bounds[doc + 1]
         hits, key, doc = hits[within], key[within], doc[within]
         # One row per place of the q-gram in the passages.
         many = self.many[key]
@@ -205,18 +208,21 @@ def _verify(index: PassageIndex, text: np.ndarray, bounds: np.ndarray, item: np.
 
 
 def _blocks(passages: DataFrame, max_edit_percent: int) -> Iterator[PassageIndex]:
-    block, size = [], 0
+    blocks: dict[int, list[tuple[int, np.ndarray]]] = {Q: [], SHORT_Q: []}
+    sizes = dict.fromkeys(blocks, 0)
     for r in passages.filter("item_id is not null and text is not null").toLocalIterator():
         text = letters(np.frombuffer(r["text"].encode(), np.uint8))
         if len(text) < Q:
             continue
-        if block and size + len(text) > BLOCK_CHARS:
-            yield PassageIndex(block, max_edit_percent)
-            block, size = [], 0
-        block.append((r["item_id"], text))
-        size += len(text)
-    if block:
-        yield PassageIndex(block, max_edit_percent)
+        q = SHORT_Q if len(text) < SHORT else Q
+        if blocks[q] and sizes[q] + len(text) > BLOCK_CHARS:
+            yield PassageIndex(blocks[q], max_edit_percent, q)
+            blocks[q], sizes[q] = [], 0
+        blocks[q].append((r["item_id"], text))
+        sizes[q] += len(text)
+    for q, block in blocks.items():
+        if block:
+            yield PassageIndex(block, max_edit_percent, q)
 
 
 def find_passages(docs: DataFrame, passages: DataFrame, max_edit_percent: int = MAX_EDIT_PERCENT) -> DataFrame:

@@ -116,6 +116,37 @@ def test_passages_are_found_with_edits_and_clean_texts_stay(spark):
     assert find_passages(docs.filter(F.lit(False)), bench).count() == 0
 
 
+def least_edits(passage, text):
+    """Edits between a passage and the part of a text that fits it best."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j - 1] + (a != b), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_edited_passages_of_every_length_are_found(spark):
+    """Passages from eight letters on, with as many edits as allowed or one more, against a search of all places."""
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    passages = {m: letters(m) for m in range(8, 64)}
+    texts = []
+    for m, passage in passages.items():
+        for extra in (0, 1):
+            edited = list(passage)
+            # Spread evenly, so that as few unchanged stretches as possible are left.
+            for k in range(m // 10 + extra):
+                at = min((k + 1) * m // (m // 10 + extra + 1), len(edited) - 1)
+                edited[at] = rng.choice(["", "1", edited[at] + "2"])
+            texts.append(letters(30) + "".join(edited) + letters(30))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(passages.items()), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in find_passages(docs, bench).collect()}
+    every = {(d, m): least_edits(p, t) for d, t in enumerate(texts) for m, p in passages.items() if abs(m - 8 - d // 2) < 3 or m < 14}
+    assert {k: e for k, e in found.items() if k in every} == {(d, m): e for (d, m), e in every.items() if e <= m // 10}
+
+
 def test_clipped_passages_are_found_whatever_text_is_next(spark):
     """The texts before and after hold just the letters that were clipped."""
     rng = random.Random(2)

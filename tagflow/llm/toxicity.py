@@ -14,6 +14,7 @@ executors and reads every window of every text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -297,6 +298,8 @@ def _fit_scale(logits: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """Train on up to ``per_label`` labelled documents of either class, whole texts.
 
+    The sample meets in one task, which trains and returns the model; no text comes to the driver.
+
     The choice depends on the ids alone.  Labels other than 0 and 1, null ids
     and labels without a document are left out; of repeated labels the larger
     counts.  With one class only, every text gets the same score.
@@ -304,8 +307,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))  # at most twice per_label rows
-    rows = sorted(docs.select("doc_id", "text").join(sample, "doc_id").collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
-    return ToxicityModel([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id").select("doc_id", "text", F.col("toxic").cast("int"))
+    trained = rows.repartition(1).mapInArrow(_fit, "model binary").collect()
+    return pickle.loads(trained[0]["model"]) if trained else ToxicityModel([], [])
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled model of all rows ``doc_id, text, toxic``."""
+    rows = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    model = ToxicityModel([text for _, text, _ in rows], [label for *_, label in rows])
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

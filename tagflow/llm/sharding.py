@@ -169,7 +169,6 @@ def _exchange(groups: DataFrame, links: DataFrame, shards: int, turn: int) -> Da
     way = {"low": F.least("shard", "wish"), "high": F.greatest("shard", "wish"), "up": F.col("shard") < F.col("wish")}
     cell = ["copies", *way]
     movers = number_rows(wishing.filter("wish <> shard").withColumns(way).select(*cell, "free", "group", "place"), [*cell, "free", "group"], "shard_movers")
-    movers = stage_table(movers, "shard_movers")
     begins = movers.groupBy(*cell).agg(F.min("rank").alias("begin"))
     # The first to go up exchanges with the first to go down, and so on.
     paired = movers.join(begins, cell).withColumn("nth", F.col("rank") - F.col("begin"))
@@ -207,7 +206,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     if rounds:
         links = stage_table(shared_lines(docs.select(F.xxhash64(text).alias("group"), text.alias("text"))), "shard_links")
     for turn in range(rounds):
-        groups = stage_table(_exchange(stage_table(_with_shard(groups, runs), "shard_labels"), links, shards, turn), "shard_places")
+        groups = stage_table(_exchange(_with_shard(groups, runs), links, shards, turn), "shard_places")
 
     ranked = number_rows(state.join(groups, "group"), ["copies", "place", "doc_id"], "shard_order").join(F.broadcast(runs), "copies")
     return ranked.withColumn("run", _run_of(F.col("rank"))).select(

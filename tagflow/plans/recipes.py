@@ -40,8 +40,9 @@ from tagflow.operators.sampling import DEFAULT_SEED, calibrated_cut, split_side
 from tagflow.operators.tagging import slot_columns, tag_records
 from tagflow.plans.classify import accuracy, fit_naive_bayes
 from tagflow.plans.logistic import distinct_rows, fit_logistic_stage
-from tagflow.plans.tag_model import KEYS, ROW_ID
+from tagflow.plans.tag_model import KEYS, ROW_ID, attempt_groups
 from tagflow.sources.config import SpecLine
+from tagflow.sources.sinks import stored
 from tagflow.sources.tables import drop_header_rows
 
 
@@ -93,12 +94,12 @@ class RecipeResult:
         return {"test_rows": int(acc.rows), "correct": int(acc.correct), "accuracy": acc.accuracy}
 
 
-def fit_features(prepared: DataFrame, features: Sequence[Feature]) -> list:
+def fit_features(prepared: DataFrame, features: Sequence[Feature], weight_col: str | None = None) -> list:
     """Fitted stages that encode the named feature columns and join them to ``features``, in order."""
     full = [f.name for f in features if f.kind == "onehot"]
     dropped = [f.name for f in features if f.kind == "onehot_drop_last"]
-    stages_full, vec_full = fit_one_hot(prepared, full, drop_last=False)
-    stages_drop, vec_drop = fit_one_hot(prepared, dropped, drop_last=True, suffix="_dvec")
+    stages_full, vec_full = fit_one_hot(prepared, full, drop_last=False, weight_col=weight_col)
+    stages_drop, vec_drop = fit_one_hot(prepared, dropped, drop_last=True, suffix="_dvec", weight_col=weight_col)
     vec_of = {v.removesuffix("_vec"): v for v in vec_full} | {v.removesuffix("_dvec"): v for v in vec_drop}
     inputs = []
     for f in features:
@@ -109,6 +110,21 @@ def fit_features(prepared: DataFrame, features: Sequence[Feature]) -> list:
     return [*stages_full, *stages_drop, VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")]
 
 
+def fit_recipe(prepared: DataFrame, features: Sequence[Feature], algorithm: str = "naive_bayes", solver: str = "gradient", weight_col: str | None = None) -> PipelineModel:
+    """Encoders fitted on all prepared rows and the classifier on the training side; a row counts as ``weight_col`` rows (default: one)."""
+    encoder = fit_features(prepared, features, weight_col)
+    encode = PipelineModel(encoder).transform
+    train = prepared.filter(F.col("side") == "train")
+    if algorithm == "naive_bayes":
+        classifier = fit_naive_bayes(encode(train), weight_col=weight_col)
+    elif algorithm == "logistic":
+        groups = train if weight_col else distinct_rows(train, [*dict.fromkeys(f.name for f in features), "label"])
+        classifier = [fit_logistic_stage(encode(groups), solver=solver, weight_col=weight_col or "weight")]
+    else:
+        raise ValueError(f"unknown algorithm {algorithm!r}")
+    return PipelineModel([*encoder, *classifier])
+
+
 def run_recipe(
     df: DataFrame,
     features: Sequence[Feature],
@@ -128,23 +144,29 @@ def run_recipe(
         split_side(keys, test_share, seed, cut).alias("side"),
         *[f.expr.alias(f.name) for f in features],
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    encoder = fit_features(prepared, features)
-    encode = PipelineModel(encoder).transform
-    train = prepared.filter(F.col("side") == "train")
-    if algorithm == "naive_bayes":
-        classifier = fit_naive_bayes(encode(train))
-    elif algorithm == "logistic":
-        groups = distinct_rows(train, [*dict.fromkeys(f.name for f in features), "label"])
-        classifier = [fit_logistic_stage(encode(groups), solver=solver, weight_col="weight")]
-    else:
-        raise ValueError(f"unknown algorithm {algorithm!r}")
-    model = PipelineModel([*encoder, *classifier])
+    model = fit_recipe(prepared, features, algorithm, solver)
     predictions = model.transform(prepared.filter(F.col("side") == "test")).select(
         *dict.fromkeys([*carry, *keys]), "label", "prediction"
     )
     return RecipeResult(model, predictions)
 
 
+# The attempt columns that the profile features read.
+PROFILE_COLUMNS = (
+    "user_sex",
+    "mio_class",
+    "sys_no",
+    "user_address",
+    "education",
+    "insurance_type",
+    "trans_class",
+    "marital",
+    "custom_level",
+    "insurance_level",
+    "insurance_channel",
+)
+
+
 def _profile_features(with_channel: bool = True) -> list[Feature]:
     feats = [
         scalar("sex", int_flag("user_sex", 1)),
@@ -251,6 +273,14 @@ def run_attempt_recipe(
     return run_recipe(rows, r.features, r.label, r.keys, [ROW_ID], r.test_share, r.algorithm, seed, solver)
 
 
+def profile_groups(attempts: DataFrame) -> DataFrame:
+    """Attempts that agree in all features of the profile recipes, the label and the split side as one row, with their number as ``weight``."""
+    r = recipe("profile_nb")
+    groups = attempt_groups(attempts, PROFILE_COLUMNS, r.test_share)
+    rows = groups.select("side", "weight", r.label.cast("double").alias("label"), *[f.expr.alias(f.name) for f in r.features])
+    return stored(distinct_rows(rows, [*[f.name for f in r.features], "label", "side"], "weight"), "profile_groups")
+
+
 def run_click_recipe(examples: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> RecipeResult:
     """Naive Bayes on the cleaned click log, split on ``line_no``."""
     cut = calibrated_cut(examples, ["line_no"], test_share, seed)

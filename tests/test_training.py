@@ -171,3 +171,14 @@ def test_success_models_are_compared_on_the_same_rows(spark, sf001):
     assert len({(r["test_rows"], r["success_hits"] + r["success_misses"], r["baseline"]) for r in rows}) == 1
     for r in rows:
         assert r["test_rows"] == r["success_hits"] + r["success_misses"] + r["failure_hits"] + r["failure_misses"]
+
+
+def test_compared_models_are_those_of_the_single_jobs(spark, sf001):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
+    compared = {r["model"]: r for r in model_jobs.compare_success_models(spark, sf001).collect()}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= persisted, "the attempts stay in memory"
+    for name in model_jobs.SUCCESS_MODELS:
+        cells = {(r["label"], r["prediction"]): r["count"] for r in getattr(model_jobs, name)(spark, sf001).groupBy("label", "prediction").count().collect()}
+        found = compared[name]
+        counts = {(1.0, 1.0): found["success_hits"], (1.0, 0.0): found["success_misses"], (0.0, 0.0): found["failure_hits"], (0.0, 1.0): found["failure_misses"]}
+        assert {k: n for k, n in counts.items() if n} == cells

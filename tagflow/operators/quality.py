@@ -56,10 +56,12 @@ def dedupe_attempts(attempts: DataFrame, key: Sequence[str] = ATTEMPT_KEY) -> Da
     """One row per attempt key: the row with the largest integer row counter.
 
     Rows whose counter is not an integer are dropped.  The pick is an
-    aggregation (``max_by``) with map-side partial aggregation, so re-sent
-    rows are combined before the shuffle and no per-key sort is needed.
+    aggregation (``max_by``) that sorts whole rows, so rows are first dealt by
+    key and counter: a task then sorts one shuffle partition instead of all that
+    it read, and the corrections of one key are spread and combined in parts.
     """
     rows = drop_header_rows(attempts).withColumn("_counter", parse_long(ROW_ID)).filter(F.col("_counter").isNotNull())
+    rows = rows.repartition(*key, "_counter")
     cols = [c for c in attempts.columns]
     picked = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col("_counter")).alias("r"))
     return picked.select(*[F.col(k) for k in key], *[F.col(f"r.{c}").alias(c) for c in cols if c not in key])

@@ -60,6 +60,19 @@ def test_dedupe_keeps_latest_counter(spark):
     assert len(out) == 7
 
 
+def test_dedupe_deals_rows_before_it_sorts_them(spark):
+    plan = quality.dedupe_attempts(attempts(spark))._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Sort [" in line or "Exchange" in line]
+    assert any("Sort [" in step for step in steps)
+    assert "Exchange" in steps[-1]
+
+
+def test_dedupe_combines_many_corrections_of_one_key(spark):
+    # Made-up attempts: one key has 3,000 corrections, each delivered twice.
+    rows = spark.range(6000).selectExpr("cast(id % 3000 as string) as mios_trans_code", "'k' as trans_code", "'b' as trans_bat_no", "cast(id % 3000 as string) as trans_stat")
+    assert [tuple(r) for r in quality.dedupe_attempts(rows).collect()] == [("k", "b", "2999", "2999")]
+
+
 def test_batch_audit(spark):
     lines = spark.createDataFrame(
         [

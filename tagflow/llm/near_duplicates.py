@@ -8,13 +8,16 @@ the same length.  Bands of the signature put similar documents into common
 buckets.
 
 Within a bucket documents are not paired with each other.  All are compared
-with one pivot, and links found so far merge into components.  Only where a
-bucket still holds several components do further members become pivots, in
-turns, until every pair that could join two components has been compared.  Two
-bits of every signature value travel with a member, and a pair whose bits differ
-too often for the similarity is dropped before it is formed.  Members that share
-several buckets meet in the first of them only.  Each link is
-confirmed on the full shingle sets.
+with the smallest one, and links found so far merge into components.  Buckets
+that still hold several components are put together around common central
+members.  Such a group is described by the shingles that most of its members
+hold, and each member by its differences from these.  Members close to the
+centre are all linked with the closest one.  Any other link needs differences that
+both members share, so the group is split by shared differences.  Each part has at
+most half of the members and is treated in the same way, until parts are small
+enough to be compared in pairs.  Two bits of every signature value travel with a
+member, and a pair whose bits differ too often for the similarity is dropped
+before its sets are read.  Each link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.common import stage_table
+from tagflow.llm.common import KEY_PARTS, stage_table, with_group_values
 from tagflow.llm.components import connected_components
 from tagflow.llm.shingles import U64, mix, shingle_sets, text_slices
 
@@ -36,9 +39,8 @@ PERCENT = 80
 # 70 bands of 8 values from 280 hash functions.  Two sets with a similarity of 0.8
 # share no band with a chance of 3 in a million, at 0.3 they share one with 0.5 %.
 BANDS, ROWS = 70, 8
-# Further pivots per bucket in the first turn, four times as many in each later one.
-# The first few merge most members, which then need no comparison among themselves.
-PIVOTS = 8
+# Groups of up to this many members are compared in pairs, larger ones are split first.
+FEW = 8
 # Words that hold one bit of every signature value; a sketch has two such rows of words.
 SKETCH_WORDS = -(-BANDS * ROWS // 64)
 
@@ -149,30 +151,93 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").distinct()
 
 
-def _next_pivots(crowd: DataFrame, components: DataFrame, sketched: DataFrame, turn: int) -> DataFrame | None:
-    """Members of buckets that still hold several components, with ``pivot`` marking the next ones.
+def _unsettled(crowd: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows ``bucket, node, component, members`` of the buckets that still hold several components."""
+    placed = crowd.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return stage_table(placed.join(mixed.select("bucket", "members"), "bucket"), "unsettled")
 
-    A bucket is settled when its members that were no pivot yet all lie in one
-    component.  Otherwise the next pivots come from outside its largest one.
+
+def _around_centres(crowd: DataFrame) -> DataFrame:
+    """Buckets put together under the central member that most of their members know.
+
+    The more bucket mates a node has, the more central it is.  Large groups of
+    similar texts fall into many buckets that overlap; most of these get the same name.
     """
-    placed = crowd.join(components, crowd.node == components.node, "left").select(
-        "bucket", crowd.node, "n", "done", F.coalesce("component", crowd.node).alias("component")
-    )
-    open_parts = placed.filter("not done").groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    mixed = (
-        open_parts.groupBy("bucket")
-        .agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("open"), F.count("*").alias("parts"))
-        .filter("parts > 1")
-        .select("bucket", F.col("main.component").alias("main"), (F.col("open") - F.col("main.members")).alias("others"))
+    weights = crowd.groupBy("node").agg(F.sum("members").alias("weight"))
+    tops = crowd.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("top"))
+    known = crowd.join(tops, "bucket").groupBy("node").agg(F.max("top").alias("top"))
+    votes = crowd.join(known, "node").groupBy("bucket", "top").agg(F.count("*").alias("votes"))
+    centres = votes.groupBy("bucket").agg(F.max(F.struct("votes", "top")).alias("most")).select("bucket", F.col("most.top.node").alias("centre"))
+    return crowd.join(centres, "bucket").select(F.col("centre").alias("bucket"), "node").distinct()
+
+
+def _by_differences(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Split groups by what their members do not share with the majority: links ``a, b`` and new buckets.
+
+    Let d be the number of differences between a set of n shingles and those that most
+    members hold, and c = (100 - percent) / (100 + percent).  Two sets are linked when they
+    differ in at most c * (n1 + n2) shingles, so they must share at least half of
+    (d1 - c * n1) + (d2 - c * n2) differences.  The member with the least d - c * n is linked with
+    all members for which that is not positive.  Every other member is outside: it shares differences
+    with whatever it is linked with.
+
+    Two members that share more than q differences share one even without the q most common ones
+    of each.  So a member is dealt by its rarest differences only: by ``short`` of them to meet
+    members outside, and if it is outside itself, by ``long`` of them to meet the others.
+    """
+    members = crowd.select("bucket", "node", "members", F.pmod(F.hash("node"), F.lit(KEY_PARTS)).alias("part")).join(sets, "node")
+    members = stage_table(members, "group_sets")
+    held = members.select("bucket", "members", F.explode("shingles").alias("shingle")).groupBy("bucket", "members", "shingle").count()
+    centres = held.filter("2 * count > members").groupBy("bucket").agg(F.collect_list("shingle").alias("centre"))
+    dealt = members.select("bucket", "part").distinct().join(centres, "bucket", "left")
+    apart = members.join(dealt, ["bucket", "part"]).withColumn("centre", F.coalesce("centre", F.array().cast("array<bigint>")))
+    apart = apart.select(
+        "bucket",
+        "node",
+        F.xxhash64("shingles").alias("version"),  # rows may repeat an id with another text
+        F.size("shingles").cast("bigint").alias("n"),
+        F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles")).alias("differences"),
+    ).withColumn("d", F.size("differences").cast("bigint"))
+    apart = apart.withColumn("rank", F.struct(((100 + percent) * F.col("d") - (100 - percent) * F.col("n")).alias("away"), "node"))
+    apart = with_group_values(stage_table(apart, "differences"), ["bucket"], "node", {"nearest": (F.min, "rank")})
+    apart = apart.withColumn("outside", F.expr("rank.away + nearest.away > 0"))
+    links = apart.filter("not outside and node <> nearest.node").select(F.col("nearest.node").alias("a"), F.col("node").alias("b"))
+
+    # A linked set lacks at most this many shingles of a set, or has as many more.
+    most = f"n * {100 - percent} div {percent} + 1"
+    # Members outside exceed -nearest.away, or reach nearest.away where that is positive.
+    short = f"d - (rank.away + abs(nearest.away) - if(nearest.away < 0, 0, 1)) div {2 * (100 + percent)}"
+    long = f"d - (rank.away + nearest.away - 1) div {2 * (100 + percent)}"
+    apart = apart.withColumn("short", F.expr(f"least({most}, {short})")).withColumn("long", F.expr(f"if(outside, least({most}, {long}), short)"))
+    spread = apart.select("bucket", "node", "version", "outside", "d", "short", "long", F.explode("differences").alias("shingle"))
+    common = spread.groupBy("bucket", "shingle").count().filter("count > 1")
+    shared = spread.join(common, ["bucket", "shingle"]).groupBy("bucket", "node", "version", "outside", "d", "short", "long")
+    shared = shared.agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("shared")).withColumn("alone", F.col("d") - F.size("shared"))
+    split = shared.select("bucket", "node", "outside", "short", "alone", F.posexplode(F.expr("slice(shared, 1, int(greatest(long - alone, 0)))")).alias("place", "difference"))
+    split = split.groupBy(F.xxhash64("bucket", "difference.shingle").alias("bucket"), "node").agg(
+        F.max("outside").alias("outside"), F.max(F.col("alone") + F.col("place") < F.col("short")).alias("rare")
     )
-    lot = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("others") / (PIVOTS * 4 ** (turn - 1)))) == 0
-    left = stage_table(
-        placed.join(mixed, "bucket")
-        .join(sketched, "node")
-        .select("bucket", "node", "n", "bands", "sketch", "done", "component", (~F.col("done") & (F.col("component") != F.col("main")) & lot).alias("pivot")),
-        "bucket_turn",
+    split = stage_table(split, "split")
+    # Members outside meet by their short lists; the long ones only serve to meet the others.
+    parts = split.groupBy("bucket").agg(F.max("outside").alias("outside"), F.max(~F.col("outside")).alias("inside")).filter("outside")
+    split = split.join(parts.select("bucket", "inside"), "bucket").filter("rare or inside").select("bucket", "node")
+    # Neighbouring shingles often part the same members; one such bucket is enough.
+    parts = split.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("print"))
+    parts = parts.filter("members > 1").groupBy("members", "print").agg(F.min("bucket").alias("bucket"))
+    return links, split.join(parts.select("bucket"), "bucket")
+
+
+def _pairs_within(crowd: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of bucket members from different components that may be similar."""
+    left = crowd.join(sketched, "node").select("bucket", F.struct("node", "component", "n", "sketch").alias("x"))
+    both = left.join(left.withColumnRenamed("x", "y"), "bucket").filter(
+        (F.col("x.node") < F.col("y.node"))
+        & (F.col("x.component") != F.col("y.component"))
+        & _similar_size(F.col("x.n"), F.col("y.n"), percent)
+        & _alike(F.col("x.sketch"), F.col("y.sketch"), percent)
     )
-    return None if left.isEmpty() else left
+    return both.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -205,28 +270,26 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     pairs = crowd.filter((F.col("node") != F.col("first.node")) & _similar_size(F.col("n"), F.col("first.n"), percent))
     tested = stage_table(pairs.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct(), "compared")
     links = stage_table(_confirm(tested, sets, percent), "links")
-    crowd = crowd.select("bucket", "node", "n", (F.col("node") == F.col("first.node")).alias("done"))
-    turn = 0
-    while True:
-        components = connected_components(links)
-        turn += 1
-        turned = _next_pivots(crowd, components, nodes.select("node", "bands", "sketch"), turn)
-        if turned is None:
-            break
-        pivots = turned.filter("pivot").select(
-            "bucket", F.col("node").alias("p"), F.col("n").alias("p_n"), F.col("bands").alias("p_bands"), F.col("sketch").alias("p_sketch"), F.col("component").alias("p_component")
-        )
-        apart = turned.join(pivots, "bucket").filter(
-            (F.col("component") != F.col("p_component"))
-            & _similar_size(F.col("n"), F.col("p_n"), percent)
-            & _alike(F.col("sketch"), F.col("p_sketch"), percent)
-            & (F.array_min(F.array_intersect("bands", "p_bands")) == F.col("bucket"))
-        )
-        pairs = apart.select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct()
+    components = connected_components(links)
+    crowd = _unsettled(crowd, components)
+    if not crowd.isEmpty():
+        crowd = _unsettled(_around_centres(crowd), components)
+    while not crowd.isEmpty():
+        pairs = _pairs_within(crowd.filter(F.col("members") <= FEW), nodes.select("node", "n", "sketch"), percent)
         pairs = stage_table(pairs.join(tested, ["a", "b"], "left_anti"), "compared")
         tested = tested.union(pairs)
-        links = links.union(stage_table(_confirm(pairs, sets, percent), "links"))
-        crowd = turned.select("bucket", "node", "n", (F.col("done") | F.col("pivot")).alias("done"))
+        found = _confirm(pairs, sets, percent)
+        large = crowd.filter(F.col("members") > FEW)
+        split = not large.isEmpty()
+        if split:
+            close, parts = _by_differences(large, sets, percent)
+            found = found.union(close)
+        found = stage_table(found, "links")
+        if not found.isEmpty():
+            components = connected_components(components.union(found))
+        if not split:
+            break
+        crowd = _unsettled(parts, components)
 
     named = nodes.join(components, "node", "left").select("f1", "f2", F.coalesce("component", "node").alias("component"))
     return (

@@ -271,11 +271,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     tested = stage_table(pairs.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct(), "compared")
     links = stage_table(_confirm(tested, sets, percent), "links")
     components = connected_components(links)
+    sketched = nodes.select("node", "n", "sketch")
     crowd = _unsettled(crowd, components)
     if not crowd.isEmpty():
         crowd = _unsettled(_around_centres(crowd), components)
+        # All further steps read members of these groups only.
+        members = crowd.select("node").distinct()
+        sets = stage_table(sets.join(members, "node", "left_semi"), "group_shingles")
+        sketched = stage_table(sketched.join(members, "node", "left_semi"), "group_sketches")
     while not crowd.isEmpty():
-        pairs = _pairs_within(crowd.filter(F.col("members") <= FEW), nodes.select("node", "n", "sketch"), percent)
+        pairs = _pairs_within(crowd.filter(F.col("members") <= FEW), sketched, percent)
         pairs = stage_table(pairs.join(tested, ["a", "b"], "left_anti"), "compared")
         tested = tested.union(pairs)
         found = _confirm(pairs, sets, percent)

Shuffle attempts once when picking the latest correction

Symptom: dedupe_attempts shuffled every whole row twice, nine times the size of the table it reads.
Evidence: over 0.06 GB of attempts two exchanges of 270 MB each carried all 53 columns, one to spread the corrections of a key and one to bring them together.
Fix: the latest counter of each key is found from keys and counters alone, and whole rows are shuffled once to meet it; null keys, exact copies and many corrections of one key are treated as before.
Effect: at 1 GB of input CPU 600 -> 544 s, shuffle 5.50 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.67 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 206 -> 210 MB; at 6 GB of input CPU 2425 -> 2156 s, shuffle 33.35 -> 18.56 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 4.01 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 277 -> 570 MB; with hot keys, at 1 GB of input CPU 612 -> 504 s, shuffle 5.47 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.66 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 206 -> 210 MB.

@@ -55,16 +55,17 @@ def validate_attempts(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_attempts(attempts: DataFrame, key: Sequence[str] = ATTEMPT_KEY) -> DataFrame:
     """One row per attempt key: the row with the largest integer row counter.
 
-    Rows whose counter is not an integer are dropped.  The pick is an
-    aggregation (``max_by``) that sorts whole rows, so rows are first dealt by
-    key and counter: a task then sorts one shuffle partition instead of all that
-    it read, and the corrections of one key are spread and combined in parts.
+    Rows whose counter is not an integer are dropped.  The largest counters are
+    found from keys and counters alone, so whole rows are shuffled once.  They are
+    dealt by key and counter, which spreads the corrections of one key over tasks.
     """
     rows = drop_header_rows(attempts).withColumn("_counter", parse_long(ROW_ID)).filter(F.col("_counter").isNotNull())
-    rows = rows.repartition(*key, "_counter")
-    cols = [c for c in attempts.columns]
-    picked = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col("_counter")).alias("r"))
-    return picked.select(*[F.col(k) for k in key], *[F.col(f"r.{c}").alias(c) for c in cols if c not in key])
+    rows = rows.select(F.struct(*key).alias("_key"), "_counter", F.struct(*[c for c in attempts.columns if c not in key]).alias("_row"))
+    # A row without content marks the latest counter of each key.  One sort then serves for exact copies and marks, where a join would sort both sides.
+    marks = rows.groupBy("_key").agg(F.max("_counter").alias("_counter"))
+    marked = rows.unionByName(marks, allowMissingColumns=True).repartition("_key", "_counter")
+    picked = marked.groupBy("_key", "_counter").agg(F.first("_row", ignorenulls=True).alias("_row"), F.bool_or(F.col("_row").isNull()).alias("_latest"))
+    return picked.filter("_latest").select("_key.*", "_row.*")
 
 
 def batch_file_audit(lines: DataFrame, width: int = 53) -> DataFrame:

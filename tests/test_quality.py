@@ -73,6 +73,32 @@ def test_dedupe_combines_many_corrections_of_one_key(spark):
     assert [tuple(r) for r in quality.dedupe_attempts(rows).collect()] == [("k", "b", "2999", "2999")]
 
 
+def test_dedupe_shuffles_whole_rows_once(spark, sf001):
+    from tagflow.sources.tables import load_table
+
+    plan = quality.dedupe_attempts(load_table(spark, sf001, "debit_attempts"))._jdf.queryExecution().executedPlan()
+    shuffles, steps = [], [plan.executedPlan()]
+    while steps:
+        step = steps.pop()
+        children = [step.children().apply(i) for i in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            shuffles.append(step.output().size())
+        assert "Broadcast" not in step.nodeName()
+        steps += children
+    # Key and counter alone, then with the rest of the row.
+    assert sorted(shuffles) == [2, 3]
+
+
+def test_dedupe_treats_null_keys_as_equal(spark):
+    # Made-up attempts without parts of their key, some delivered twice.
+    rows = [("1", None, "b", "x"), ("2", None, "b", None), ("2", None, "b", None), ("3", "k", None, "y"), (" 04", None, None, "z"), ("3", None, None, "w"), (None, "k", "b", "v"), ("5", "", "b", "u")]
+    df = spark.createDataFrame(rows, "mios_trans_code string, trans_code string, trans_bat_no string, trans_stat string")
+    got = {tuple(r) for r in quality.dedupe_attempts(df).collect()}
+    assert got == {(None, "b", "2", None), ("k", None, "3", "y"), (None, None, " 04", "z"), ("", "b", "5", "u")}
+    assert quality.dedupe_attempts(df).count() == 4
+    assert quality.dedupe_attempts(df.limit(0)).count() == 0
+
+
 def test_batch_audit(spark):
     lines = spark.createDataFrame(
         [

Read only the needed columns for contracts in arrears

Symptom: contracts_in_arrears shuffled about ten times the size of the table it reads.
Evidence: the latest corrections were picked from rows of 53 columns, of which the report uses seven; those shuffles made up 540 of 588 MB over 0.06 GB of attempts.
Fix: the seven columns are selected before the latest corrections are picked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 488 s, shuffle 6.02 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.18 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 243 -> 386 MB; at 6 GB of input CPU 2768 -> 1710 s, shuffle 36.54 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.05 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 319 -> 570 MB; with hot keys, at 1 GB of input CPU 733 -> 473 s, shuffle 5.98 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.18 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 243 -> 386 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.labels import binary_label
 from tagflow.functions.numbers import parse_long
 from tagflow.functions.text import java_trim
-from tagflow.operators.quality import dedupe_attempts
+from tagflow.operators.quality import ATTEMPT_KEY, ROW_ID, dedupe_attempts
 from tagflow.operators.reports import customer_attempt_history, debit_month, status, valid_amount
 from tagflow.operators.tagging import TagRule, spec_rules, with_tag_matches
 from tagflow.sources.config import SpecLine
@@ -30,8 +30,10 @@ def contracts_in_arrears(attempts: DataFrame) -> DataFrame:
     a contract with a large share of all attempts comes down to a few rows inside each task.  A month is paid if any
     of its attempts succeeded; what is open are the months after the last paid one.
     """
-    rows = dedupe_attempts(attempts).filter(~java_trim(F.col("trans_bat_seq")).eqNullSafe(PAYOUT) & F.col("cntr_no").isNotNull())
-    last = F.struct(parse_long("mios_trans_code").alias("counter"), F.coalesce(valid_amount(), F.lit(0.0)).alias("amount"), status().alias("status"))
+    # The rows to pick from are shuffled whole, so they bring only what is read below.
+    needed = attempts.select(*ATTEMPT_KEY, ROW_ID, "trans_bat_seq", "cntr_no", "trans_stat", "trans_amnt")
+    rows = dedupe_attempts(needed).filter(~java_trim(F.col("trans_bat_seq")).eqNullSafe(PAYOUT) & F.col("cntr_no").isNotNull())
+    last = F.struct(parse_long(ROW_ID).alias("counter"), F.coalesce(valid_amount(), F.lit(0.0)).alias("amount"), status().alias("status"))
     months = rows.groupBy("cntr_no", debit_month().alias("month")).agg(
         F.count("*").alias("attempts"), F.coalesce(F.bool_or(status() == 1), F.lit(False)).alias("paid"), F.max(last).alias("last")
     )

@@ -74,6 +74,22 @@ def test_arrears_begin_after_the_last_paid_month(spark):
     assert rows_of(collection.contracts_in_arrears(spark.createDataFrame(rows, columns))) == [("x", "202103", 2, 3, 7.0, 4)]
 
 
+def test_arrears_read_only_the_columns_they_need(spark, sf001):
+    plan = collection_jobs.contracts_in_arrears(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "trans_amnt" in plan and "acc_cust_name" not in plan
+
+
+def test_arrears_of_odd_rows(spark):
+    columns = "mios_trans_code string, trans_code string, trans_bat_no string, trans_bat_seq string, cntr_no string, trans_stat string, trans_amnt string"
+    rows = [
+        ("1", None, "b", "41", "x", "2", "5"), ("2", None, "b", None, "x", None, None), ("2", None, "b", None, "x", None, None), ("3", "20210101", None, "41", "y", "1", "5"),
+        ("4", "20210201", None, "41", "y", "2", "-1"), ("4", "20210201", None, "41", "y", "2", "-1"), ("z", "20210301", "b", "41", "z", "2", "5"), ("5", "20210301", "b", "41", "", "3", "1"),
+    ]
+    frame = spark.createDataFrame(rows, columns)
+    assert rows_of(collection.contracts_in_arrears(frame)) == [("", "202103", 1, 1, 1.0, 3), ("x", None, 1, 1, 0.0, None), ("y", "202102", 1, 1, 0.0, 2)]
+    assert rows_of(collection.contracts_in_arrears(frame.limit(0))) == []
+
+
 def test_forecast_stays_within_the_amount_due(spark, sf001):
     rows = collection_jobs.forecast_collections(spark, sf001).collect()
     assert rows and all(0 <= r["expected_amount"] <= r["amount_due"] for r in rows)

@@ -41,6 +41,8 @@ PERCENT = 80
 BANDS, ROWS = 70, 8
 # Groups of up to this many members are compared in pairs, larger ones are split first.
 FEW = 8
+# Members of a bucket that share one copy of its values; the copies then add one row in a hundred.
+SHARE = 100
 # Words that hold one bit of every signature value; a sketch has two such rows of words.
 SKETCH_WORDS = -(-BANDS * ROWS // 64)
 
@@ -158,6 +160,16 @@ def _unsettled(crowd: DataFrame, components: DataFrame) -> DataFrame:
     return stage_table(placed.join(mixed.select("bucket", "members"), "bucket"), "unsettled")
 
 
+def _with_bucket_values(crowd: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows of ``crowd`` with the ``values`` of their bucket; both have ``bucket`` and its number of ``members``.
+
+    A large bucket is cut into parts of about ``SHARE`` members with a copy of the values each, so no task needs all members of a common one.
+    """
+    more = F.expr(f"members div {SHARE}")
+    copies = values.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), more)))
+    return crowd.withColumn("part", F.pmod(F.xxhash64("node"), more + 1)).join(copies, ["bucket", "members", "part"]).drop("part")
+
+
 def _around_centres(crowd: DataFrame) -> DataFrame:
     """Buckets put together under the central member that most of their members know.
 
@@ -165,11 +177,11 @@ def _around_centres(crowd: DataFrame) -> DataFrame:
     similar texts fall into many buckets that overlap; most of these get the same name.
     """
     weights = crowd.groupBy("node").agg(F.sum("members").alias("weight"))
-    tops = crowd.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("top"))
-    known = crowd.join(tops, "bucket").groupBy("node").agg(F.max("top").alias("top"))
-    votes = crowd.join(known, "node").groupBy("bucket", "top").agg(F.count("*").alias("votes"))
-    centres = votes.groupBy("bucket").agg(F.max(F.struct("votes", "top")).alias("most")).select("bucket", F.col("most.top.node").alias("centre"))
-    return crowd.join(centres, "bucket").select(F.col("centre").alias("bucket"), "node").distinct()
+    tops = crowd.join(weights, "node").groupBy("bucket", "members").agg(F.max(F.struct("weight", "node")).alias("top"))
+    known = _with_bucket_values(crowd, tops).groupBy("node").agg(F.max("top").alias("top"))
+    votes = crowd.join(known, "node").groupBy("bucket", "members", "top").agg(F.count("*").alias("votes"))
+    centres = votes.groupBy("bucket", "members").agg(F.max(F.struct("votes", "top")).alias("most")).select("bucket", "members", F.col("most.top.node").alias("centre"))
+    return _with_bucket_values(crowd, centres).select(F.col("centre").alias("bucket"), "node").distinct()
 
 
 def _by_differences(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:

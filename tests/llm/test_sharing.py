@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagflow.llm import near_duplicates
 from tagflow.llm.common import with_group_values
 from tagflow.llm.prefix_trie import member_digests, shared_prefixes
 from tagflow.llm.repeated_spans import remove_repeated_spans
@@ -165,3 +166,22 @@ def test_rows_of_a_common_key_are_dealt_over_many_parts(spark):
     got = with_group_values(rows, ["key"], "id", {"least": (F.min, "id"), "total": (F.sum, "id")}, "total > 950")
     assert {(r["key"], r["least"], r["total"]) for r in got.collect()} == {(0, 0, 899 * 450)} | {(i, i, i) for i in range(951, 1000)}
     assert got.count() == 949
+
+
+def test_common_buckets_are_dealt_over_tasks(spark):
+    # Made-up buckets: one has 3,000 members, others have two.
+    crowd = spark.range(4000).selectExpr("if(id < 3000, -1, id div 2) as bucket", "id as node", "id as component", "if(id < 3000, 3000L, 2L) as members")
+    centres = {tuple(r) for r in near_duplicates._around_centres(crowd).collect()}
+    assert centres == {(2999 if i < 3000 else i | 1, i) for i in range(4000)}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        values = crowd.groupBy("bucket", "members").agg(F.max("node").alias("top"))
+        got = near_duplicates._with_bucket_values(crowd, values).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.node, r.top) for r in got) == [(i, 2999 if i < 3000 else i | 1) for i in range(4000)]
+    assert len({r.task for r in got if r.bucket == -1}) > 4
